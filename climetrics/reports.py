@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from climetrics.operators import cleaning, districts
-from climetrics.plans import climate
+from climetrics.plans import climate, current, quality, series
+from climetrics.session import work_dir
 from climetrics.sources.tables import read_observations, read_sites
 
 # Limits of the dashboard's extreme-weather measure: heavy precipitation
@@ -169,3 +170,55 @@ def temperature_trend_by_district(spark: SparkSession, data_dir: str) -> DataFra
 
 def et0_driver_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.et0_driver_correlations(_obs(spark, data_dir), _sites(spark, data_dir))
+
+
+# --- Daily series -----------------------------------------------------------------
+
+
+def max_7day_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.max_7day_precipitation(_obs(spark, data_dir))
+
+
+def longest_dry_spell(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.longest_dry_spell(_obs(spark, data_dir))
+
+
+def hot_day_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.hot_day_spells(_obs(spark, data_dir), threshold=HOT_DAY_THRESHOLD_C)
+
+
+# --- Feed quality -----------------------------------------------------------------
+
+
+def observation_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.observation_quality_report(_obs(spark, data_dir), _sites(spark, data_dir))
+
+
+def duplicate_observation_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_observation_versions(_obs(spark, data_dir))
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_arrival_report(_obs(spark, data_dir))
+
+
+def orphan_observation_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.orphan_observation_sites(_obs(spark, data_dir), _sites(spark, data_dir))
+
+
+def physical_consistency_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.physical_consistency_violations(_obs(spark, data_dir))
+
+
+def site_year_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.site_year_completeness(_obs(spark, data_dir))
+
+
+# --- Current observations ---------------------------------------------------------
+
+
+def current_observations_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merges the whole feed as one load into a fresh current table and reads it back."""
+    table_dir = work_dir(spark, "current_observations")
+    current.merge_load(spark, table_dir, _obs(spark, data_dir), load_id=data_dir)
+    return current.read_current_table(spark, table_dir)
