@@ -13,9 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from climetrics.operators import cleaning, districts
-from climetrics.plans import climate, current, quality, series
+from climetrics.plans import approximate, climate, current, may_data, quality, reporting, series
+from climetrics.sources import catalog, landing
 from climetrics.session import work_dir
-from climetrics.sources.tables import read_observations, read_sites
+from climetrics.sources.tables import (
+    OBSERVATIONS_TABLE,
+    read_landing_lines,
+    read_observations,
+    read_sites,
+    table_path,
+)
 
 # Limits of the dashboard's extreme-weather measure: heavy precipitation
 # above 30 mm in a day together with gusts above 50 km/h.
@@ -222,3 +229,84 @@ def current_observations_upsert(spark: SparkSession, data_dir: str) -> DataFrame
     table_dir = work_dir(spark, "current_observations")
     current.merge_load(spark, table_dir, _obs(spark, data_dir), load_id=data_dir)
     return current.read_current_table(spark, table_dir)
+
+
+# --- Approximate summaries ----------------------------------------------------------
+
+
+def approximate_et0_quartiles_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approximate_et0_quartiles_by_district(_obs(spark, data_dir), _sites(spark, data_dir))
+
+
+def approximate_reporting_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approximate_reporting_sites(_obs(spark, data_dir), _sites(spark, data_dir))
+
+
+def approximate_precipitation_p95_by_district_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approximate_precipitation_p95_by_district_month(
+        _obs(spark, data_dir), _sites(spark, data_dir)
+    )
+
+
+# --- May model data -----------------------------------------------------------------
+
+
+def _may(spark: SparkSession, data_dir: str) -> DataFrame:
+    return may_data.may_rows(_obs(spark, data_dir), _sites(spark, data_dir))
+
+
+def may_et0_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return may_data.may_et0_range(_may(spark, data_dir))
+
+
+def may_low_et0_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    return may_data.low_et0_threshold(_may(spark, data_dir), exact=True)
+
+
+def may_low_et0_threshold_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return may_data.low_et0_threshold(_may(spark, data_dir), exact=False)
+
+
+def may_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return may_data.may_row_counts(_may(spark, data_dir))
+
+
+def low_et0_training_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    return may_data.low_et0_training_weights(_may(spark, data_dir))
+
+
+def may_feature_standardization(spark: SparkSession, data_dir: str) -> DataFrame:
+    return may_data.may_feature_standardization(_may(spark, data_dir))
+
+
+def may_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return may_data.may_train_test_split(_may(spark, data_dir))
+
+
+# --- Landing files and the catalog -------------------------------------------------
+
+
+def ingest_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.ingest_landing_files(read_landing_lines(spark, data_dir))
+
+
+def landing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.landing_rejects(read_landing_lines(spark, data_dir))
+
+
+def ingest_site_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.ingest_site_files(read_landing_lines(spark, data_dir))
+
+
+def inferred_landing_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.inferred_landing_schema(read_landing_lines(spark, data_dir))
+
+
+def register_weather_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.register_weather_catalog(
+        spark, table_path(data_dir, OBSERVATIONS_TABLE), _sites(spark, data_dir)
+    )
+
+
+def monthly_climate_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reporting.monthly_climate_report_lines(monthly_climate_summary(spark, data_dir))
