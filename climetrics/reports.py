@@ -11,9 +11,10 @@ values here; the functions in ``climetrics.plans`` accept any value.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from climetrics.operators import cleaning, districts
-from climetrics.plans import approximate, climate, current, may_data, quality, reporting, series
+from climetrics.plans import approximate, climate, current, may_data, modeling, quality, reporting, series
 from climetrics.sources import catalog, landing
 from climetrics.session import work_dir
 from climetrics.sources.tables import (
@@ -310,3 +311,65 @@ def register_weather_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_climate_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.monthly_climate_report_lines(monthly_climate_summary(spark, data_dir))
+
+
+# --- Models of May evapotranspiration --------------------------------------------
+
+
+def _model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.model_rows(_may(spark, data_dir))
+
+
+def low_et0_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    trained = modeling.TrainedModels(_model_rows(spark, data_dir), with_cv=True)
+    return trained.leaderboard(spark)
+
+
+def et0_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    trained = modeling.TrainedModels(_model_rows(spark, data_dir), with_cv=True)
+    return modeling.tuning_report(spark, trained)
+
+
+def may_et0_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = _model_rows(spark, data_dir)
+    trained = modeling.TrainedModels(rows, with_cv=False)
+    return modeling.score(trained.best, rows)
+
+
+def predicted_low_et0_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    may = _may(spark, data_dir)
+    rows = modeling.model_rows(may)
+    trained = modeling.TrainedModels(rows, with_cv=False)
+    return modeling.predicted_low_days(modeling.score(trained.best, rows), may_data.threshold_value(may))
+
+
+def low_et0_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    may = _may(spark, data_dir)
+    rows = modeling.model_rows(may)
+    trained = modeling.TrainedModels(rows, with_cv=False)
+    scored = modeling.score(trained.best, rows)
+    return modeling.feature_profile(scored.where(F.col("prediction") < may_data.threshold_value(may)))
+
+
+def low_et0_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    may = _may(spark, data_dir)
+    rows = modeling.model_rows(may)
+    trained = modeling.TrainedModels(rows, with_cv=False)
+    scored_test = modeling.score(trained.best, trained.test)
+    return modeling.low_event_report(scored_test, may_data.threshold_value(may))
+
+
+def et0_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.feature_importances(spark, _model_rows(spark, data_dir))
+
+
+def weighted_linear_et0_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.weighted_linear_coefficients(spark, _may(spark, data_dir))
+
+
+def random_forest_et0_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.single_model_report(spark, _model_rows(spark, data_dir), "random_forest")
+
+
+def boosted_trees_et0_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.single_model_report(spark, _model_rows(spark, data_dir), "boosted_trees")
