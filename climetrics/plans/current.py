@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from climetrics.operators.cleaning import typed_observations
 from climetrics.operators.versions import current_rows
 from climetrics.schemas import MEASURES
+from climetrics.session import checkpoint_root
 
 KEY = ["location_id", "record_date"]
 PAYLOAD = ["weather_code", *MEASURES]
@@ -76,6 +77,7 @@ def merge_load(spark: SparkSession, table_dir: str, load: DataFrame, load_id: st
     """
     if load_already_merged(spark, table_dir, load_id):
         return False
+    checkpoint_root(spark)
     updates = current_observations(load).withColumn("year", F.year("record_date"))
     existing = _read_or_none(spark, table_dir)
     if existing is not None:

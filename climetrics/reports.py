@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from climetrics.operators import cleaning, districts
 from climetrics.plans import approximate, climate, current, may_data, modeling, quality, reporting, series
 from climetrics.sources import catalog, landing
+from climetrics.streaming import jobs, sources
 from climetrics.session import work_dir
 from climetrics.sources.tables import (
+    LANDING_TABLE,
     OBSERVATIONS_TABLE,
     read_landing_lines,
     read_observations,
@@ -31,6 +33,8 @@ EXTREME_PRECIPITATION_MM = 30.0
 EXTREME_GUST_KMH = 50.0
 # A hot day has a daily maximum above 32 degrees C.
 HOT_DAY_THRESHOLD_C = 32.0
+# Days after a month's end during which its rows still count as on time.
+LATENESS_ALLOWANCE_DAYS = 7
 
 
 def _obs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -373,3 +377,72 @@ def random_forest_et0_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosted_trees_et0_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.single_model_report(spark, _model_rows(spark, data_dir), "boosted_trees")
+
+
+# --- Streaming jobs, run to completion over the feed ---------------------------------
+#
+# Each report streams the table's files through its job with an
+# available-now trigger into fresh folders under the checkpoint folder, and
+# returns the job's output table once every row has arrived.
+
+
+def _observation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sources.observation_stream(spark, data_dir, file_pattern=f"{OBSERVATIONS_TABLE}.parquet")
+
+
+def streaming_current_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = work_dir(spark, "streaming_current_observations")
+    query = jobs.start_current_observations(_observation_stream(spark, data_dir), f"{root}/table", f"{root}/checkpoint")
+    sources.run_available(query)
+    return current.read_current_table(spark, f"{root}/table")
+
+
+def streaming_monthly_climate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = work_dir(spark, "streaming_monthly_climate_summary")
+    query = jobs.start_monthly_climate_summary(
+        _observation_stream(spark, data_dir), f"{root}/table", f"{root}/checkpoint"
+    )
+    sources.run_available(query)
+    return jobs.read_monthly_climate_summary(spark, f"{root}/table")
+
+
+def streaming_monthly_totals_with_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = work_dir(spark, "streaming_monthly_totals_with_lateness")
+    query = jobs.start_monthly_totals_with_lateness(
+        _observation_stream(spark, data_dir),
+        LATENESS_ALLOWANCE_DAYS,
+        f"{root}/table",
+        f"{root}/emitted",
+        f"{root}/checkpoint",
+    )
+    sources.run_available(query)
+    return jobs.read_monthly_totals_with_lateness(spark, f"{root}/table")
+
+
+def streaming_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = work_dir(spark, "streaming_landing_ingest")
+    stream = sources.landing_line_stream(spark, data_dir, file_pattern=f"{LANDING_TABLE}.parquet")
+    query = jobs.start_landing_ingest(stream, f"{root}/table", f"{root}/quarantine", f"{root}/checkpoint")
+    sources.run_available(query)
+    return spark.read.parquet(f"{root}/table").select(
+        "file_name",
+        "line_no",
+        "location_id",
+        "record_date",
+        "precipitation_hours",
+        "temperature_2m_mean",
+        "et0_fao_evapotranspiration",
+    )
+
+
+def streaming_extreme_weather_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = work_dir(spark, "streaming_extreme_weather_alerts")
+    query = jobs.start_extreme_weather_alerts(
+        _observation_stream(spark, data_dir),
+        EXTREME_PRECIPITATION_MM,
+        EXTREME_GUST_KMH,
+        f"{root}/table",
+        f"{root}/checkpoint",
+    )
+    sources.run_available(query)
+    return jobs.read_alerts(spark, f"{root}/table")

@@ -29,17 +29,22 @@ def build_session(app_name: str = "climetrics", master: str | None = None, **con
     return builder.getOrCreate()
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run's checkpoints and state, under the shared checkpoint folder.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    The folder comes from ``spark.checkpoint.dir``.  Where the session leaves
-    it unset, the folder ``_checkpoints`` under the warehouse directory is set
-    as the checkpoint folder first.
+    Where the session leaves it unset, the folder ``_checkpoints`` under the
+    warehouse directory is set as the checkpoint folder first.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_checkpoints"
         spark.conf.set("spark.checkpoint.dir", root)
+    if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    return root.rstrip("/")
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run's tables, checkpoints and state, under the checkpoint folder."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
