@@ -29,8 +29,8 @@ from climetrics.functions.dates import usable_date
 from climetrics.schemas import MEASURES, SITE_FILE_COLUMNS, WEATHER_FILE_COLUMNS
 
 # A comma followed by an even number of double quotes up to the end of the
-# line lies outside quotes.
-COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# line lies outside quotes (possessive quantifiers: no backtracking).
+COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 WHOLE_NUMBER_TEXT = r"^[+-]?\d+$"
 MIN_WEATHER_FIELDS = 14
@@ -44,8 +44,12 @@ def file_kind(file_name: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields: split outside quotes, quotes removed, trimmed."""
-    raw = F.split(line, COMMA_OUTSIDE_QUOTES, -1)
+    """The line's fields: split outside quotes, quotes removed, trimmed.
+
+    Lines without a double quote (nearly all) take a plain comma split; only
+    quoted lines pay for the quote-aware pattern.
+    """
+    raw = F.when(line.contains('"'), F.split(line, COMMA_OUTSIDE_QUOTES, -1)).otherwise(F.split(line, ",", -1))
     return F.transform(raw, lambda f: F.trim(F.regexp_replace(F.trim(f), '"', "")))
 
 
@@ -69,15 +73,25 @@ def field(i: int) -> Column:
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
-    """Content lines (blank and header lines skipped) with ``kind`` and ``fields``."""
+    """Content lines (blank and header lines skipped) with ``kind`` and ``fields``.
+
+    The fields are produced by a one-element ``inline`` generator, so they
+    are split once per line: later filters and projections read the
+    generated column instead of re-evaluating the split.
+    """
     text = F.regexp_replace(F.col("line"), "\r$", "")
-    out = lines.select(
+    content = lines.select(
         "file_name",
         "line_no",
         file_kind(F.col("file_name")).alias("kind"),
         text.alias("text"),
     ).where(F.trim(F.col("text")) != "")
-    out = out.withColumn("fields", split_fields(F.col("text")))
+    out = content.select(
+        "file_name",
+        "line_no",
+        "kind",
+        F.inline(F.array(F.struct(F.col("text").alias("text"), split_fields(F.col("text")).alias("fields")))),
+    )
     return out.where(F.lower(F.get(F.col("fields"), 0)) != "location_id")
 
 
