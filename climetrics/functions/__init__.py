@@ -7,7 +7,7 @@ from climetrics.functions.dates import (
     week_of_month,
 )
 from climetrics.functions.measures import is_missing, nan_to_null
-from climetrics.functions.rounding import exact_mean_rounded, exact_share_rounded
+from climetrics.functions.rounding import exact_mean_rounded, exact_share_rounded, rounded_mean
 
 __all__ = [
     "date_reject_reason",

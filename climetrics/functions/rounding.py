@@ -22,15 +22,19 @@ def exact_sum(c) -> Column:
     return F.sum(_col(c).cast(EXACT_SUM)).cast(EXACT_SUM)
 
 
+def rounded_mean(total: Column, count: Column, digits: int) -> Column:
+    """``total / count`` by exact decimal division, rounded half up to ``digits``; NULL when count is 0."""
+    mean = total.cast(EXACT_SUM) / F.when(count > 0, count.cast("decimal(20,0)"))
+    return F.round(mean, digits).cast("double")
+
+
 def exact_mean_rounded(c, digits: int) -> Column:
     """Aggregate: the mean of ``c`` rounded half up to ``digits`` decimals, as double.
 
     NULL when the column has no value in the group.
     """
     col = _col(c)
-    n = F.count(col).cast("decimal(20,0)")
-    mean = exact_sum(col) / F.when(n > 0, n)
-    return F.round(mean, digits).cast("double")
+    return rounded_mean(exact_sum(col), F.count(col), digits)
 
 
 def exact_share_rounded(hits: Column, total: Column, digits: int) -> Column:

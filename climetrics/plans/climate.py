@@ -3,14 +3,21 @@
 Each function takes the raw feed ``obs`` (and the site list ``sites`` where a
 district is needed) and returns a lazy DataFrame.  Dates are parsed once,
 NaN measures count as missing, and only the measures a report reads are
-carried, so column pruning reaches the Parquet scan.  All aggregations are
-hash aggregates with map-side combining; windows run only over aggregated
-rows (a handful per group) or with a partial group limit.
+carried, so column pruning reaches the Parquet scan.
+
+District reports aggregate in two levels: first per site (and period), which
+Spark combines map-side before any shuffle, then - after attaching each
+site's district to those per-site rows - per district.  The join to the site
+list therefore sees one row per site and period instead of one per
+observation, which keeps it cheap even when the site list is too large to
+broadcast.  Partial results are merged exactly: counts and sums add up,
+maxima take the maximum, and means are rebuilt as sum / count (exact
+decimal sums wherever a mean is rounded, ranked or compared).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from climetrics.functions.dates import season, usable_date, week_of_month
@@ -18,9 +25,9 @@ from climetrics.functions.measures import nan_to_null
 from climetrics.functions.rounding import (
     EXACT_SUM,
     exact_above,
-    exact_mean_rounded,
     exact_share_rounded,
     exact_sum,
+    rounded_mean,
 )
 from climetrics.operators.cleaning import measure_columns, typed_observations
 from climetrics.operators.districts import with_district
@@ -36,6 +43,20 @@ def _district_rows(obs: DataFrame, sites: DataFrame, measures: list[str]) -> Dat
     return with_district(typed_observations(obs, measures), sites)
 
 
+def _by_district(site_level: DataFrame, sites: DataFrame, keys: list[str], *merges: Column, how: str = "inner") -> DataFrame:
+    """Attaches districts to per-site partial aggregates and merges them per district and ``keys``."""
+    return with_district(site_level, sites, how=how).groupBy("district", *keys).agg(*merges)
+
+
+def _sum(c: str) -> Column:
+    return F.sum(c).alias(c)
+
+
+def _exact_total(c: str) -> Column:
+    """Merge of exact decimal partial sums (NULL when every part is NULL)."""
+    return F.sum(c).cast(EXACT_SUM).alias(c)
+
+
 def monthly_climate_summary(obs: DataFrame, sites: DataFrame, years=REFERENCE_YEARS) -> DataFrame:
     """Total precipitation hours and mean daily mean temperature per site and month.
 
@@ -49,13 +70,12 @@ def monthly_climate_summary(obs: DataFrame, sites: DataFrame, years=REFERENCE_YE
         .where(F.col("year").between(first, last))
         .dropna(subset=["temperature_2m_mean", "precipitation_hours"])
     )
-    return (
-        with_district(rows, sites)
-        .groupBy("location_id", "district", "year", "month")
-        .agg(
-            F.sum("precipitation_hours").alias("total_precipitation_hours"),
-            F.avg("temperature_2m_mean").alias("mean_temperature"),
-        )
+    per_site = rows.groupBy("location_id", "year", "month").agg(
+        F.sum("precipitation_hours").alias("total_precipitation_hours"),
+        F.avg("temperature_2m_mean").alias("mean_temperature"),
+    )
+    return with_district(per_site, sites).select(
+        "location_id", "district", "year", "month", "total_precipitation_hours", "mean_temperature"
     )
 
 
@@ -70,14 +90,19 @@ def current_monthly_climate_summary(obs: DataFrame, sites: DataFrame, years=REFE
         tie_breakers=["temperature_2m_mean", "precipitation_hours"],
         payload=["year", "month"],
     ).dropna(subset=["temperature_2m_mean", "precipitation_hours"])
-    return (
-        with_district(current, sites)
-        .groupBy("location_id", "district", "year", "month")
-        .agg(
-            F.count(F.lit(1)).alias("site_days"),
-            F.sum("precipitation_hours").alias("total_precipitation_hours"),
-            F.avg("temperature_2m_mean").alias("mean_temperature"),
-        )
+    per_site = current.groupBy("location_id", "year", "month").agg(
+        F.count(F.lit(1)).alias("site_days"),
+        F.sum("precipitation_hours").alias("total_precipitation_hours"),
+        F.avg("temperature_2m_mean").alias("mean_temperature"),
+    )
+    return with_district(per_site, sites).select(
+        "location_id",
+        "district",
+        "year",
+        "month",
+        "site_days",
+        "total_precipitation_hours",
+        "mean_temperature",
     )
 
 
@@ -94,11 +119,13 @@ def wettest_month(obs: DataFrame, measure: str = "precipitation_hours") -> DataF
 
 def top_districts_by_max_temperature(obs: DataFrame, sites: DataFrame, k: int = 10) -> DataFrame:
     """Districts with the highest mean daily maximum temperature, hottest first."""
+    per_site = measure_columns(obs, ["temperature_2m_max"]).groupBy("location_id").agg(
+        exact_sum("temperature_2m_max").alias("_sum"), F.count("temperature_2m_max").alias("_n")
+    )
     means = (
-        with_district(measure_columns(obs, ["temperature_2m_max"]), sites)
-        .groupBy("district")
-        .agg(exact_mean_rounded("temperature_2m_max", 2).alias("avg_max_temperature"))
-        .where(F.col("avg_max_temperature").isNotNull())
+        _by_district(per_site, sites, [], _exact_total("_sum"), _sum("_n"))
+        .where(F.col("_n") > 0)
+        .select("district", rounded_mean(F.col("_sum"), F.col("_n"), 2).alias("avg_max_temperature"))
     )
     ranked = top_k(means, [F.desc("avg_max_temperature"), F.asc("district")], k)
     return ranked.select(F.col("rank").cast("int"), "district", "avg_max_temperature")
@@ -106,13 +133,16 @@ def top_districts_by_max_temperature(obs: DataFrame, sites: DataFrame, k: int =
 
 def seasonal_evapotranspiration(obs: DataFrame, sites: DataFrame) -> DataFrame:
     """Mean daily ET0 per district, calendar year and growing season, 2 dp half up."""
-    rows = _district_rows(obs, sites, ["et0_fao_evapotranspiration"]).where(
-        F.col("et0_fao_evapotranspiration").isNotNull()
+    et0 = "et0_fao_evapotranspiration"
+    per_site = (
+        typed_observations(obs, [et0])
+        .where(F.col(et0).isNotNull())
+        .withColumn("season", season("month"))
+        .groupBy("location_id", "year", "season")
+        .agg(exact_sum(et0).alias("_sum"), F.count(et0).alias("_n"))
     )
-    return (
-        rows.withColumn("season", season("month"))
-        .groupBy("district", "year", "season")
-        .agg(exact_mean_rounded("et0_fao_evapotranspiration", 2).alias("avg_evapotranspiration"))
+    return _by_district(per_site, sites, ["year", "season"], _exact_total("_sum"), _sum("_n")).select(
+        "district", "year", "season", rounded_mean(F.col("_sum"), F.col("_n"), 2).alias("avg_evapotranspiration")
     )
 
 
@@ -123,39 +153,33 @@ def high_radiation_share(obs: DataFrame, sites: DataFrame, threshold: float = 15
     unusable dates under a NULL year and month.
     """
     d = usable_date("record_date")
-    rows = obs.select(
-        "location_id",
-        F.year(d).alias("year"),
-        F.month(d).alias("month"),
-        nan_to_null("shortwave_radiation_sum").alias("radiation"),
+    radiation = nan_to_null("shortwave_radiation_sum")
+    per_site = (
+        obs.select("location_id", F.year(d).alias("year"), F.month(d).alias("month"), radiation.alias("_r"))
+        .groupBy("location_id", "year", "month")
+        .agg(F.count_if(F.col("_r") > threshold).alias("_high"), F.count("_r").alias("_n"))
     )
-    return (
-        with_district(rows, sites, how="left")
-        .groupBy("district", "year", "month")
-        .agg(
-            exact_share_rounded(
-                F.count_if(F.col("radiation") > threshold), F.count("radiation"), 1
-            ).alias("pct_high_radiation")
-        )
+    merged = _by_district(per_site, sites, ["year", "month"], _sum("_high"), _sum("_n"), how="left")
+    return merged.select(
+        "district", "year", "month", exact_share_rounded(F.col("_high"), F.col("_n"), 1).alias("pct_high_radiation")
     )
 
 
-def _weekly_extremes(rows: DataFrame, keys: list[str], n: int) -> DataFrame:
-    """Weekly maxima of the ``n`` hottest months per ``keys`` + year.
-
-    One aggregate per (keys, year, month, week) carries the exact sum, count
-    and maximum; month means are rebuilt from those weekly rows, so the feed
-    is scanned and shuffled once.
-    """
-    weekly = (
+def _weekly_partials(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Exact sum, count and maximum of the daily maximum per ``keys``, year, month and week."""
+    return (
         rows.withColumn("week_of_month", week_of_month("record_date"))
         .groupBy(*keys, "year", "month", "week_of_month")
         .agg(
-            F.sum(F.col("temperature_2m_max").cast(EXACT_SUM)).cast(EXACT_SUM).alias("_sum"),
+            exact_sum("temperature_2m_max").alias("_sum"),
             F.count("temperature_2m_max").alias("_n"),
             F.max("temperature_2m_max").alias("weekly_max_temp"),
         )
     )
+
+
+def _hottest_weeks(weekly: DataFrame, keys: list[str], n: int) -> DataFrame:
+    """Weekly maxima of each year's ``n`` hottest months, ranked on the exact monthly mean."""
     monthly = (
         weekly.groupBy(*keys, "year", "month")
         .agg(F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n"))
@@ -170,14 +194,22 @@ def _weekly_extremes(rows: DataFrame, keys: list[str], n: int) -> DataFrame:
 
 def hottest_months_weekly_max(obs: DataFrame, n: int = 3) -> DataFrame:
     """For each year's ``n`` hottest months (all sites pooled), the maximum of each week."""
-    rows = typed_observations(obs, ["temperature_2m_max"])
-    return _weekly_extremes(rows, [], n)
+    weekly = _weekly_partials(typed_observations(obs, ["temperature_2m_max"]), [])
+    return _hottest_weeks(weekly, [], n)
 
 
 def weekly_max_temperature_by_district(obs: DataFrame, sites: DataFrame, n: int = 3) -> DataFrame:
     """Per district, each year's ``n`` hottest months and the maximum of each of their weeks."""
-    rows = _district_rows(obs, sites, ["temperature_2m_max"])
-    return _weekly_extremes(rows, ["district"], n)
+    per_site = _weekly_partials(typed_observations(obs, ["temperature_2m_max"]), ["location_id"])
+    weekly = _by_district(
+        per_site,
+        sites,
+        ["year", "month", "week_of_month"],
+        _exact_total("_sum"),
+        _sum("_n"),
+        F.max("weekly_max_temp").alias("weekly_max_temp"),
+    )
+    return _hottest_weeks(weekly, ["district"], n)
 
 
 def _best_period_by_district(totals: DataFrame, period: str) -> DataFrame:
@@ -187,35 +219,28 @@ def _best_period_by_district(totals: DataFrame, period: str) -> DataFrame:
     return best.select("district", period, "total_precipitation_hours")
 
 
+def _hours_by_district_and(obs: DataFrame, sites: DataFrame, period: str) -> DataFrame:
+    rows = typed_observations(obs, ["precipitation_hours"]).withColumn("season", season("month"))
+    per_site = rows.groupBy("location_id", period).agg(F.sum("precipitation_hours").alias("total_precipitation_hours"))
+    return _by_district(per_site, sites, [period], _sum("total_precipitation_hours"))
+
+
 def wettest_month_by_district(obs: DataFrame, sites: DataFrame) -> DataFrame:
     """Per district, the calendar month with the largest precipitation-hour total, years pooled."""
-    totals = (
-        _district_rows(obs, sites, ["precipitation_hours"])
-        .groupBy("district", "month")
-        .agg(F.sum("precipitation_hours").alias("total_precipitation_hours"))
-    )
-    return _best_period_by_district(totals, "month")
+    return _best_period_by_district(_hours_by_district_and(obs, sites, "month"), "month")
 
 
 def wettest_season_by_district(obs: DataFrame, sites: DataFrame) -> DataFrame:
     """Per district, the growing season with the larger precipitation-hour total; Apr-Aug wins ties."""
-    totals = (
-        _district_rows(obs, sites, ["precipitation_hours"])
-        .withColumn("season", season("month"))
-        .groupBy("district", "season")
-        .agg(F.sum("precipitation_hours").alias("total_precipitation_hours"))
-    )
-    return _best_period_by_district(totals, "season")
+    return _best_period_by_district(_hours_by_district_and(obs, sites, "season"), "season")
 
 
 def top_districts_by_precipitation(obs: DataFrame, sites: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` districts with the largest all-time precipitation-hour total."""
-    totals = (
-        with_district(measure_columns(obs, ["precipitation_hours"]), sites)
-        .groupBy("district")
-        .agg(exact_sum("precipitation_hours").alias("_total"))
-        .where(F.col("_total").isNotNull())
+    per_site = measure_columns(obs, ["precipitation_hours"]).groupBy("location_id").agg(
+        exact_sum("precipitation_hours").alias("_total")
     )
+    totals = _by_district(per_site, sites, [], _exact_total("_total")).where(F.col("_total").isNotNull())
     ranked = top_k(totals, [F.desc("_total"), F.asc("district")], k)
     return ranked.select(
         F.col("rank").cast("int"),
@@ -226,13 +251,13 @@ def top_districts_by_precipitation(obs: DataFrame, sites: DataFrame, k: int = 5)
 
 def hot_month_share(obs: DataFrame, sites: DataFrame, threshold: float = 30.0) -> DataFrame:
     """Per district, the percent of year-months whose exact mean temperature is above a threshold."""
+    per_site = (
+        typed_observations(obs, ["temperature_2m_mean"])
+        .groupBy("location_id", "year", "month")
+        .agg(exact_sum("temperature_2m_mean").alias("_sum"), F.count("temperature_2m_mean").alias("_n"))
+    )
     months = (
-        _district_rows(obs, sites, ["temperature_2m_mean"])
-        .groupBy("district", "year", "month")
-        .agg(
-            exact_sum("temperature_2m_mean").alias("_sum"),
-            F.count("temperature_2m_mean").alias("_n"),
-        )
+        _by_district(per_site, sites, ["year", "month"], _exact_total("_sum"), _sum("_n"))
         .where(F.col("_n") > 0)
         .withColumn("_hot", exact_above(F.col("_sum"), F.col("_n"), threshold))
     )
@@ -249,37 +274,49 @@ def extreme_weather_days(
     """Per district, site-days with precipitation depth and gusts both above their limits.
 
     Repeated rows of a site-day count once: site-days are reduced first,
-    then counted per district (two map-side-combined aggregates).
+    then counted per site and summed per district.
     """
-    rows = _district_rows(obs, sites, ["precipitation_sum", "wind_gusts_10m_max"])
+    rows = typed_observations(obs, ["precipitation_sum", "wind_gusts_10m_max"])
     flag = F.coalesce(
         (F.col("precipitation_sum") > precipitation_above) & (F.col("wind_gusts_10m_max") > gust_above),
         F.lit(False),
     )
-    site_days = rows.groupBy("district", "location_id", "record_date").agg(F.max(flag).alias("_extreme"))
-    return site_days.groupBy("district").agg(F.count_if("_extreme").alias("extreme_days"))
+    site_days = rows.groupBy("location_id", "record_date").agg(F.max(flag).alias("_extreme"))
+    per_site = site_days.groupBy("location_id").agg(F.count_if("_extreme").alias("extreme_days"))
+    return _by_district(per_site, sites, [], _sum("extreme_days"))
 
 
 def district_month_dashboard_extract(
     obs: DataFrame, sites: DataFrame, hot_above: float = 30.0, radiation_above: float = 15.0
 ) -> DataFrame:
     """One wide row per district and year-month for the dashboard; nothing rounded."""
-    rows = _district_rows(
-        obs,
-        sites,
-        ["precipitation_hours", "precipitation_sum", "temperature_2m_mean", "shortwave_radiation_sum"],
+    rows = typed_observations(
+        obs, ["precipitation_hours", "precipitation_sum", "temperature_2m_mean", "shortwave_radiation_sum"]
     )
     rad = F.col("shortwave_radiation_sum")
-    out = rows.groupBy("district", "year", "month").agg(
-        F.count_distinct("location_id", "record_date").alias("site_days"),
+    per_site = rows.groupBy("location_id", "year", "month").agg(
+        F.count_distinct("record_date").alias("site_days"),
         F.sum("precipitation_hours").alias("total_precipitation_hours"),
         F.sum("precipitation_sum").alias("total_precipitation_mm"),
-        F.avg("temperature_2m_mean").alias("mean_temperature"),
-        exact_sum("temperature_2m_mean").alias("_tsum"),
+        F.sum("temperature_2m_mean").alias("_tsum"),
+        exact_sum("temperature_2m_mean").alias("_texact"),
         F.count("temperature_2m_mean").alias("_tn"),
         F.count_if(rad > radiation_above).alias("_high"),
         F.count(rad).alias("_rn"),
     )
+    out = _by_district(
+        per_site,
+        sites,
+        ["year", "month"],
+        _sum("site_days"),
+        _sum("total_precipitation_hours"),
+        _sum("total_precipitation_mm"),
+        _sum("_tsum"),
+        _exact_total("_texact"),
+        _sum("_tn"),
+        _sum("_high"),
+        _sum("_rn"),
+    )
     return out.select(
         "district",
         "year",
@@ -287,46 +324,89 @@ def district_month_dashboard_extract(
         "site_days",
         "total_precipitation_hours",
         "total_precipitation_mm",
-        "mean_temperature",
-        F.when(F.col("_tn") > 0, exact_above(F.col("_tsum"), F.col("_tn"), hot_above)).alias("hot"),
+        (F.col("_tsum") / F.when(F.col("_tn") > 0, F.col("_tn"))).alias("mean_temperature"),
+        F.when(F.col("_tn") > 0, exact_above(F.col("_texact"), F.col("_tn"), hot_above)).alias("hot"),
         F.when(F.col("_rn") > 0, F.col("_high") * 100.0 / F.col("_rn")).alias("pct_high_radiation"),
     )
 
 
 def annual_climate_summary(obs: DataFrame, sites: DataFrame) -> DataFrame:
     """Per district and year: precipitation totals, mean temperature and extremes."""
-    rows = _district_rows(
+    rows = typed_observations(
         obs,
-        sites,
-        [
-            "precipitation_sum",
-            "precipitation_hours",
-            "temperature_2m_mean",
-            "temperature_2m_max",
-            "temperature_2m_min",
-        ],
-    )
-    return rows.groupBy("district", "year").agg(
+        ["precipitation_sum", "precipitation_hours", "temperature_2m_mean", "temperature_2m_max", "temperature_2m_min"],
+    )
+    per_site = rows.groupBy("location_id", "year").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.sum("precipitation_sum").alias("total_precipitation_mm"),
         F.sum("precipitation_hours").alias("total_precipitation_hours"),
-        F.avg("temperature_2m_mean").alias("mean_temperature"),
+        F.sum("temperature_2m_mean").alias("_tsum"),
+        F.count("temperature_2m_mean").alias("_tn"),
         F.max("temperature_2m_max").alias("max_temperature"),
         F.min("temperature_2m_min").alias("min_temperature"),
     )
+    out = _by_district(
+        per_site,
+        sites,
+        ["year"],
+        _sum("row_count"),
+        _sum("total_precipitation_mm"),
+        _sum("total_precipitation_hours"),
+        _sum("_tsum"),
+        _sum("_tn"),
+        F.max("max_temperature").alias("max_temperature"),
+        F.min("min_temperature").alias("min_temperature"),
+    )
+    return out.select(
+        "district",
+        "year",
+        "row_count",
+        "total_precipitation_mm",
+        "total_precipitation_hours",
+        (F.col("_tsum") / F.when(F.col("_tn") > 0, F.col("_tn"))).alias("mean_temperature"),
+        "max_temperature",
+        "min_temperature",
+    )
+
+
+def _mean(sum_col: str, n_col: str) -> Column:
+    return F.col(sum_col) / F.when(F.col(n_col) > 0, F.col(n_col))
 
 
 def monthly_climatology(obs: DataFrame, sites: DataFrame) -> DataFrame:
     """Per district and calendar month, long-run daily means, all years pooled."""
-    rows = _district_rows(
-        obs, sites, ["temperature_2m_mean", "precipitation_sum", "et0_fao_evapotranspiration"]
-    )
-    return rows.groupBy("district", "month").agg(
-        F.avg("temperature_2m_mean").alias("mean_temperature"),
-        F.avg("precipitation_sum").alias("mean_precipitation_mm"),
-        F.avg("et0_fao_evapotranspiration").alias("mean_et0"),
+    measures = ["temperature_2m_mean", "precipitation_sum", "et0_fao_evapotranspiration"]
+    per_site = (
+        typed_observations(obs, measures)
+        .groupBy("location_id", "month", "year")
+        .agg(*[F.sum(m).alias(f"_s_{m}") for m in measures], *[F.count(m).alias(f"_n_{m}") for m in measures])
+    )
+    merged = _by_district(
+        per_site,
+        sites,
+        ["month"],
+        *[_sum(f"_s_{m}") for m in measures],
+        *[_sum(f"_n_{m}") for m in measures],
         F.count_distinct("year").cast("int").alias("years"),
     )
+    return merged.select(
+        "district",
+        "month",
+        _mean("_s_temperature_2m_mean", "_n_temperature_2m_mean").alias("mean_temperature"),
+        _mean("_s_precipitation_sum", "_n_precipitation_sum").alias("mean_precipitation_mm"),
+        _mean("_s_et0_fao_evapotranspiration", "_n_et0_fao_evapotranspiration").alias("mean_et0"),
+        "years",
+    )
+
+
+def _monthly_temperature(obs: DataFrame, sites: DataFrame) -> DataFrame:
+    """Sum and count of daily mean temperature per district and year-month (months with a value)."""
+    per_site = (
+        typed_observations(obs, ["temperature_2m_mean"])
+        .groupBy("location_id", "year", "month")
+        .agg(F.sum("temperature_2m_mean").alias("_sum"), F.count("temperature_2m_mean").alias("_n"))
+    )
+    return _by_district(per_site, sites, ["year", "month"], _sum("_sum"), _sum("_n")).where(F.col("_n") > 0)
 
 
 def temperature_anomaly_by_month(
@@ -334,12 +414,7 @@ def temperature_anomaly_by_month(
 ) -> DataFrame:
     """Monthly mean temperature minus the district's row-weighted baseline for that month."""
     first, last = baseline_years
-    monthly = (
-        _district_rows(obs, sites, ["temperature_2m_mean"])
-        .groupBy("district", "year", "month")
-        .agg(F.sum("temperature_2m_mean").alias("_sum"), F.count("temperature_2m_mean").alias("_n"))
-        .where(F.col("_n") > 0)
-    )
+    monthly = _monthly_temperature(obs, sites)
     baseline = (
         monthly.where(F.col("year").between(first, last))
         .groupBy("district", "month")
@@ -361,12 +436,12 @@ def temperature_anomaly_by_month(
 
 def _annual_precipitation_mm(obs: DataFrame, sites: DataFrame) -> DataFrame:
     """Exact total precipitation depth per district and year, for years with a value."""
-    return (
-        _district_rows(obs, sites, ["precipitation_sum"])
-        .groupBy("district", "year")
+    per_site = (
+        typed_observations(obs, ["precipitation_sum"])
+        .groupBy("location_id", "year")
         .agg(exact_sum("precipitation_sum").alias("_total"))
-        .where(F.col("_total").isNotNull())
     )
+    return _by_district(per_site, sites, ["year"], _exact_total("_total")).where(F.col("_total").isNotNull())
 
 
 def district_precipitation_rank_by_year(obs: DataFrame, sites: DataFrame, k: int = 5) -> DataFrame:
@@ -382,12 +457,8 @@ def district_precipitation_rank_by_year(obs: DataFrame, sites: DataFrame, k: int
 
 def year_over_year_precipitation_change(obs: DataFrame, sites: DataFrame) -> DataFrame:
     """Per district and year, total depth against the previous calendar year (gaps not bridged)."""
-    totals = _annual_precipitation_mm(obs, sites).select(
-        "district", "year", F.col("_total").alias("total")
-    )
-    previous = totals.select(
-        "district", (F.col("year") + 1).alias("year"), F.col("total").alias("previous")
-    )
+    totals = _annual_precipitation_mm(obs, sites).select("district", "year", F.col("_total").alias("total"))
+    previous = totals.select("district", (F.col("year") + 1).alias("year"), F.col("total").alias("previous"))
     joined = totals.join(previous, ["district", "year"], "left")
     change = F.col("total") - F.col("previous")
     return joined.select(
@@ -404,86 +475,107 @@ def year_over_year_precipitation_change(obs: DataFrame, sites: DataFrame) -> Dat
 
 def seasonal_precipitation_by_district_year(obs: DataFrame, sites: DataFrame) -> DataFrame:
     """Per district, year and season: depth and hour totals and distinct wet site-days."""
-    rows = _district_rows(obs, sites, ["precipitation_sum", "precipitation_hours"]).withColumn(
+    rows = typed_observations(obs, ["precipitation_sum", "precipitation_hours"]).withColumn(
         "season", season("month")
     )
     wet = F.col("precipitation_hours") > 0
-    return rows.groupBy("district", "year", "season").agg(
+    per_site = rows.groupBy("location_id", "year", "season").agg(
         F.sum("precipitation_sum").alias("precipitation_mm"),
         F.sum("precipitation_hours").alias("precipitation_hours"),
-        F.count_distinct(F.when(wet, F.col("location_id")), F.col("record_date")).alias("wet_site_days"),
+        F.count_distinct(F.when(wet, F.col("record_date"))).alias("wet_site_days"),
+    )
+    return _by_district(
+        per_site,
+        sites,
+        ["year", "season"],
+        _sum("precipitation_mm"),
+        _sum("precipitation_hours"),
+        _sum("wet_site_days"),
     )
 
 
 def monthly_water_balance(obs: DataFrame, sites: DataFrame) -> DataFrame:
     """Per district and year-month, precipitation depth minus ET0 over days reporting both."""
-    rows = _district_rows(obs, sites, ["precipitation_sum", "et0_fao_evapotranspiration"]).dropna(
-        subset=["precipitation_sum", "et0_fao_evapotranspiration"]
-    )
-    out = rows.groupBy("district", "year", "month").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.sum("precipitation_sum").alias("precipitation_mm"),
-        F.sum("et0_fao_evapotranspiration").alias("et0_mm"),
+    per_site = (
+        typed_observations(obs, ["precipitation_sum", "et0_fao_evapotranspiration"])
+        .dropna(subset=["precipitation_sum", "et0_fao_evapotranspiration"])
+        .groupBy("location_id", "year", "month")
+        .agg(
+            F.count(F.lit(1)).alias("row_count"),
+            F.sum("precipitation_sum").alias("precipitation_mm"),
+            F.sum("et0_fao_evapotranspiration").alias("et0_mm"),
+        )
     )
+    out = _by_district(per_site, sites, ["year", "month"], _sum("row_count"), _sum("precipitation_mm"), _sum("et0_mm"))
     return out.withColumn("balance_mm", F.col("precipitation_mm") - F.col("et0_mm"))
 
 
 def daily_temperature_range_by_month(obs: DataFrame, sites: DataFrame) -> DataFrame:
     """Per district and year-month, mean and largest daily range (max minus min)."""
-    rows = (
-        _district_rows(obs, sites, ["temperature_2m_max", "temperature_2m_min"])
+    per_site = (
+        typed_observations(obs, ["temperature_2m_max", "temperature_2m_min"])
         .withColumn("_range", F.col("temperature_2m_max") - F.col("temperature_2m_min"))
         .where(F.col("_range").isNotNull())
+        .groupBy("location_id", "year", "month")
+        .agg(F.sum("_range").alias("_sum"), F.max("_range").alias("max_range"), F.count(F.lit(1)).alias("row_count"))
     )
-    return rows.groupBy("district", "year", "month").agg(
-        F.avg("_range").alias("mean_range"),
-        F.max("_range").alias("max_range"),
-        F.count(F.lit(1)).alias("row_count"),
+    out = _by_district(
+        per_site, sites, ["year", "month"], _sum("_sum"), F.max("max_range").alias("max_range"), _sum("row_count")
+    )
+    return out.select(
+        "district", "year", "month", (F.col("_sum") / F.col("row_count")).alias("mean_range"), "max_range", "row_count"
     )
 
 
 def wind_direction_sectors(obs: DataFrame, sites: DataFrame) -> DataFrame:
     """Per district, a wind rose over eight 45-degree sectors centred on N, NE, ..., NW."""
-    rows = with_district(
-        measure_columns(obs, ["wind_direction_10m_dominant", "wind_speed_10m_max"]), sites
-    ).where(F.col("wind_direction_10m_dominant").isNotNull())
     direction = F.pmod(F.col("wind_direction_10m_dominant"), F.lit(360.0))
     index = F.pmod(F.floor((direction + 22.5) / 45), F.lit(8))
     names = F.array(*[F.lit(s) for s in SECTORS])
-    return (
-        rows.withColumn("sector", F.element_at(names, (index + 1).cast("int")))
-        .groupBy("district", "sector")
-        .agg(F.count(F.lit(1)).alias("row_count"), F.avg("wind_speed_10m_max").alias("mean_wind_speed"))
+    per_site = (
+        measure_columns(obs, ["wind_direction_10m_dominant", "wind_speed_10m_max"])
+        .where(F.col("wind_direction_10m_dominant").isNotNull())
+        .withColumn("sector", F.element_at(names, (index + 1).cast("int")))
+        .groupBy("location_id", "sector")
+        .agg(
+            F.count(F.lit(1)).alias("row_count"),
+            F.sum("wind_speed_10m_max").alias("_sum"),
+            F.count("wind_speed_10m_max").alias("_n"),
+        )
     )
+    out = _by_district(per_site, sites, ["sector"], _sum("row_count"), _sum("_sum"), _sum("_n"))
+    return out.select("district", "sector", "row_count", _mean("_sum", "_n").alias("mean_wind_speed"))
 
 
 def weather_code_frequency(obs: DataFrame, sites: DataFrame) -> DataFrame:
     """Per district and year, rows per weather code and their share of the year's coded rows."""
-    counts = (
-        _district_rows(obs, sites, [])
+    per_site = (
+        typed_observations(obs, [])
         .where(F.col("weather_code").isNotNull())
-        .groupBy("district", "year", "weather_code")
+        .groupBy("location_id", "year", "weather_code")
         .agg(F.count(F.lit(1)).alias("row_count"))
     )
+    counts = _by_district(per_site, sites, ["year", "weather_code"], _sum("row_count"))
+    # The window runs over at most one row per weather code of a district-year.
     total = F.sum("row_count").over(Window.partitionBy("district", "year"))
     return counts.withColumn("share", F.col("row_count") / total)
 
 
 def wettest_days_per_district(obs: DataFrame, sites: DataFrame, n: int = 3) -> DataFrame:
-    """The ``n`` wettest site-days of each district by daily precipitation depth."""
+    """The ``n`` wettest site-days of each district by daily precipitation depth.
+
+    Each site first keeps its own ``n`` wettest days (a per-site window over
+    one row per day), so the district ranking sees ``n`` candidates per site.
+    """
+    order = [F.desc("precipitation_sum"), F.asc("record_date"), F.asc("location_id")]
     site_days = (
-        _district_rows(obs, sites, ["precipitation_sum"])
-        .groupBy("district", "location_id", "record_date")
+        typed_observations(obs, ["precipitation_sum"])
+        .groupBy("location_id", "record_date")
         .agg(F.max("precipitation_sum").alias("precipitation_sum"))
         .where(F.col("precipitation_sum").isNotNull())
     )
-    top = top_n_per_group(
-        site_days,
-        ["district"],
-        [F.desc("precipitation_sum"), F.asc("record_date"), F.asc("location_id")],
-        n,
-        position="position",
-    )
+    candidates = top_n_per_group(site_days, ["location_id"], order, n)
+    top = top_n_per_group(with_district(candidates, sites), ["district"], order, n, position="position")
     return top.select(
         "district", F.col("position").cast("int"), "location_id", "record_date", "precipitation_sum"
     )
@@ -507,11 +599,15 @@ def record_high_temperature_by_site(obs: DataFrame) -> DataFrame:
 
 def temperature_trend_by_district(obs: DataFrame, sites: DataFrame) -> DataFrame:
     """Per district, the least-squares slope of annual mean temperature against year."""
+    per_site = (
+        typed_observations(obs, ["temperature_2m_mean"])
+        .groupBy("location_id", "year")
+        .agg(F.sum("temperature_2m_mean").alias("_sum"), F.count("temperature_2m_mean").alias("_n"))
+    )
     annual = (
-        _district_rows(obs, sites, ["temperature_2m_mean"])
-        .groupBy("district", "year")
-        .agg(F.avg("temperature_2m_mean").alias("annual_mean"))
-        .where(F.col("annual_mean").isNotNull())
+        _by_district(per_site, sites, ["year"], _sum("_sum"), _sum("_n"))
+        .where(F.col("_n") > 0)
+        .withColumn("annual_mean", F.col("_sum") / F.col("_n"))
     )
     return (
         annual.groupBy("district")
@@ -526,7 +622,11 @@ def temperature_trend_by_district(obs: DataFrame, sites: DataFrame) -> DataFrame
 
 
 def et0_driver_correlations(obs: DataFrame, sites: DataFrame, month: int = 5) -> DataFrame:
-    """Per district, Pearson correlation of one month's ET0 with each model feature."""
+    """Per district, Pearson correlation of one month's ET0 with each model feature.
+
+    Correlations are not merged from per-site parts (that would lose
+    precision); Spark's ``corr`` combines its running moments map-side.
+    """
     features = ["precipitation_hours", "sunshine_duration", "wind_speed_10m_max"]
     target = "et0_fao_evapotranspiration"
     rows = (
@@ -536,11 +636,7 @@ def et0_driver_correlations(obs: DataFrame, sites: DataFrame, month: int = 5) ->
     )
 
     def corr(x: str):
-        defined = (
-            (F.count(F.lit(1)) >= 2)
-            & (F.min(x) < F.max(x))
-            & (F.min(target) < F.max(target))
-        )
+        defined = (F.count(F.lit(1)) >= 2) & (F.min(x) < F.max(x)) & (F.min(target) < F.max(target))
         return F.when(defined, F.corr(target, x))
 
     return rows.groupBy("district").agg(
@@ -549,9 +645,3 @@ def et0_driver_correlations(obs: DataFrame, sites: DataFrame, month: int = 5) ->
         corr("sunshine_duration").alias("corr_sunshine_duration"),
         corr("wind_speed_10m_max").alias("corr_wind_speed"),
     )
-
-
-def current_measure_by_site_day(obs: DataFrame, measure: str) -> DataFrame:
-    """Current row of each site-day (latest arrival, then largest value) with its measure and year."""
-    typed = typed_observations(obs, [measure])
-    return current_rows(typed, tie_breakers=[measure], payload=["year"])

@@ -4,8 +4,9 @@
 
 * ``observations`` - an external table over the observation files with the
   declared schema (dropping it never deletes data);
-* ``sites`` - a managed table loaded from the site list by overwrite, so a
-  rerun replaces its rows instead of appending;
+* ``sites`` - the site list written by overwrite into the folder ``sites``
+  under the database location and registered over it, so a rerun (from
+  this or any later session) replaces its rows instead of appending;
 * ``site_view`` (location_id, city_name) and ``weather_view`` (the six
   observation columns the reports read, ET0 under its short name).
 
@@ -33,7 +34,10 @@ def register_weather_catalog(
         f"CREATE TABLE `{database}`.observations ({_ddl(OBSERVATIONS)}) "
         f"USING parquet LOCATION '{observations_path}'"
     )
-    sites.write.mode("overwrite").saveAsTable(f"`{database}`.sites")
+    location = spark.catalog.getDatabase(database).locationUri.rstrip("/") + "/sites"
+    sites.write.mode("overwrite").parquet(location)
+    spark.sql(f"DROP TABLE IF EXISTS `{database}`.sites")
+    spark.sql(f"CREATE TABLE `{database}`.sites ({_ddl(sites.schema)}) USING parquet LOCATION '{location}'")
     spark.sql(
         f"CREATE OR REPLACE VIEW `{database}`.site_view AS "
         f"SELECT location_id, city_name FROM `{database}`.sites"
