@@ -30,18 +30,26 @@ def typed_observations(obs: DataFrame, measures: list[str] | None = None) -> Dat
     """Rows with a usable date, typed: record_date as date, year, month, NaN as NULL.
 
     ``measures`` limits the carried measures (column pruning reaches the scan).
+    The date is parsed once per row: the parsed values come out of a
+    one-element ``inline`` generator, so the filter on them cannot be pushed
+    below the parse and evaluate it a second time.  A feed that is already
+    typed (``record_date`` a date, as written by the clean-observations job)
+    is used as it is.
     """
     keep = MEASURES if measures is None else measures
-    d = usable_date("record_date")
-    return (
-        obs.select(
+    if dict(obs.dtypes).get("record_date") == "date":
+        out = obs.select(
             "location_id",
-            d.alias("record_date"),
             "weather_code",
-            *[nan_to_null(m).alias(m) for m in keep],
             "ingested_at",
+            "record_date",
+            *[nan_to_null(m).alias(m) for m in keep],
         )
-        .where(F.col("record_date").isNotNull())
+    else:
+        parsed = F.struct(usable_date("record_date").alias("record_date"), *[nan_to_null(m).alias(m) for m in keep])
+        out = obs.select("location_id", "weather_code", "ingested_at", F.inline(F.array(parsed)))
+    return (
+        out.where(F.col("record_date").isNotNull())
         .withColumn("year", F.year("record_date"))
         .withColumn("month", F.month("record_date"))
     )
