@@ -37,11 +37,15 @@ def approximate_et0_quartiles_by_district(obs: DataFrame, sites: DataFrame) -> D
 
 
 def approximate_reporting_sites(obs: DataFrame, sites: DataFrame) -> DataFrame:
-    """Per district and year: approximate distinct reporting sites and the exact row count."""
-    rows = with_district(typed_observations(obs, []), sites)
-    return rows.groupBy("district", "year").agg(
+    """Per district and year: approximate distinct reporting sites and the exact row count.
+
+    Rows are first counted per site and year (combined map-side), so the
+    join and the sketch see one row per site-year.
+    """
+    per_site = typed_observations(obs, []).groupBy("location_id", "year").agg(F.count(F.lit(1)).alias("_rows"))
+    return with_district(per_site, sites).groupBy("district", "year").agg(
         F.approx_count_distinct("location_id", DISTINCT_RSD).alias("approx_sites"),
-        F.count(F.lit(1)).alias("row_count"),
+        F.sum("_rows").alias("row_count"),
     )
 
 

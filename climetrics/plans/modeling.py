@@ -161,7 +161,10 @@ class TrainedModels:
     """
 
     def __init__(self, rows: DataFrame, with_cv: bool = True, folds: int = FOLDS, parallelism: int = 8):
-        self.rows = rows.persist()
+        # Spread the training rows over every core once; each fit then runs
+        # one task per core instead of one per input file.
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        self.rows = rows.repartition(cores, "location_id", "record_date").persist()
         self.train = self.rows.where(F.col("side") == "train")
         self.test = self.rows.where(F.col("side") == "test")
         if self.rows.limit(1).count() == 0:
@@ -178,7 +181,13 @@ class TrainedModels:
                 for i, params in enumerate(families[name][1])
                 for k in range(folds)
             }
-            best_params = {}
+            # A family with a single setting needs no search: its refit on all
+            # training rows runs alongside the fold fits.
+            fits = {
+                name: pool.submit(families[name][0].fit, self.train, families[name][1][0])
+                for name in MODEL_ORDER
+                if len(families[name][1]) == 1
+            }
             for name in MODEL_ORDER:
                 pipe, grid = families[name]
                 if name in tuned:
@@ -186,13 +195,11 @@ class TrainedModels:
                     self.cv_metrics[name] = [(_describe(p), m) for p, m in zip(grid, avg)]
                     best = min(range(len(grid)), key=lambda i: (avg[i], i))
                     self.cv_rmse[name] = avg[best]
-                    best_params[name] = grid[best]
                 else:
+                    best = 0
                     self.cv_rmse[name] = None
-                    best_params[name] = grid[0]
-            fits = {
-                name: pool.submit(families[name][0].fit, self.train, best_params[name]) for name in MODEL_ORDER
-            }
+                if name not in fits:
+                    fits[name] = pool.submit(pipe.fit, self.train, grid[best])
             self.models = {name: fits[name].result() for name in MODEL_ORDER}
             scores = {
                 name: pool.submit(lambda m: _scalars(regression_metrics(m.transform(self.test))), self.models[name])
