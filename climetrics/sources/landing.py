@@ -22,7 +22,7 @@ the number of lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climetrics.functions.dates import usable_date
@@ -214,3 +214,24 @@ def inferred_landing_schema(lines: DataFrame) -> DataFrame:
         names.join(values, "position", "left")
         .select((F.col("position") + 1).cast("int").alias("position"), "column_name", dtype.alias("data_type"))
     )
+
+
+def read_landing_files(spark: SparkSession, path: str) -> DataFrame:
+    """Text files under ``path`` as landing lines (file_name, line_no, line).
+
+    Each file is read whole and split on line feeds, so line numbers are
+    exact; landing files are small (about 1,500 lines), and every file is
+    read by one task in parallel with the others.
+    """
+    files = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
+    numbered = files.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "line"),
+    )
+    return numbered.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+
+
+def read_landing_dir(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Splits one landing directory into (observations, sites) by each file's base name."""
+    checked = checked_lines(read_landing_files(spark, path))
+    return weather_rows(checked), site_rows(checked)

@@ -51,3 +51,8 @@ def read_observations_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_sites_csv(spark: SparkSession, path: str) -> DataFrame:
     """Site CSV files with a header, bound to the declared schema by position."""
     return spark.read.schema(schemas.SITES).option("header", True).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Any CSV files with a header, types inferred from the values (an extra pass over the data)."""
+    return spark.read.csv(path, header=True, inferSchema=True)

@@ -95,3 +95,16 @@ def test_inferred_schema_types(spark):
     assert got["temperature_2m_max"] == "double"
     assert got["apparent_temperature_max"] == "string"
     assert got["sunrise"] == "timestamp"
+
+
+def test_landing_directory_splits_by_base_name(spark, tmp_path):
+    # A made-up landing folder: the directory name must not make a site file.
+    folder = tmp_path / "locations"
+    folder.mkdir()
+    (folder / "weather.csv").write_text(HEADER + "\r\n" + weather_line() + "\r\n\r\n" + HEADER + "\r\n" + weather_line(loc="9") + "\r\n")
+    (folder / "LOCATION_a.csv").write_text(SITE_HEADER + "\n" + '7,7.1,80.4,5,19800,Asia/Colombo,0530,"Alder, North"\n')
+    obs, site_rows = landing.read_landing_dir(spark, str(tmp_path))
+    got = sorted((r.location_id, r.line_no) for r in obs.collect())
+    assert got == [(7, 2), (9, 5)]
+    (site,) = site_rows.collect()
+    assert site.city_name == "Alder, North" and site.file_name.endswith("LOCATION_a.csv")
