@@ -399,22 +399,22 @@ def monthly_climatology(obs: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
-def _monthly_temperature(obs: DataFrame, sites: DataFrame) -> DataFrame:
-    """Sum and count of daily mean temperature per district and year-month (months with a value)."""
+def _monthly_sums(obs: DataFrame, sites: DataFrame, measure: str) -> DataFrame:
+    """Sum and count of a measure per district and year-month (months with a value)."""
     per_site = (
-        typed_observations(obs, ["temperature_2m_mean"])
+        typed_observations(obs, [measure])
         .groupBy("location_id", "year", "month")
-        .agg(F.sum("temperature_2m_mean").alias("_sum"), F.count("temperature_2m_mean").alias("_n"))
+        .agg(F.sum(measure).alias("_sum"), F.count(measure).alias("_n"))
     )
     return _by_district(per_site, sites, ["year", "month"], _sum("_sum"), _sum("_n")).where(F.col("_n") > 0)
 
 
-def temperature_anomaly_by_month(
-    obs: DataFrame, sites: DataFrame, baseline_years=REFERENCE_YEARS
+def monthly_anomaly(
+    obs: DataFrame, sites: DataFrame, measure: str, value: str, baseline_years=REFERENCE_YEARS
 ) -> DataFrame:
-    """Monthly mean temperature minus the district's row-weighted baseline for that month."""
+    """Monthly mean of a measure minus the district's row-weighted baseline for that calendar month."""
     first, last = baseline_years
-    monthly = _monthly_temperature(obs, sites)
+    monthly = _monthly_sums(obs, sites, measure)
     baseline = (
         monthly.where(F.col("year").between(first, last))
         .groupBy("district", "month")
@@ -422,18 +422,55 @@ def temperature_anomaly_by_month(
     )
     return (
         monthly.join(baseline, ["district", "month"], "left")
-        .withColumn("mean_temperature", F.col("_sum") / F.col("_n"))
+        .withColumn(value, F.col("_sum") / F.col("_n"))
         .select(
             "district",
             "year",
             "month",
-            "mean_temperature",
+            value,
             "baseline",
-            (F.col("mean_temperature") - F.col("baseline")).alias("anomaly"),
+            (F.col(value) - F.col("baseline")).alias("anomaly"),
         )
     )
 
 
+def temperature_anomaly_by_month(
+    obs: DataFrame, sites: DataFrame, baseline_years=REFERENCE_YEARS
+) -> DataFrame:
+    """Monthly mean temperature minus the district's row-weighted baseline for that month."""
+    return monthly_anomaly(obs, sites, "temperature_2m_mean", "mean_temperature", baseline_years)
+
+
+def evapotranspiration_anomaly_by_month(
+    obs: DataFrame, sites: DataFrame, baseline_years=REFERENCE_YEARS
+) -> DataFrame:
+    """Monthly mean daily ET0 minus the district's row-weighted 2010-2019 baseline for that month.
+
+    Positive values flag months when crops needed more water than usual.
+    """
+    return monthly_anomaly(obs, sites, "et0_fao_evapotranspiration", "mean_et0", baseline_years)
+
+
+def rain_day_frequency(obs: DataFrame, sites: DataFrame, wet_from_mm: float = 1.0) -> DataFrame:
+    """Per district and calendar month, the share of site-days with at least ``wet_from_mm`` of rain.
+
+    A site-day counts once (its largest reported depth decides); days
+    without a depth value are not counted.  ``rain_days / site_days``,
+    years pooled.
+    """
+    site_days = (
+        typed_observations(obs, ["precipitation_sum"])
+        .groupBy("location_id", "record_date", "month")
+        .agg(F.max("precipitation_sum").alias("_mm"))
+        .where(F.col("_mm").isNotNull())
+    )
+    per_site = site_days.groupBy("location_id", "month").agg(
+        F.count(F.lit(1)).alias("site_days"), F.count_if(F.col("_mm") >= wet_from_mm).alias("rain_days")
+    )
+    out = _by_district(per_site, sites, ["month"], _sum("site_days"), _sum("rain_days"))
+    return out.withColumn("rain_day_share", F.col("rain_days") / F.col("site_days"))
+
+
 def _annual_precipitation_mm(obs: DataFrame, sites: DataFrame) -> DataFrame:
     """Exact total precipitation depth per district and year, for years with a value."""
     per_site = (

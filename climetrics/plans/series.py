@@ -82,3 +82,37 @@ def hot_day_spells(obs: DataFrame, threshold: float, min_days: int = 3) -> DataF
     return spells.where(F.col("days") >= min_days).select(
         "location_id", "start_date", "end_date", "days", "peak"
     )
+
+
+def longest_wet_spell(obs: DataFrame) -> DataFrame:
+    """Per site and year, the longest run of consecutive days with precipitation above zero.
+
+    The wet counterpart of ``longest_dry_spell``: current rows, a missing day
+    or value breaks a run, a run belongs to the year of its first day, and
+    the earliest start wins ties.  ``total_mm`` is the run's depth.
+    """
+    daily = current_measure(obs, "precipitation_sum").withColumn(
+        "_wet", F.coalesce(F.col("precipitation_sum") > 0, F.lit(False))
+    )
+    spells = run_extents(
+        consecutive_runs(daily, "_wet"),
+        "location_id",
+        "record_date",
+        F.sum(F.col("precipitation_sum").cast(EXACT_SUM)).alias("_mm"),
+    )
+    best = spells.groupBy("location_id", F.year("start_date").alias("year")).agg(
+        F.max(
+            F.struct(
+                F.col("days").alias("v"),
+                (-F.unix_date("start_date")).alias("neg_day"),
+                F.col("_mm").alias("mm"),
+            )
+        ).alias("_b")
+    )
+    return best.select(
+        "location_id",
+        "year",
+        F.col("_b.v").cast("int").alias("longest_days"),
+        F.date_from_unix_date(-F.col("_b.neg_day")).alias("start_date"),
+        F.col("_b.mm").cast("double").alias("total_mm"),
+    )

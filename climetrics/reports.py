@@ -140,6 +140,14 @@ def temperature_anomaly_by_month(spark: SparkSession, data_dir: str) -> DataFram
     return climate.temperature_anomaly_by_month(_obs(spark, data_dir), _sites(spark, data_dir))
 
 
+def evapotranspiration_anomaly_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.evapotranspiration_anomaly_by_month(_obs(spark, data_dir), _sites(spark, data_dir))
+
+
+def rain_day_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.rain_day_frequency(_obs(spark, data_dir), _sites(spark, data_dir))
+
+
 def district_precipitation_rank_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.district_precipitation_rank_by_year(_obs(spark, data_dir), _sites(spark, data_dir))
 
@@ -195,6 +203,10 @@ def longest_dry_spell(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.longest_dry_spell(_obs(spark, data_dir))
 
 
+def longest_wet_spell(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.longest_wet_spell(_obs(spark, data_dir))
+
+
 def hot_day_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.hot_day_spells(_obs(spark, data_dir), threshold=HOT_DAY_THRESHOLD_C)
 

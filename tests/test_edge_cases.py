@@ -319,3 +319,14 @@ def test_physical_checks_skip_missing_inputs(spark):
         ("3/5/2016", "negative_depth"),
         ("3/5/2016", "rain_above_precipitation"),
     ]
+
+
+def test_wet_spells_and_rain_day_share(spark, two_sites):
+    values = {1: 2.0, 2: 0.5, 3: 0.0, 4: 3.0, 5: 1.0, 6: 1.0, 8: 4.0}
+    rows = [obs_row(1, f"{d}/5/2016", precipitation_sum=v) for d, v in values.items()]
+    rows.append(obs_row(1, "4/5/2016", precipitation_sum=3.0))
+    obs = observations(spark, rows)
+    got = rows_of(series.longest_wet_spell(obs))
+    assert got == [(1, 2016, 3, dt.date(2016, 5, 4), 5.0)]
+    share = rows_of(climate.rain_day_frequency(obs, two_sites))
+    assert share == [("alder", 5, 7, 5, 5 / 7)]
