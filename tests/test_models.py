@@ -139,3 +139,49 @@ def test_forest_importances_sum_to_one(spark, trained):
     assert sorted(r.feature for r in imp) == sorted(may_data.FEATURES)
     assert all(0 <= r.importance <= 1 for r in imp)
     assert abs(sum(r.importance for r in imp) - 1) < 1e-9
+
+
+def test_single_model_reports_beat_the_mean(spark, trained):
+    test_std = trained.test.agg(F.stddev_pop("et0")).first()[0]
+    for name in ("random_forest", "boosted_trees"):
+        (row,) = modeling.single_model_report(spark, trained.rows, name).collect()
+        assert row.model == name and row.train_rows > row.test_rows > 0
+        assert 0 <= row.mae <= row.rmse < test_std
+
+
+def test_tuning_report_marks_the_best_setting(spark, trained):
+    rows = modeling.tuning_report(spark, trained).collect()
+    by_model = {}
+    for r in rows:
+        by_model.setdefault(r.model, []).append(r)
+    assert set(by_model) == set(modeling.MODEL_ORDER)
+    assert len(by_model["linear"]) == 2
+    for model, settings in by_model.items():
+        best = [r for r in settings if r.best]
+        assert len(best) >= 1 and best[0].cv_rmse == min(r.cv_rmse for r in settings)
+
+
+def test_training_fails_clearly_without_rows(spark):
+    obs = observations(spark, [obs_row(1, "1/6/2016", et0_fao_evapotranspiration=3.0)])
+    may = may_data.may_rows(obs, sites(spark, [(1, "Alder")]))
+    with pytest.raises(ValueError, match="no complete May rows"):
+        modeling.TrainedModels(modeling.model_rows(may))
+
+
+def test_training_job_writes_model_metrics_and_predictions(spark, data_root, tmp_path):
+    from climetrics import jobs
+
+    d = os.path.join(data_root, "sf0.001")
+    out = str(tmp_path / "train")
+    trained = jobs.low_et0_prediction_job(spark, f"{d}/daily_weather.parquet", f"{d}/weather_sites.parquet", out)
+    metrics = spark.read.option("header", True).csv(f"{out}/model_evaluation")
+    assert sorted(r.model for r in metrics.collect()) == sorted(modeling.MODEL_ORDER)
+    predictions = spark.read.option("header", True).csv(f"{out}/all_may_predictions")
+    assert "prediction" in predictions.columns and not any("features" in c for c in predictions.columns)
+    assert predictions.count() == trained.rows.count()
+    for name in ("min", "max", "mean"):
+        assert spark.read.option("header", True).csv(f"{out}/{name}_low_et_features").count() == 1
+    reloaded = PipelineModel.load(f"{out}/best_model")
+    a = sorted(r.prediction for r in modeling.score(trained.best, trained.rows).collect())
+    b = sorted(r.prediction for r in modeling.score(reloaded, trained.rows).collect())
+    assert a == b
