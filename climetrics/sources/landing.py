@@ -180,18 +180,22 @@ def _inferred_type(values: Column) -> list[Column]:
 def inferred_landing_schema(lines: DataFrame) -> DataFrame:
     """Column names from the weather files' header and the type their values support.
 
-    Types follow CSV inference: int, bigint, double, boolean, timestamp, else
-    string, judged over every non-empty value of the column in every weather
-    file; a column without a value is string.
+    Types follow Spark's CSV inference: int, bigint, double, boolean,
+    timestamp, else string, judged over every non-empty value of the column
+    in every weather file (header lines excluded); a column without a value
+    is string.
     """
     text = F.regexp_replace(F.col("line"), "\r$", "")
+    # Values keep their surrounding blanks, as a CSV reader sees them: a
+    # padded integer such as " 12" only reads as a double.
+    raw = F.when(text.contains('"'), F.split(text, COMMA_OUTSIDE_QUOTES, -1)).otherwise(F.split(text, ",", -1))
     weather = lines.where(file_kind(F.col("file_name")) == "weather").select(
-        split_fields(text).alias("fields")
+        F.transform(raw, lambda f: F.regexp_replace(f, '"', "")).alias("fields")
     )
-    is_header = F.lower(F.get(F.col("fields"), 0)) == "location_id"
+    is_header = F.lower(F.trim(F.get(F.col("fields"), 0))) == "location_id"
     names = (
         weather.where(is_header)
-        .select(F.posexplode("fields").alias("position", "column_name"))
+        .select(F.posexplode(F.transform("fields", lambda f: F.trim(f))).alias("position", "column_name"))
         .groupBy("position")
         .agg(F.mode("column_name", deterministic=True).alias("column_name"))
     )

@@ -1,6 +1,7 @@
 """Landing-file parsing on hand-made lines (all made up for the test)."""
 
 import datetime as dt
+import os
 
 from climetrics.sources import landing
 from helpers import lines
@@ -108,3 +109,19 @@ def test_landing_directory_splits_by_base_name(spark, tmp_path):
     assert got == [(7, 2), (9, 5)]
     (site,) = site_rows.collect()
     assert site.city_name == "Alder, North" and site.file_name.endswith("LOCATION_a.csv")
+
+
+def test_inferred_schema_matches_the_csv_reader(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    table = spark.read.parquet(os.path.join(data_root, "sf0.01", "landing_lines.parquet"))
+    checked = landing.checked_lines(table)
+    clean = checked.where(
+        (F.col("kind") == "weather") & F.col("reason").isNull() & (F.size("fields") == 21) & ~F.col("text").contains('"')
+    )
+    texts = [r.text for r in clean.select("text").collect()]
+    path = tmp_path / "weather.csv"
+    path.write_text(HEADER + "\n" + "\n".join(texts) + "\n")
+    expected = {f.name: f.dataType.simpleString() for f in spark.read.csv(str(path), header=True, inferSchema=True).schema}
+    got = {r.column_name: r.data_type for r in landing.inferred_landing_schema(lines(spark, {"weather.csv": [HEADER, *texts]})).collect()}
+    assert got == expected
