@@ -7,8 +7,16 @@ from pyspark.sql import functions as F
 
 
 def number_text(c: Column) -> Column:
-    """A double as shortest round-trip decimal text with at least one fractional digit (277.0)."""
-    return c.cast("string")
+    """A double as shortest round-trip decimal text with at least one fractional digit (277.0).
+
+    Spark's string form of a double is the shortest round-trip text, but it
+    switches to exponent form outside [0.001, 10^7); those values are written
+    out in plain decimal digits instead (10000000.0, 0.00001).
+    """
+    text = c.cast("string")
+    plain = F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), r"0+$", "")
+    plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
+    return F.when(text.contains("E") & plain.isNotNull(), plain).otherwise(text)
 
 
 def monthly_climate_report_lines(summary: DataFrame) -> DataFrame:

@@ -100,6 +100,9 @@ def test_vector_columns_are_dropped_before_csv(spark, tmp_path):
 
 
 def test_number_text_is_shortest_round_trip(spark):
-    df = spark.createDataFrame([(277.0, 25.635483870967747)], "a double, b double")
-    (row,) = df.select(reporting.number_text(df.a).alias("a"), reporting.number_text(df.b).alias("b")).collect()
-    assert (row.a, row.b) == ("277.0", "25.635483870967747")
+    values = [277.0, 25.635483870967747, 0.1 + 0.2, 1e7, 12345678.9, 1e-5, 0.001, -0.5, 0.0]
+    expected = ["277.0", "25.635483870967747", "0.30000000000000004", "10000000.0", "12345678.9", "0.00001", "0.001", "-0.5", "0.0"]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r[0] for r in df.select(reporting.number_text(df.x)).collect()]
+    assert got == expected
+    assert [float(t) for t in got] == values
