@@ -61,7 +61,9 @@ def wettest_month_job(spark, observations: str, output: str, fmt: str = "parquet
 def clean_observations_job(spark, observations: str, output: str, rejects: str) -> None:
     """Writes the typed feed partitioned by year and quarantines rows with unusable dates."""
     obs = spark.read.schema(schemas.OBSERVATIONS).parquet(observations)
-    sinks.write_partitioned(cleaning.clean_observations(obs), output, "year")
+    sinks.write_partitioned(
+        cleaning.clean_observations(obs), output, "year", spread_by=("location_id", "record_date", "ingested_at")
+    )
     cleaning.observation_rejects(obs).write.mode("overwrite").parquet(rejects)
 
 

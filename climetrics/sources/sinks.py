@@ -46,13 +46,14 @@ def write_partitioned(
     df: DataFrame,
     path: str,
     partition_by: str = "year",
-    spread_by: tuple[str, ...] = ("location_id",),
+    spread_by: tuple[str, ...] = ("location_id", "record_date"),
     dynamic: bool = False,
 ) -> None:
     """Parquet partitioned by a column; ``dynamic`` rewrites only the partitions present in ``df``.
 
     Rows are shuffled on the partition column together with ``spread_by``, so
-    one year is written by many tasks instead of one.
+    one year is written by many tasks instead of one, and a site that
+    delivers a large share of all rows is spread over its days.
     """
     writer = df.repartition(partition_by, *spread_by).write.mode("overwrite")
     if dynamic:
