@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from climetrics.sources.sinks import tab_separated
+
 
 def number_text(c: Column) -> Column:
     """A double as shortest round-trip decimal text with at least one fractional digit (277.0).
@@ -19,23 +21,25 @@ def number_text(c: Column) -> Column:
     return F.when(text.contains("E") & plain.isNotNull(), plain).otherwise(text)
 
 
+def _two_digit_month() -> Column:
+    return F.lpad(F.col("month").cast("string"), 2, "0")
+
+
 def monthly_climate_report_lines(summary: DataFrame) -> DataFrame:
     """One ``district,YYYY,MM<TAB>Total Precipitation=..., Mean Temperature=...`` line per row."""
-    key = F.concat_ws(
-        ",", F.col("district"), F.col("year").cast("string"), F.lpad(F.col("month").cast("string"), 2, "0")
-    )
-    value = F.concat(
-        F.lit("Total Precipitation="),
-        number_text(F.col("total_precipitation_hours")),
-        F.lit(", Mean Temperature="),
-        number_text(F.col("mean_temperature")),
+    line = tab_separated(
+        [F.col("district"), F.col("year").cast("string"), _two_digit_month()],
+        [
+            F.concat(F.lit("Total Precipitation="), number_text(F.col("total_precipitation_hours"))),
+            F.concat(F.lit("Mean Temperature="), number_text(F.col("mean_temperature"))),
+        ],
     )
-    return summary.select(F.concat(key, F.lit("\t"), value).alias("line"))
+    return summary.select(line.alias("line"))
 
 
 def wettest_month_line(winner: DataFrame) -> DataFrame:
     """The wettest month as one ``year,MM<TAB>total`` line."""
-    key = F.concat_ws(",", F.col("year").cast("string"), F.lpad(F.col("month").cast("string"), 2, "0"))
-    return winner.select(
-        F.concat(key, F.lit("\t"), number_text(F.col("total_precipitation_hours"))).alias("line")
+    line = tab_separated(
+        [F.col("year").cast("string"), _two_digit_month()], [number_text(F.col("total_precipitation_hours"))]
     )
+    return winner.select(line.alias("line"))
