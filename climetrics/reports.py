@@ -338,17 +338,27 @@ def _model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def low_et0_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     trained = modeling.TrainedModels(_model_rows(spark, data_dir), with_cv=True)
-    return trained.leaderboard(spark)
+    board = trained.leaderboard(spark)
+    trained.release()
+    return board
 
 
 def et0_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     trained = modeling.TrainedModels(_model_rows(spark, data_dir), with_cv=True)
-    return modeling.tuning_report(spark, trained)
+    report = modeling.tuning_report(spark, trained)
+    trained.release()
+    return report
+
+
+# The reports below return lazy results over the training rows; releasing
+# the cached copy leaves them to recompute those rows (the split is a hash,
+# so they come out the same).
 
 
 def may_et0_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _model_rows(spark, data_dir)
     trained = modeling.TrainedModels(rows, with_cv=False)
+    trained.release()
     return modeling.score(trained.best, rows)
 
 
@@ -356,6 +366,7 @@ def predicted_low_et0_days(spark: SparkSession, data_dir: str) -> DataFrame:
     may = _may(spark, data_dir)
     rows = modeling.model_rows(may)
     trained = modeling.TrainedModels(rows, with_cv=False)
+    trained.release()
     return modeling.predicted_low_days(modeling.score(trained.best, rows), may_data.threshold_value(may))
 
 
@@ -363,6 +374,7 @@ def low_et0_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     may = _may(spark, data_dir)
     rows = modeling.model_rows(may)
     trained = modeling.TrainedModels(rows, with_cv=False)
+    trained.release()
     scored = modeling.score(trained.best, rows)
     return modeling.feature_profile(scored.where(F.col("prediction") < may_data.threshold_value(may)))
 
@@ -371,7 +383,8 @@ def low_et0_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     may = _may(spark, data_dir)
     rows = modeling.model_rows(may)
     trained = modeling.TrainedModels(rows, with_cv=False)
-    scored_test = modeling.score(trained.best, trained.test)
+    trained.release()
+    scored_test = modeling.score(trained.best, rows.where(F.col("side") == "test"))
     return modeling.low_event_report(scored_test, may_data.threshold_value(may))
 
 
