@@ -60,8 +60,8 @@ def low_et0_threshold(may: DataFrame, exact: bool = True) -> DataFrame:
 
 
 def threshold_value(may: DataFrame) -> Column:
-    """The exact low-ET0 threshold as a scalar-subquery column."""
-    return low_et0_threshold(may).select("threshold").scalar()
+    """The exact low-ET0 threshold as a scalar-subquery column (NULL when there is no value)."""
+    return may.agg(lower_quantile(TARGET, LOW_QUANTILE).cast("double")).scalar()
 
 
 def may_et0_range(may: DataFrame) -> DataFrame:

@@ -185,3 +185,10 @@ def test_training_job_writes_model_metrics_and_predictions(spark, data_root, tmp
     a = sorted(r.prediction for r in modeling.score(trained.best, trained.rows).collect())
     b = sorted(r.prediction for r in modeling.score(reloaded, trained.rows).collect())
     assert a == b
+
+
+def test_counts_without_may_values_are_zero(spark):
+    obs = observations(spark, [obs_row(1, "1/5/2016", et0_fao_evapotranspiration=None, precipitation_hours=1.0)])
+    may = may_data.may_rows(obs, sites(spark, [(1, "Alder")]))
+    counts = may_data.may_row_counts(may).first()
+    assert (counts.may_rows, counts.complete_rows, counts.below_threshold, counts.at_or_below_threshold) == (1, 0, 0, 0)
