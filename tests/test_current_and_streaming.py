@@ -16,6 +16,7 @@ from climetrics import reports
 from climetrics.plans import current
 from climetrics.sources.tables import read_observations
 from climetrics.streaming import jobs, sources
+from climetrics.streaming.tables import read_table
 from sql_oracle import rows_match
 
 
@@ -153,3 +154,39 @@ def test_streaming_landing_ingest_adds_nothing_for_seen_files(spark, data_root,
     _same(got.select(*expected.columns), expected)
     rejects = spark.read.parquet(quarantine).select("file_name", "line_no", "kind", "reason")
     _same(rejects, reports.landing_rejects(spark, os.path.join(data_root, "sf0.01")))
+
+
+def test_lateness_job_emits_a_month_once_after_its_allowance(spark, tmp_path):
+    from helpers import observations, obs_row, ts
+
+    # Made-up arrivals in three drops: January on time, then February (which
+    # moves the arrival clock past January's close), then a late January row.
+    drops = [
+        [obs_row(1, "10/1/2020", ts("2020-01-11"), precipitation_sum=2.0), obs_row(1, "12/1/2020", ts("2020-01-13"), precipitation_sum=3.0)],
+        [obs_row(1, "15/2/2020", ts("2020-02-20"), precipitation_sum=1.0)],
+        [obs_row(1, "20/1/2020", ts("2020-03-01"), precipitation_sum=50.0)],
+    ]
+    staging, checkpoint = str(tmp_path / "landing"), str(tmp_path / "checkpoint")
+    table, emitted = str(tmp_path / "table"), str(tmp_path / "emitted")
+    os.makedirs(staging)
+    snapshots = []
+    for i, rows in enumerate(drops):
+        out = tmp_path / f"drop{i}"
+        observations(spark, rows).coalesce(1).write.parquet(str(out))
+        (part,) = [p for p in os.listdir(out) if p.endswith(".parquet")]
+        shutil.copy(out / part, os.path.join(staging, f"drop{i}.parquet"))
+        query = jobs.start_monthly_totals_with_lateness(
+            _stream(spark, staging), 7, table_dir=table, emitted_dir=emitted, checkpoint_dir=checkpoint
+        )
+        sources.run_available(query)
+        out_rows = read_table(spark, emitted)
+        snapshots.append(
+            []
+            if out_rows is None
+            else sorted(tuple(r) for r in out_rows.select("month", "on_time_rows", "total_precipitation_mm", "late_rows").collect())
+        )
+    assert snapshots[0] == []
+    assert snapshots[1] == [(1, 2, 5.0, 0)]
+    assert snapshots[2] == [(1, 2, 5.0, 0)]
+    final = {r.month: (r.on_time_rows, r.total_precipitation_mm, r.late_rows) for r in jobs.read_monthly_totals_with_lateness(spark, table).collect()}
+    assert final == {1: (2, 5.0, 1), 2: (1, 1.0, 0)}
