@@ -9,11 +9,16 @@ keeps a persistent table up to date one load at a time:
 * only the years the load touches are read back, combined with the load by
   the same rule (versions add up) and rewritten with dynamic partition
   overwrite, so the cost follows the load, not the table;
-* each merged load id is recorded in a log beside the data; merging a load
-  that is already logged changes nothing.
-
-Because the combine rule is a maximum and a sum, merging loads in any order
-gives the same table.
+* each row keeps, per load id, how many rows that load delivered for its
+  site-day (``load_versions``); ``versions`` is their sum.  Merging a load
+  again replaces its own entry instead of adding to it, so a merge that is
+  repeated - after a failure between the data rewrite and the load log, or
+  by a replayed stream batch - changes nothing;
+* merged load ids are also recorded in a log beside the data, so a load that
+  is already merged is skipped without reading the table.
+
+Because the combine rule is a maximum plus a per-load count, merging loads
+in any order gives the same table.
 """
 
 from __future__ import annotations
@@ -41,17 +46,24 @@ def current_observations(obs: DataFrame) -> DataFrame:
 
 
 def combine_current(parts: DataFrame) -> DataFrame:
-    """Reduces several current rows of a site-day to one; versions add up."""
+    """Reduces several current rows of a site-day to one; per-load version counts are merged by load id."""
     best = F.max(F.struct("ingested_at", *PAYLOAD)).alias("_current")
-    out = parts.groupBy(*KEY).agg(best, F.sum("versions").cast("int").alias("versions"))
+    entries = F.array_distinct(F.flatten(F.collect_list(F.map_entries("load_versions")))).alias("_entries")
+    out = parts.groupBy(*KEY).agg(best, entries)
+    load_versions = F.map_from_entries("_entries")
     return out.select(
         *KEY,
         *[F.col("_current").getField(c).alias(c) for c in PAYLOAD],
         F.col("_current.ingested_at").alias("ingested_at"),
-        "versions",
+        _total_versions(load_versions).alias("versions"),
+        load_versions.alias("load_versions"),
     )
 
 
+def _total_versions(load_versions):
+    return F.aggregate(F.map_values(load_versions), F.lit(0), lambda acc, n: acc + n).cast("int")
+
+
 def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     try:
         reader = spark.read.schema(schema) if schema is not None else spark.read
@@ -78,11 +90,15 @@ def merge_load(spark: SparkSession, table_dir: str, load: DataFrame, load_id: st
     if load_already_merged(spark, table_dir, load_id):
         return False
     checkpoint_root(spark)
-    updates = current_observations(load).withColumn("year", F.year("record_date"))
+    updates = (
+        current_observations(load)
+        .withColumn("load_versions", F.create_map(F.lit(load_id), F.col("versions")))
+        .withColumn("year", F.year("record_date"))
+    )
     existing = _read_or_none(spark, table_dir)
     if existing is not None:
         touched = updates.select("year").distinct()
-        existing = existing.join(touched, "year", "left_semi").select(*CURRENT_COLUMNS, "year")
+        existing = existing.join(touched, "year", "left_semi").select(*updates.columns)
         merged = combine_current(updates.unionByName(existing)).withColumn("year", F.year("record_date"))
         merged = merged.checkpoint(eager=True)
     else:

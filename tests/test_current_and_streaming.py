@@ -190,3 +190,18 @@ def test_lateness_job_emits_a_month_once_after_its_allowance(spark, tmp_path):
     assert snapshots[2] == [(1, 2, 5.0, 0)]
     final = {r.month: (r.on_time_rows, r.total_precipitation_mm, r.late_rows) for r in jobs.read_monthly_totals_with_lateness(spark, table).collect()}
     assert final == {1: (2, 5.0, 1), 2: (1, 1.0, 0)}
+
+
+def test_repeating_a_merge_after_a_lost_log_changes_nothing(spark, feed, tmp_path):
+    parts = feed.randomSplit([0.5, 0.5], seed=3)
+    table = str(tmp_path / "table")
+    current.merge_load(spark, table, parts[0], "load-a")
+    current.merge_load(spark, table, parts[1], "load-b")
+    before = _sorted_rows(current.read_current_table(spark, table))
+    # Lose the load log, as if the process had stopped right after the data rewrite.
+    shutil.rmtree(os.path.join(table, current.LOAD_LOG))
+    assert current.merge_load(spark, table, parts[1], "load-b")
+    after = _sorted_rows(current.read_current_table(spark, table))
+    assert len(before) == len(after)
+    for x, y in zip(before, after):
+        assert rows_match(x, y), (x, y)
