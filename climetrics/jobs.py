@@ -105,7 +105,7 @@ def ingest_landing_job(spark, landing_lines: str, observations_out: str, sites_o
     Rerunning on the same files adds no duplicate rows: rows are keyed by
     (file_name, line_no).
     """
-    lines = spark.read.schema(schemas.LANDING_LINES).parquet(landing_lines)
+    lines = spark.read.schema(schemas.LANDING_LINES).parquet(landing_lines).dropDuplicates(["file_name", "line_no"])
     checked = landing.checked_lines(lines).persist()
     try:
         weather = landing.weather_rows(checked).withColumn("year", F.year("record_date"))

@@ -205,6 +205,8 @@ def start_landing_ingest(
         seen = read_table(spark, f"{table_dir}/{PROCESSED_FILES}")
         if seen is not None:
             lines = lines.join(seen, "file_name", "left_anti")
+        # A file delivered twice within one batch counts once.
+        lines = lines.dropDuplicates(["file_name", "line_no"])
         checked = landing.checked_lines(lines).persist()
         try:
             rows = landing.weather_rows(checked).withColumn("year", F.year("record_date"))

@@ -205,3 +205,17 @@ def test_repeating_a_merge_after_a_lost_log_changes_nothing(spark, feed, tmp_pat
     assert len(before) == len(after)
     for x, y in zip(before, after):
         assert rows_match(x, y), (x, y)
+
+
+def test_landing_copies_within_one_batch_count_once(spark, data_root, tmp_path):
+    lines_path = os.path.join(data_root, "sf0.001", "landing_lines.parquet")
+    staging = str(tmp_path / "staging")
+    os.makedirs(staging)
+    shutil.copy(lines_path, os.path.join(staging, "a.parquet"))
+    shutil.copy(lines_path, os.path.join(staging, "b.parquet"))
+    table, quarantine, checkpoint = (str(tmp_path / n) for n in ("table", "quarantine", "checkpoint"))
+    stream = sources.landing_line_stream(spark, staging)
+    sources.run_available(jobs.start_landing_ingest(stream, table, quarantine, checkpoint))
+    got = spark.read.parquet(table)
+    assert got.count() == got.select("file_name", "line_no").distinct().count()
+    assert got.count() == reports.ingest_landing_files(spark, os.path.join(data_root, "sf0.001")).count()
