@@ -37,14 +37,24 @@ def typed_observations(obs: DataFrame, measures: list[str] | None = None) -> Dat
     is used as it is.
     """
     keep = MEASURES if measures is None else measures
-    if dict(obs.dtypes).get("record_date") == "date":
+    types = dict(obs.dtypes)
+    if types.get("record_date") == "date":
+        # The clean table: its year column is the partition column, so
+        # filters on year prune partitions.
+        calendar = [c for c in ("year", "month") if c in types]
         out = obs.select(
             "location_id",
             "weather_code",
             "ingested_at",
             "record_date",
             *[nan_to_null(m).alias(m) for m in keep],
-        )
+            *calendar,
+        ).where(F.col("record_date").isNotNull())
+        if "year" not in calendar:
+            out = out.withColumn("year", F.year("record_date"))
+        if "month" not in calendar:
+            out = out.withColumn("month", F.month("record_date"))
+        return out
     else:
         parsed = F.struct(usable_date("record_date").alias("record_date"), *[nan_to_null(m).alias(m) for m in keep])
         out = obs.select("location_id", "weather_code", "ingested_at", F.inline(F.array(parsed)))

@@ -106,3 +106,23 @@ def test_number_text_is_shortest_round_trip(spark):
     got = [r[0] for r in df.select(reporting.number_text(df.x)).collect()]
     assert got == expected
     assert [float(t) for t in got] == values
+
+
+def test_reports_read_the_clean_table_and_prune_years(spark, data_root, tmp_path):
+    from climetrics.plans import climate
+
+    d, obs, sites = _data(data_root)
+    out, rejects = str(tmp_path / "clean"), str(tmp_path / "rejects")
+    jobs.clean_observations_job(spark, obs, out, rejects)
+    clean = spark.read.parquet(out)
+    site_list = spark.read.parquet(sites)
+    from_clean = climate.monthly_climate_summary(clean, site_list)
+    from_raw = climate.monthly_climate_summary(spark.read.parquet(obs), site_list)
+    key = ["location_id", "year", "month"]
+    a = [tuple(r) for r in from_clean.orderBy(*key).collect()]
+    b = [tuple(r) for r in from_raw.orderBy(*key).collect()]
+    assert len(a) == len(b)
+    for x, y in zip(a, b):
+        assert x[:5] == y[:5] and abs(x[5] - y[5]) <= 1e-9 * abs(y[5])
+    plan = from_clean._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan and "year#" in plan
