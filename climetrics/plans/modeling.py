@@ -50,6 +50,7 @@ BOOSTED_DEPTH = 5
 SEED = 42
 FOLDS = 5
 FOLD_SALT = 7919
+ROWS_PER_PARTITION = 50_000
 
 
 def fold_of(seed: int = SEED, folds: int = FOLDS) -> Column:
@@ -161,14 +162,18 @@ class TrainedModels:
     """
 
     def __init__(self, rows: DataFrame, with_cv: bool = True, folds: int = FOLDS, parallelism: int = 8):
-        # Spread the training rows over every core once; each fit then runs
-        # one task per core instead of one per input file.
+        # Size the cached training rows to the data: about one partition per
+        # ROWS_PER_PARTITION rows, at most one per core.  Small training sets
+        # then run each fit's many short jobs as single tasks, so concurrent
+        # fits overlap; large ones use every core.
+        n = rows.count()
+        if n == 0:
+            raise ValueError("no complete May rows: cannot train the evapotranspiration models")
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        self.rows = rows.repartition(cores, "location_id", "record_date").persist()
+        parts = max(1, min(cores, -(-n // ROWS_PER_PARTITION)))
+        self.rows = rows.repartition(parts, "location_id", "record_date").persist()
         self.train = self.rows.where(F.col("side") == "train")
         self.test = self.rows.where(F.col("side") == "test")
-        if self.rows.limit(1).count() == 0:
-            raise ValueError("no complete May rows: cannot train the evapotranspiration models")
         self.models: dict[str, PipelineModel] = {}
         self.cv_rmse: dict[str, float | None] = {}
         self.cv_metrics: dict[str, list[tuple[str, float]]] = {}
