@@ -10,6 +10,8 @@ continuously running job.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,6 +25,11 @@ from climetrics.streaming.tables import append_new, read_table, upsert_rows
 
 MONTH_KEY = ["location_id", "year", "month"]
 DAY_KEY = ["location_id", "record_date"]
+ARRIVAL_CLOCK = "_arrival_clock"
+
+
+def _utc_year(micros: int) -> int:
+    return (datetime.datetime(1970, 1, 1) + datetime.timedelta(microseconds=micros)).year
 
 
 def _start(df: DataFrame, handler, checkpoint_dir: str, output_mode: str = "append", trigger=None) -> StreamingQuery:
@@ -138,34 +145,46 @@ def start_monthly_totals_with_lateness(
     month plus ``allowance_days``; later rows are counted in ``late_rows``
     but never added to the total.  ``table_dir`` holds the running values of
     every month.  ``emitted_dir`` receives each month once, when the arrival
-    clock (the latest ``ingested_at`` seen) passes the month's close time;
-    rows that arrive later only raise ``late_rows`` in ``table_dir``.
+    clock (the latest ``ingested_at`` seen, kept in a small log beside the
+    table) passes the month's close time; rows that arrive later only raise
+    ``late_rows`` in ``table_dir``.  Each batch looks for newly closed months
+    only in recent years and among the months it changed, not in the whole
+    table.
     """
 
+    clock_log = f"{table_dir}/{ARRIVAL_CLOCK}"
+
     def handle(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
         updates = updates.persist()
         try:
-            before = read_table(spark, table_dir)
-            previous = before.agg(F.max("last_arrival_micros")).first()[0] if before is not None else None
+            log = read_table(spark, clock_log)
+            previous = log.agg(F.max("clock_micros")).first()[0] if log is not None else None
             upsert_rows(spark, table_dir, updates, MONTH_KEY)
-            clock = updates.agg(F.max("last_arrival_micros")).first()[0]
-            if previous is not None and clock is not None:
-                clock = max(clock, previous)
+            latest = updates.agg(F.max("last_arrival_micros")).first()[0]
+            clock = max(c for c in (latest, previous) if c is not None) if (latest or previous) else None
             if clock is None:
                 return
-            # A month not yet emitted either closed since the previous batch
-            # or received its first row in this batch.
             table = read_table(spark, table_dir)
-            newly_closed = table.where(F.col("close_micros") <= clock)
-            if previous is not None:
-                changed = updates.select(*MONTH_KEY).withColumn("_changed", F.lit(True))
-                newly_closed = (
-                    newly_closed.join(changed, MONTH_KEY, "left")
-                    .where((F.col("close_micros") > previous) | F.col("_changed").isNotNull())
+            closed_by_clock = F.col("close_micros") <= clock
+            if previous is None:
+                candidates = table.where(closed_by_clock)
+            else:
+                # A month not yet emitted either closed since the previous
+                # batch (a recent year) or received rows in this batch.
+                first_year = _utc_year(previous) - allowance_days // 365 - 1
+                recent = table.where(
+                    F.col("year").between(first_year, _utc_year(clock))
+                    & (F.col("close_micros") > previous)
+                    & closed_by_clock
                 )
-            closed = newly_closed.select(*MONTH_KEY, "on_time_rows", "total_precipitation_mm", "late_rows")
+                changed = table.join(updates.select(*MONTH_KEY), MONTH_KEY, "left_semi").where(closed_by_clock)
+                candidates = recent.unionByName(changed).dropDuplicates(MONTH_KEY)
+            closed = candidates.select(*MONTH_KEY, "on_time_rows", "total_precipitation_mm", "late_rows")
             append_new(spark, emitted_dir, closed, MONTH_KEY)
+            spark.createDataFrame([(batch_id, clock)], "batch_id long, clock_micros long").write.mode(
+                "append"
+            ).parquet(clock_log)
         finally:
             updates.unpersist()
 
