@@ -21,6 +21,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -30,6 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climetrics.functions.rounding import round_half_up
+from climetrics.session import checkpoint_root
 from climetrics.plans.may_data import (
     FEATURES,
     TARGET,
@@ -51,6 +53,7 @@ SEED = 42
 FOLDS = 5
 FOLD_SALT = 7919
 ROWS_PER_PARTITION = 50_000
+SAVED_MARKER = "_complete"
 
 
 def fold_of(seed: int = SEED, folds: int = FOLDS) -> Column:
@@ -162,18 +165,7 @@ class TrainedModels:
     """
 
     def __init__(self, rows: DataFrame, with_cv: bool = True, folds: int = FOLDS, parallelism: int = 8):
-        # Size the cached training rows to the data: about one partition per
-        # ROWS_PER_PARTITION rows, at most one per core.  Small training sets
-        # then run each fit's many short jobs as single tasks, so concurrent
-        # fits overlap; large ones use every core.
-        n = rows.count()
-        if n == 0:
-            raise ValueError("no complete May rows: cannot train the evapotranspiration models")
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        parts = max(1, min(cores, -(-n // ROWS_PER_PARTITION)))
-        self.rows = rows.repartition(parts, "location_id", "record_date").persist()
-        self.train = self.rows.where(F.col("side") == "train")
-        self.test = self.rows.where(F.col("side") == "test")
+        self._prepare(rows)
         self.models: dict[str, PipelineModel] = {}
         self.cv_rmse: dict[str, float | None] = {}
         self.cv_metrics: dict[str, list[tuple[str, float]]] = {}
@@ -214,10 +206,58 @@ class TrainedModels:
         ranked = sorted(MODEL_ORDER, key=lambda n: (self.scores[n]["rmse"], MODEL_ORDER.index(n)))
         self.chosen = ranked[0]
 
+    def _prepare(self, rows: DataFrame) -> None:
+        # Size the cached training rows to the data: about one partition per
+        # ROWS_PER_PARTITION rows, at most one per core.  Small training sets
+        # then run each fit's many short jobs as single tasks, so concurrent
+        # fits overlap; large ones use every core.
+        n = rows.count()
+        if n == 0:
+            raise ValueError("no complete May rows: cannot train the evapotranspiration models")
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        parts = max(1, min(cores, -(-n // ROWS_PER_PARTITION)))
+        self.rows = rows.repartition(parts, "location_id", "record_date").persist()
+        self.train = self.rows.where(F.col("side") == "train")
+        self.test = self.rows.where(F.col("side") == "test")
+        self.loaded = False
+
     @property
     def best(self) -> PipelineModel:
         return self.models[self.chosen]
 
+    def save(self, path: str) -> None:
+        """Writes the fitted models and their scores under ``path`` (a completion marker last)."""
+        spark = self.rows.sparkSession
+        for name, model in self.models.items():
+            model.write().overwrite().save(f"{path}/{name}")
+        self.leaderboard(spark).write.mode("overwrite").parquet(f"{path}/summary")
+        settings = [(m, setting, metric) for m, rows in self.cv_metrics.items() for setting, metric in rows]
+        spark.createDataFrame(settings, "model string, setting string, cv_rmse double").write.mode(
+            "overwrite"
+        ).parquet(f"{path}/settings")
+        spark.createDataFrame([(path,)], "path string").write.mode("overwrite").parquet(f"{path}/{SAVED_MARKER}")
+
+    @classmethod
+    def load(cls, rows: DataFrame, path: str) -> TrainedModels | None:
+        """The models saved under ``path`` for these rows, or None when no complete save is there."""
+        spark = rows.sparkSession
+        try:
+            spark.read.parquet(f"{path}/{SAVED_MARKER}").count()
+        except AnalysisException:
+            return None
+        trained = cls.__new__(cls)
+        trained._prepare(rows)
+        trained.models = {name: PipelineModel.load(f"{path}/{name}") for name in MODEL_ORDER}
+        summary = {r.model: r for r in spark.read.parquet(f"{path}/summary").collect()}
+        trained.scores = {n: {"rmse": r.rmse, "mae": r.mae, "r2": r.r2} for n, r in summary.items()}
+        trained.cv_rmse = {n: r.cv_rmse for n, r in summary.items()}
+        trained.chosen = next(n for n in MODEL_ORDER if summary[n].chosen)
+        trained.cv_metrics = {}
+        for r in spark.read.parquet(f"{path}/settings").collect():
+            trained.cv_metrics.setdefault(r.model, []).append((r.setting, r.cv_rmse))
+        trained.loaded = True
+        return trained
+
     def leaderboard(self, spark: SparkSession) -> DataFrame:
         rows = [
             (
@@ -238,6 +278,35 @@ class TrainedModels:
         self.rows.unpersist()
 
 
+def rows_fingerprint(rows: DataFrame) -> str:
+    """Row count and an order-free sum of row hashes: changes whenever the training rows change."""
+    out = rows.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")).alias("h"),
+    ).first()
+    return f"{out.n}-{out.h}"
+
+
+def trained_models(rows: DataFrame, with_cv: bool = True, folds: int = FOLDS) -> TrainedModels:
+    """The three models for these rows, trained once and then reused.
+
+    Fitted models are saved under the session's checkpoint folder, keyed by a
+    fingerprint of the training rows; a later call for the same rows (from
+    this or another session) loads them instead of training again.  A
+    cross-validated save also serves calls that do not need the fold scores.
+    """
+    spark = rows.sparkSession
+    base = f"{checkpoint_root(spark)}/et0_models/{rows_fingerprint(rows)}-{folds}"
+    candidates = [f"{base}-cv"] if with_cv else [f"{base}-cv", f"{base}-fit"]
+    for path in candidates:
+        found = TrainedModels.load(rows, path)
+        if found is not None:
+            return found
+    trained = TrainedModels(rows, with_cv=with_cv, folds=folds)
+    trained.save(candidates[-1] if not with_cv else candidates[0])
+    return trained
+
+
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Predictions of a fitted pipeline, without its vector columns."""
     out = model.transform(rows)

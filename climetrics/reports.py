@@ -337,14 +337,14 @@ def _model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def low_et0_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    trained = modeling.TrainedModels(_model_rows(spark, data_dir), with_cv=True)
+    trained = modeling.trained_models(_model_rows(spark, data_dir), with_cv=True)
     board = trained.leaderboard(spark)
     trained.release()
     return board
 
 
 def et0_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
-    trained = modeling.TrainedModels(_model_rows(spark, data_dir), with_cv=True)
+    trained = modeling.trained_models(_model_rows(spark, data_dir), with_cv=True)
     report = modeling.tuning_report(spark, trained)
     trained.release()
     return report
@@ -357,7 +357,7 @@ def et0_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def may_et0_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _model_rows(spark, data_dir)
-    trained = modeling.TrainedModels(rows, with_cv=False)
+    trained = modeling.trained_models(rows, with_cv=False)
     trained.release()
     return modeling.score(trained.best, rows)
 
@@ -365,7 +365,7 @@ def may_et0_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def predicted_low_et0_days(spark: SparkSession, data_dir: str) -> DataFrame:
     may = _may(spark, data_dir)
     rows = modeling.model_rows(may)
-    trained = modeling.TrainedModels(rows, with_cv=False)
+    trained = modeling.trained_models(rows, with_cv=False)
     trained.release()
     return modeling.predicted_low_days(modeling.score(trained.best, rows), may_data.threshold_value(may))
 
@@ -373,7 +373,7 @@ def predicted_low_et0_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def low_et0_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     may = _may(spark, data_dir)
     rows = modeling.model_rows(may)
-    trained = modeling.TrainedModels(rows, with_cv=False)
+    trained = modeling.trained_models(rows, with_cv=False)
     trained.release()
     scored = modeling.score(trained.best, rows)
     return modeling.feature_profile(scored.where(F.col("prediction") < may_data.threshold_value(may)))
@@ -382,7 +382,7 @@ def low_et0_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def low_et0_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     may = _may(spark, data_dir)
     rows = modeling.model_rows(may)
-    trained = modeling.TrainedModels(rows, with_cv=False)
+    trained = modeling.trained_models(rows, with_cv=False)
     trained.release()
     scored_test = modeling.score(trained.best, rows.where(F.col("side") == "test"))
     return modeling.low_event_report(scored_test, may_data.threshold_value(may))

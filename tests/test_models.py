@@ -192,3 +192,21 @@ def test_counts_without_may_values_are_zero(spark):
     may = may_data.may_rows(obs, sites(spark, [(1, "Alder")]))
     counts = may_data.may_row_counts(may).first()
     assert (counts.may_rows, counts.complete_rows, counts.below_threshold, counts.at_or_below_threshold) == (1, 0, 0, 0)
+
+
+def test_trained_models_are_reused_for_the_same_rows(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    may = may_data.may_rows(read_observations(spark, d), read_sites(spark, d))
+    rows = modeling.model_rows(may)
+    first = modeling.trained_models(rows, with_cv=False, folds=3)
+    again = modeling.trained_models(rows, with_cv=False, folds=3)
+    assert not first.loaded and again.loaded
+    assert again.chosen == first.chosen
+    a = sorted(r.prediction for r in modeling.score(first.best, rows).collect())
+    b = sorted(r.prediction for r in modeling.score(again.best, rows).collect())
+    assert a == b
+    assert sorted(tuple(r) for r in again.leaderboard(spark).collect()) == sorted(
+        tuple(r) for r in first.leaderboard(spark).collect()
+    )
+    changed = rows.where(F.col("location_id") != rows.first().location_id)
+    assert modeling.rows_fingerprint(changed) != modeling.rows_fingerprint(rows)
