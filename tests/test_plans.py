@@ -51,3 +51,24 @@ def test_site_lookup_is_broadcast_when_small(spark, data_dir):
 def test_top_k_per_district_limits_before_the_shuffle(spark, data_dir):
     plan = reports.wettest_days_per_district(spark, data_dir)._jdf.queryExecution().sparkPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["seasonal_evapotranspiration", "district_month_dashboard_extract", "hot_month_share", "wettest_days_per_district"],
+)
+def test_site_join_sees_per_site_aggregates_not_rows(spark, data_dir, name):
+    """With the site list too large to broadcast, facts are aggregated per site before the sort-merge join."""
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")
+    saved = {k: spark.conf.get(k) for k in keys}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_of(getattr(reports, name)(spark, data_dir))
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    join_at = plan.index("SortMergeJoin")
+    fact_side = plan[join_at:]
+    assert "daily_weather" in fact_side
+    assert fact_side.index("HashAggregate") < fact_side.index("daily_weather")
