@@ -6,9 +6,9 @@ keeps a persistent table up to date one load at a time:
 * the load is reduced to one row per site-day (latest arrival wins, ties
   broken by the row's values so the choice never depends on row order) with
   a count of the rows it delivered;
-* only the years the load touches are read back, combined with the load by
-  the same rule (versions add up) and rewritten with dynamic partition
-  overwrite, so the cost follows the load, not the table;
+* only the months the load touches are read back, combined with the load
+  by the same rule and rewritten with dynamic partition overwrite, so the
+  cost follows the load, not the table;
 * each row keeps, per load id, how many rows that load delivered for its
   site-day (``load_versions``); ``versions`` is their sum.  Merging a load
   again replaces its own entry instead of adding to it, so a merge that is
@@ -36,6 +36,9 @@ KEY = ["location_id", "record_date"]
 PAYLOAD = ["weather_code", *MEASURES]
 CURRENT_COLUMNS = [*KEY, *PAYLOAD, "ingested_at", "versions"]
 LOAD_LOG = "_loads"
+# The table is partitioned by the year and month of the day, so a load
+# rewrites only the months it touches.
+PARTITIONS = ["year", "month"]
 
 
 def current_observations(obs: DataFrame) -> DataFrame:
@@ -94,20 +97,25 @@ def merge_load(spark: SparkSession, table_dir: str, load: DataFrame, load_id: st
         current_observations(load)
         .withColumn("load_versions", F.create_map(F.lit(load_id), F.col("versions")))
         .withColumn("year", F.year("record_date"))
+        .withColumn("month", F.month("record_date"))
     )
     existing = _read_or_none(spark, table_dir)
     if existing is not None:
-        touched = updates.select("year").distinct()
-        existing = existing.join(touched, "year", "left_semi").select(*updates.columns)
-        merged = combine_current(updates.unionByName(existing)).withColumn("year", F.year("record_date"))
+        touched = updates.select(*PARTITIONS).distinct()
+        existing = existing.join(touched, PARTITIONS, "left_semi").select(*updates.columns)
+        merged = (
+            combine_current(updates.unionByName(existing))
+            .withColumn("year", F.year("record_date"))
+            .withColumn("month", F.month("record_date"))
+        )
         merged = merged.checkpoint(eager=True)
     else:
         merged = updates
     (
-        merged.repartition("year", "location_id")
+        merged.repartition(*PARTITIONS, "location_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year")
+        .partitionBy(*PARTITIONS)
         .parquet(table_dir)
     )
     spark.createDataFrame([(load_id,)], "load_id string").write.mode("append").parquet(

@@ -1,7 +1,7 @@
 """Year-partitioned Parquet tables written from micro-batches.
 
 ``upsert_rows`` replaces the rows of the keys present in an update: it reads
-back only the partitions the update touches, keeps the other rows of those
+back only the partitions (by default year and month) the update touches, keeps the other rows of those
 partitions, adds the update and rewrites those partitions with dynamic
 partition overwrite.  The combined rows are checkpointed first, so the
 rewrite never reads the files it replaces.
@@ -25,33 +25,43 @@ def read_table(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _write(df: DataFrame, path: str, partition_by: str, spread_by: list[str]) -> None:
+def _columns(partition_by) -> list[str]:
+    return [partition_by] if isinstance(partition_by, str) else list(partition_by)
+
+
+def _write(df: DataFrame, path: str, partition_by, spread_by: list[str]) -> None:
+    parts = _columns(partition_by)
     (
-        df.repartition(partition_by, *spread_by)
+        df.repartition(*parts, *[c for c in spread_by if c not in parts])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_by)
+        .partitionBy(*parts)
         .parquet(path)
     )
 
 
 def upsert_rows(
-    spark: SparkSession, path: str, updates: DataFrame, key: list[str], partition_by: str = "year"
+    spark: SparkSession, path: str, updates: DataFrame, key: list[str], partition_by=("year", "month")
 ) -> None:
-    """Replaces (or inserts) the rows of ``updates`` by ``key``; ``partition_by`` must be part of the key."""
+    """Replaces (or inserts) the rows of ``updates`` by ``key``.
+
+    ``partition_by`` (a column or columns, all part of the key) names the
+    table's partitions; only those present in ``updates`` are rewritten.
+    """
+    parts = _columns(partition_by)
     existing = read_table(spark, path)
     if existing is None:
-        _write(updates, path, partition_by, key)
+        _write(updates, path, parts, key)
         return
     checkpoint_root(spark)
-    touched = updates.select(partition_by).distinct()
+    touched = updates.select(*parts).distinct()
     kept = (
-        existing.join(touched, partition_by, "left_semi")
+        existing.join(touched, parts, "left_semi")
         .join(updates.select(*key), key, "left_anti")
         .select(*updates.columns)
     )
     merged = kept.unionByName(updates).checkpoint(eager=True)
-    _write(merged, path, partition_by, key)
+    _write(merged, path, parts, key)
 
 
 def append_new(spark: SparkSession, path: str, rows: DataFrame, key: list[str], partition_by: str = "year") -> None:
