@@ -38,11 +38,6 @@ REFERENCE_YEARS = (2010, 2019)
 SECTORS = ["N", "NE", "E", "SE", "S", "SW", "W", "NW"]
 
 
-def _district_rows(obs: DataFrame, sites: DataFrame, measures: list[str]) -> DataFrame:
-    """Rows with a usable date and a district, carrying the listed measures."""
-    return with_district(typed_observations(obs, measures), sites)
-
-
 def _by_district(site_level: DataFrame, sites: DataFrame, keys: list[str], *merges: Column, how: str = "inner") -> DataFrame:
     """Attaches districts to per-site partial aggregates and merges them per district and ``keys``."""
     return with_district(site_level, sites, how=how).groupBy("district", *keys).agg(*merges)
@@ -661,23 +656,52 @@ def temperature_trend_by_district(obs: DataFrame, sites: DataFrame) -> DataFrame
 def et0_driver_correlations(obs: DataFrame, sites: DataFrame, month: int = 5) -> DataFrame:
     """Per district, Pearson correlation of one month's ET0 with each model feature.
 
-    Correlations are not merged from per-site parts (that would lose
-    precision); Spark's ``corr`` combines its running moments map-side.
+    Each site first reduces its rows to centred moments (count, means, sums
+    of squared deviations and co-deviations, minima and maxima); districts
+    then merge those exactly with the parallel-variance rule (the district
+    means are a second, small aggregate joined back), so the site list only
+    ever meets one row per site.
     """
     features = ["precipitation_hours", "sunshine_duration", "wind_speed_10m_max"]
     target = "et0_fao_evapotranspiration"
-    rows = (
-        _district_rows(obs, sites, [target, *features])
-        .where(F.col("month") == month)
-        .dropna(subset=[target, *features])
-    )
-
-    def corr(x: str):
-        defined = (F.count(F.lit(1)) >= 2) & (F.min(x) < F.max(x)) & (F.min(target) < F.max(target))
-        return F.when(defined, F.corr(target, x))
+    cols = [target, *features]
+    rows = typed_observations(obs, cols).where(F.col("month") == month).dropna(subset=cols)
+    per_site = rows.groupBy("location_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.avg(c).alias(f"m_{c}") for c in cols],
+        *[(F.var_pop(c) * F.count(F.lit(1))).alias(f"ss_{c}") for c in cols],
+        *[(F.covar_pop(target, f) * F.count(F.lit(1))).alias(f"cp_{f}") for f in features],
+        *[F.min(c).alias(f"lo_{c}") for c in cols],
+        *[F.max(c).alias(f"hi_{c}") for c in cols],
+    )
+    sited = with_district(per_site, sites)
+    means = sited.groupBy("district").agg(
+        F.sum("n").alias("_n"),
+        *[(F.sum(F.col(f"m_{c}") * F.col("n")) / F.sum("n")).alias(f"_m_{c}") for c in cols],
+    )
+    joined = sited.join(means, "district")
+
+    def deviation(c: str) -> Column:
+        return F.col(f"m_{c}") - F.col(f"_m_{c}")
+
+    merged = joined.groupBy("district").agg(
+        F.sum("n").alias("row_count"),
+        *[(F.sum(F.col(f"ss_{c}") + F.col("n") * deviation(c) * deviation(c))).alias(f"ss_{c}") for c in cols],
+        *[(F.sum(F.col(f"cp_{f}") + F.col("n") * deviation(target) * deviation(f))).alias(f"cp_{f}") for f in features],
+        *[F.min(f"lo_{c}").alias(f"lo_{c}") for c in cols],
+        *[F.max(f"hi_{c}").alias(f"hi_{c}") for c in cols],
+    )
+
+    def corr(f: str) -> Column:
+        defined = (F.col("row_count") >= 2) & (F.col(f"lo_{f}") < F.col(f"hi_{f}")) & (
+            F.col(f"lo_{target}") < F.col(f"hi_{target}")
+        )
+        value = F.col(f"cp_{f}") / F.sqrt(F.col(f"ss_{target}") * F.col(f"ss_{f}"))
+        return F.when(defined, value)
 
-    return rows.groupBy("district").agg(
-        F.count(F.lit(1)).alias("row_count"),
+    return merged.select(
+        "district",
+        "row_count",
         corr("precipitation_hours").alias("corr_precipitation_hours"),
         corr("sunshine_duration").alias("corr_sunshine_duration"),
         corr("wind_speed_10m_max").alias("corr_wind_speed"),
