@@ -125,7 +125,7 @@ def orphan_observation_sites(obs: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
-def _checks() -> list[tuple[str, list[str], Column]]:
+def _physical_checks() -> list[tuple[str, list[str], Column]]:
     c = F.col
     return [
         ("hours_range", ["precipitation_hours"], (c("precipitation_hours") < 0) | (c("precipitation_hours") > 24)),
@@ -149,10 +149,10 @@ def _checks() -> list[tuple[str, list[str], Column]]:
 
 def physical_consistency_violations(obs: DataFrame) -> DataFrame:
     """One row per feed row and failed physical check; checks with a missing input are skipped."""
-    used = sorted({m for _, cols, _ in _checks() for m in cols})
+    used = sorted({m for _, cols, _ in _physical_checks() for m in cols})
     rows = obs.select("location_id", "record_date", "ingested_at", *[nan_to_null(m).alias(m) for m in used])
     failed = []
-    for name, inputs, broken in _checks():
+    for name, inputs, broken in _physical_checks():
         present = F.lit(True)
         for m in inputs:
             present = present & F.col(m).isNotNull()
