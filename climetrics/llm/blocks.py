@@ -8,7 +8,7 @@ without writing out all pairs and without gathering a group in one task.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -26,35 +26,6 @@ PIVOTS = 32
 Kernel = Callable[[list[bytes]], Callable[[int, np.ndarray], np.ndarray]]
 
 
-def streamed_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
-    """Tables of consecutive rows that agree in the first ``keys`` columns.
-
-    The rows must arrive sorted by these columns; a group may span batches.
-    """
-    held: list[pa.RecordBatch] = []
-    last = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        columns = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(keys)]
-        changed = np.zeros(batch.num_rows, dtype=bool)
-        for column in columns:
-            changed[1:] |= column[1:] != column[:-1]
-        first = tuple(column[0] for column in columns)
-        starts = [0, *np.flatnonzero(changed).tolist(), batch.num_rows]
-        if held and first != last:
-            yield pa.Table.from_batches(held)
-            held = []
-        for start, end in zip(starts[:-1], starts[1:]):
-            if start:
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(batch.slice(start, end - start))
-        last = tuple(column[-1] for column in columns)
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _spanning_links(ids: np.ndarray, similar: Callable[[int, np.ndarray], np.ndarray]) -> tuple[list, list]:
     """Links of a spanning forest over all similar pairs of one block.
 
@@ -79,23 +50,14 @@ def _spanning_links(ids: np.ndarray, similar: Callable[[int, np.ndarray], np.nda
 def _block_links(cells: DataFrame, kernel: Kernel) -> DataFrame:
     """Spanning links of each cell; ``cells`` has the columns cell, id and payload."""
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search(table: pa.Table) -> pa.Table:
+        ids, first = np.unique(table.column("id").to_numpy(), return_index=True)
         left, right = [], []
-        for table in streamed_groups(batches, 1):
-            ids = table.column("id").to_numpy()
-            ids, first = np.unique(ids, return_index=True)
-            if len(ids) > 1:
-                payloads = table.column("payload").take(pa.array(first)).to_pylist()
-                a, b = _spanning_links(ids, kernel(payloads))
-                left += a
-                right += b
-            if len(left) > 50_000:
-                yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["a", "b"])
-                left, right = [], []
-        yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["a", "b"])
-
-    placed = cells.select("cell", "id", "payload").repartition("cell").sortWithinPartitions("cell")
-    return placed.mapInArrow(search, "a long, b long")
+        if len(ids) > 1:
+            left, right = _spanning_links(ids, kernel(table.column("payload").take(pa.array(first)).to_pylist()))
+        return pa.table({"a": pa.array(left, pa.int64()), "b": pa.array(right, pa.int64())})
+
+    return cells.select("cell", "id", "payload").groupBy("cell").applyInArrow(search, "a long, b long")
 
 
 def group_links(rows: DataFrame, kernel: Kernel, block: int = BLOCK, pivots: int = PIVOTS) -> DataFrame:

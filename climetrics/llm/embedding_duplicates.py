@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from climetrics.llm.blocks import BLOCK, group_links, streamed_groups
+from climetrics.llm.blocks import BLOCK, group_links
 from climetrics.llm.components import connected_components
 from climetrics.llm.storage import stored
 from climetrics.llm.vectors import matrices, unit_rows, usable_vectors
@@ -92,7 +92,9 @@ def cosine_kernel(threshold: float):
 
     def kernel(payloads: list[bytes]):
         matrix = np.frombuffer(b"".join(payloads), np.float64).reshape(len(payloads), -1)
-        return lambda row, others: matrix[others] @ matrix[row] >= threshold
+        # A block is small, so all its cosines come from one matrix product.
+        near = matrix @ matrix.T >= threshold
+        return lambda row, others: near[row, others]
 
     return kernel
 
@@ -118,23 +120,21 @@ def _packed_leaves(forests: dict[int, Forest]):
 def _count_links(threshold: float):
     """Links of each vector within one cell: a block with itself, or two blocks with each other."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in streamed_groups(batches, 1):
-            table = table.combine_chunks()
-            ids, copies = table.column("id").to_numpy(), table.column("copies").to_numpy()
-            vectors = table.column("vector").combine_chunks()
-            second = table.column("second").to_numpy(zero_copy_only=False)
-            ((_, matrix),) = matrices(ids, vectors).values()
-            unit = unit_rows(matrix)
-            if second.any():
-                linked = unit[~second] @ unit[second].T >= threshold
-                out = np.zeros(len(ids), np.int64)
-                out[~second], out[second] = linked @ copies[second], copies[~second] @ linked
-            else:
-                linked = unit @ unit.T >= threshold
-                np.fill_diagonal(linked, False)
-                out = linked @ copies
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(out, pa.int64())], ["id", "links"])
+    def count(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        ids, copies = table.column("id").to_numpy(), table.column("copies").to_numpy()
+        second = table.column("second").to_numpy()
+        ((_, matrix),) = matrices(ids, table.column("vector").combine_chunks()).values()
+        unit = unit_rows(matrix)
+        if second.any():
+            linked = unit[~second] @ unit[second].T >= threshold
+            links = np.zeros(len(ids), np.int64)
+            links[~second], links[second] = linked @ copies[second], copies[~second] @ linked
+        else:
+            linked = unit @ unit.T >= threshold
+            np.fill_diagonal(linked, False)
+            links = linked @ copies
+        return pa.table({"id": pa.array(ids), "links": pa.array(links, pa.int64())})
 
     return count
 
@@ -151,8 +151,8 @@ def _links_within(members: DataFrame, threshold: float) -> DataFrame:
             "id", "copies", "vector", (F.col("block") > F.col("other")).alias("second"),
         )
     )
-    cells = placed.repartition("cell").sortWithinPartitions("cell")
-    return cells.mapInArrow(_count_links(threshold), "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
+    counted = placed.groupBy("cell").applyInArrow(_count_links(threshold), "id long, links long")
+    return counted.groupBy("id").agg(F.sum("links").alias("links"))
 
 
 def embedding_classes(embeddings: DataFrame, threshold: float = THRESHOLD, trees: int = TREES) -> DataFrame:

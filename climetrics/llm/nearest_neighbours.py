@@ -18,7 +18,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from climetrics.llm.blocks import streamed_groups
 from climetrics.llm.vectors import matrices, usable_vectors
 
 NEIGHBOURS = 20
@@ -62,26 +61,23 @@ def _nearest_in_cell(queries, query_ids, candidates, ids, k: int) -> Iterator[tu
 
 
 def _search(k: int):
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in streamed_groups(batches, 1):
-            table = table.combine_chunks()
-            ids = table.column("id").to_numpy()
-            asks = table.column("is_query").to_numpy(zero_copy_only=False)
-            out: list[tuple[int, np.ndarray, np.ndarray]] = []
-            for rows, matrix in matrices(ids, table.column("vector").combine_chunks()).values():
-                ask = asks[rows]
-                if ask.any() and not ask.all():
-                    out += _nearest_in_cell(matrix[ask], ids[rows][ask], matrix[~ask], ids[rows][~ask], k)
-            if out:
-                sizes = [len(found) for _, found, _ in out]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.repeat([q for q, _, _ in out], sizes), pa.int64()),
-                        pa.array(np.concatenate([found for _, found, _ in out]), pa.int64()),
-                        pa.array(np.concatenate([scores for _, _, scores in out]), pa.float64()),
-                    ],
-                    ["query_id", "vec_id", "score"],
-                )
+    def search(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        ids = table.column("id").to_numpy()
+        asks = table.column("is_query").to_numpy()
+        found: list[tuple[int, np.ndarray, np.ndarray]] = []
+        for rows, matrix in matrices(ids, table.column("vector").combine_chunks()).values():
+            ask = asks[rows]
+            if ask.any() and not ask.all():
+                found += _nearest_in_cell(matrix[ask], ids[rows][ask], matrix[~ask], ids[rows][~ask], k)
+        sizes = [len(near) for _, near, _ in found]
+        return pa.table(
+            {
+                "query_id": pa.array(np.repeat(np.array([q for q, _, _ in found], np.int64), sizes)),
+                "vec_id": pa.array(np.concatenate([near for _, near, _ in found] or [[]]).astype(np.int64)),
+                "score": pa.array(np.concatenate([scores for _, _, scores in found] or [[]]).astype(np.float64)),
+            }
+        )
 
     return search
 
@@ -89,19 +85,16 @@ def _search(k: int):
 def _merge(k: int):
     """Merges the lists that the cells found for a query."""
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in streamed_groups(batches, 1):
-            pairs = zip((-table.column("score").to_numpy()).tolist(), table.column("vec_id").to_pylist())
-            best = heapq.nsmallest(k, pairs)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([table.column("query_id")[0].as_py()] * len(best), pa.int64()),
-                    pa.array(range(1, len(best) + 1), pa.int32()),
-                    pa.array([i for _, i in best], pa.int64()),
-                    pa.array([-s for s, _ in best], pa.float64()),
-                ],
-                ["query_id", "rank", "vec_id", "score"],
-            )
+    def merge(table: pa.Table) -> pa.Table:
+        best = heapq.nsmallest(k, zip((-table.column("score").to_numpy()).tolist(), table.column("vec_id").to_pylist()))
+        return pa.table(
+            {
+                "query_id": table.column("query_id").slice(0, len(best)),
+                "rank": pa.array(range(1, len(best) + 1), pa.int32()),
+                "vec_id": pa.array([i for _, i in best], pa.int64()),
+                "score": pa.array([-s for s, _ in best], pa.float64()),
+            }
+        )
 
     return merge
 
@@ -128,6 +121,5 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int = NEIGH
         return df.select("id", "vector", block.alias("block"), other).select(cell.cast("long").alias("cell"), "id", "vector", F.lit(is_query).alias("is_query"))
 
     rows = dealt(queries, ask_blocks, blocks, True).unionByName(dealt(candidates, blocks, ask_blocks, False))
-    found = rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(_search(k), "query_id long, vec_id long, score double")
-    lists = found.repartition("query_id").sortWithinPartitions("query_id")
-    return lists.mapInArrow(_merge(k), "query_id long, rank int, vec_id long, score double")
+    found = rows.groupBy("cell").applyInArrow(_search(k), "query_id long, vec_id long, score double")
+    return found.groupBy("query_id").applyInArrow(_merge(k), "query_id long, rank int, vec_id long, score double")

@@ -6,8 +6,8 @@ Words", 2008).  A linear scan finds every maximal run of tokens with a positive
 sum (Ruzzo and Tompa, 1999).  Because the scores are log-likelihood ratios, the
 chance that a harmless text of n tokens has a run of score x or more is about
 1 - exp(-n exp(-x)) (Karlin and Altschul, 1990).  Runs that this calls rare are
-toxic passages; what they score beyond chance is turned into a probability by a
-logistic curve fitted to the training texts.
+toxic passages.  A text's evidence is the sum of -log(chance) over all its runs; a
+logistic curve fitted to the training texts turns it into a probability.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ TOKEN = re.compile(r"[^\W_]+")
 # At most this many labelled texts are learned from, chosen by a hash of their id.
 TRAINING_TEXTS = 20_000
 LEXICON = 5_000
-PRIOR_TOKENS = 500.0
+PRIOR = 0.5
 LEAST_EVIDENCE = 4.0
 SIGNIFICANCE = 0.01
 
@@ -44,7 +44,7 @@ class ToxicityModel:
     slope: float = 1.0
 
     def passages(self, text: str) -> tuple[list[tuple[int, int, float]], float]:
-        """Significant passages (start, end, score) and what they score beyond chance.
+        """Significant passages (start, end, score) and the evidence of all runs.
 
         Starts and ends are character positions in the lower-cased text.
         """
@@ -53,18 +53,25 @@ class ToxicityModel:
         if self.tokens.keys().isdisjoint(words):
             return [], 0.0
         hits = [(k, self.tokens[word]) for k, word in enumerate(words) if word in self.tokens]
-        chance = math.log(len(words)) - math.log(-math.log1p(-SIGNIFICANCE))
-        found = [run for run in maximal_runs(hits, self.other) if run[2] > chance]
+        found, evidence = [], 0.0
+        for first, last, score in maximal_runs(hits, self.other):
+            chance = max(1e-300, -math.expm1(-len(words) * math.exp(-score)))
+            evidence -= math.log(chance)
+            if chance < SIGNIFICANCE:
+                found.append((first, last, score))
         if not found:
-            best = max(score for _, score in hits)
-            return [], max(0.0, best - math.log(len(words))) / 2
+            return [], evidence
         spans = [match.span() for match in TOKEN.finditer(lowered)]
-        excess = sum(score - math.log(len(words)) for _, _, score in found)
-        return [(spans[a][0], spans[b][1], score) for a, b, score in found], excess
+        return [(spans[first][0], spans[last][1], score) for first, last, score in found], evidence
 
-    def probability(self, excess: float) -> float:
-        """Probability that a text is toxic, from what its passages score beyond chance."""
-        return 1 / (1 + math.exp(-max(-500.0, min(500.0, self.intercept + self.slope * math.log1p(excess)))))
+    def probability(self, evidence: float) -> float:
+        """Probability that a text is toxic, from the evidence of its runs."""
+        return 1 / (1 + math.exp(-max(-500.0, min(500.0, self.intercept + self.slope * _scaled(evidence)))))
+
+
+def _scaled(evidence: float) -> float:
+    """Evidence on a logarithmic scale that starts at 0; a single weak run is well above it."""
+    return math.log1p(1000 * evidence)
 
 
 def maximal_runs(hits: list[tuple[int, float]], other: float) -> list[tuple[int, int, float]]:
@@ -138,12 +145,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, texts: int = TRAINING_TEXTS
 
     counts = training.mapInArrow(_token_counts, "token string, toxic long, other long")
     counts = stored(counts.groupBy("token").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")))
-    totals = counts.agg(F.sum("toxic"), F.sum("other")).first()
-    all_toxic, all_other = (totals[0] or 0) + PRIOR_TOKENS, (totals[1] or 0) + PRIOR_TOKENS
-    prior = (F.col("toxic") + F.col("other")) * (PRIOR_TOKENS / (all_toxic + all_other - 2 * PRIOR_TOKENS))
-    toxic, other = F.col("toxic") + prior, F.col("other") + prior
+    totals = counts.agg(F.sum("toxic"), F.sum("other"), F.count("*")).first()
+    all_toxic, all_other = ((n or 0) + PRIOR * totals[2] for n in totals[:2])
+    toxic, other = F.col("toxic") + PRIOR, F.col("other") + PRIOR
     score = F.log(toxic / (all_toxic - toxic)) - F.log(other / (all_other - other))
-    evidence = score / F.sqrt(1 / toxic + 1 / other)
+    # Signed root of the likelihood-ratio statistic of the token's two counts.
+    share = all_toxic / (all_toxic + all_other)
+    expected = [(F.col("toxic") + F.col("other")) * part for part in (share, 1 - share)]
+    ratio = sum(F.when(F.col(c) > 0, F.col(c) * F.log(F.col(c) / e)).otherwise(0.0) for c, e in zip(("toxic", "other"), expected))
+    evidence = F.sqrt(F.greatest(2 * ratio, F.lit(0.0)))
     telling = (
         counts.select("token", score.alias("score"), evidence.alias("evidence"), (toxic / all_toxic).alias("in_toxic"), (other / all_other).alias("in_other"))
         .where((F.col("evidence") >= LEAST_EVIDENCE) & (F.col("score") >= 1))
@@ -156,8 +166,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, texts: int = TRAINING_TEXTS
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            excess = [math.log1p(model.passages(t.as_py() or "")[1]) for t in batch.column(0)]
-            yield pa.RecordBatch.from_arrays([pa.array(excess, pa.float64()), batch.column(1)], ["x", "label"])
+            evidence = [_scaled(model.passages(t.as_py() or "")[1]) for t in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([pa.array(evidence, pa.float64()), batch.column(1)], ["x", "label"])
 
     rows = training.mapInArrow(measure, "x double, label boolean").groupBy(F.round("x", 3).alias("x"), "label").count().collect()
     x = np.repeat([r["x"] for r in rows], [r["count"] for r in rows])
@@ -180,7 +190,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         for batch in batches:
             found = [model.passages(text.as_py() or "") for text in batch.column(1)]
             passages = [[{"start": a, "end": b, "score": s} for a, b, s in runs] for runs, _ in found]
-            chances = [model.probability(excess) for _, excess in found]
+            chances = [model.probability(evidence) for _, evidence in found]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(chances, pa.float64()), pa.array(passages, kind)], ["doc_id", "toxicity", "passages"]
             )
