@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from climetrics.llm.storage import stored
 
 
-def _fingerprint(links: DataFrame) -> tuple:
-    row = links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
-    return tuple(row)
+def _is_settled(links: DataFrame) -> bool:
+    """Whether the links are stars around each component's smallest node: every high end has one link and is no low end."""
+    ends = links.select(F.explode(F.array(F.struct(F.col("high").alias("node"), F.lit(1).alias("up")), F.struct(F.col("low").alias("node"), F.lit(0).alias("up")))).alias("end"))
+    nodes = ends.groupBy("end.node").agg(F.sum("end.up").alias("ups"), F.count("*").alias("n"))
+    return nodes.where("ups > 1 or (ups = 1 and n > 1)").isEmpty()
 
 
 def _towards_minimum(pairs: DataFrame) -> DataFrame:
@@ -37,8 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
         .distinct()
     )
-    before = _fingerprint(links)
-    while before[0]:
+    while not _is_settled(links):
         both = links.select(F.col("high").alias("node"), F.col("low").alias("other")).unionByName(
             links.select(F.col("low").alias("node"), F.col("high").alias("other"))
         )
@@ -55,9 +56,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .where("high <> low")
             .distinct()
         )
-        after = _fingerprint(links)
-        if after == before:
-            break
-        before = after
     members = links.select(F.col("high").alias("node"), F.col("low").alias("component"))
     return members.unionByName(links.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct())
