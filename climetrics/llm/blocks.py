@@ -75,9 +75,8 @@ def group_links(rows: DataFrame, kernel: Kernel, block: int = BLOCK, pivots: int
     rows = stored(rows)
     order = F.xxhash64("id", F.lit(7))
     sizes = rows.groupBy("group").agg(F.count("*").alias("n"))
-    small = sizes.where(f"n between 2 and {block}").select("group")
     large = stored(sizes.where(f"n > {block}"))
-    whole = rows.join(stored(small), "group").select(F.col("group").alias("cell"), "id", "payload")
+    whole = rows.join(large, "group", "left_anti").select(F.col("group").alias("cell"), "id", "payload")
     found = _block_links(whole, kernel)
     if large.isEmpty():
         return found
