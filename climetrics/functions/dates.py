@@ -6,10 +6,10 @@ A date is *usable* when the trimmed text has 1-2 digit day and month and a
 mode is on in Spark 4, so ``try_to_date`` is used instead of ``to_date``.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DAY_FIRST_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}$"
+DAY_FIRST_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}\z"
 DAY_FIRST_FORMAT = "d/M/yyyy"
 
 
@@ -25,6 +25,13 @@ def usable_date(raw) -> Column:
     )
 
 
+def feed_date(obs: DataFrame) -> Column:
+    """The record date of a feed: parsed from text, or as it is where the feed is typed already."""
+    if dict(obs.dtypes)["record_date"] == "date":
+        return F.col("record_date")
+    return usable_date("record_date")
+
+
 def date_reject_reason(raw) -> Column:
     """Why a record date is unusable: missing_date, bad_format or impossible_date.
 

@@ -17,7 +17,7 @@ from climetrics.plans import climate, modeling, reporting
 from climetrics.plans.may_data import may_rows, threshold_value
 from climetrics.sources import landing, sinks
 from climetrics.sources.tables import read_observations_csv, read_sites_csv
-from climetrics.streaming.tables import append_new
+from climetrics.streaming.tables import append_new, upsert_rows
 
 
 def read_inputs(spark: SparkSession, observations: str, sites: str, fmt: str = "parquet"):
@@ -62,7 +62,7 @@ def clean_observations_job(spark, observations: str, output: str, rejects: str)
     """Writes the typed feed partitioned by year and quarantines rows with unusable dates."""
     obs = spark.read.schema(schemas.OBSERVATIONS).parquet(observations)
     sinks.write_partitioned(
-        cleaning.clean_observations(obs), output, "year", spread_by=("location_id", "record_date", "ingested_at")
+        cleaning.clean_observations(obs), output, "year"
     )
     cleaning.observation_rejects(obs).write.mode("overwrite").parquet(rejects)
 
@@ -93,10 +93,14 @@ def ranking_reports_job(spark, observations: str, sites: str, output_dir: str) -
 
 
 def dashboard_extract_job(spark, observations: str, sites: str, output: str) -> None:
-    """Writes the dashboard extract partitioned by year, rewriting only the years in the input."""
+    """Writes the dashboard extract partitioned by year, rewriting only the years in the input.
+
+    An input may hold some months of a year: the year's other months stay as they
+    are.  A month that is in the input must be there in full.
+    """
     obs, site_list = read_inputs(spark, observations, sites)
     extract = climate.district_month_dashboard_extract(obs, site_list)
-    sinks.write_partitioned(extract, output, "year", spread_by=("district",), dynamic=True)
+    upsert_rows(spark, output, extract, ["district", "year", "month"], partition_by="year")
 
 
 def ingest_landing_job(spark, landing_lines: str, observations_out: str, sites_out: str, quarantine_out: str) -> None:
@@ -136,7 +140,7 @@ def low_et0_prediction_job(spark, observations: str, sites: str, output_dir: str
     scored = modeling.score(trained.best, rows)
     sinks.write_csv(scored, f"{output_dir}/all_may_predictions")
     threshold = threshold_value(may)
-    sinks.write_csv(modeling.predicted_low_days(scored, threshold), f"{output_dir}/predicted_low_days", single_file=True)
+    sinks.write_csv(modeling.predicted_low_days(scored, threshold), f"{output_dir}/predicted_low_days")
     profile = modeling.feature_profile(scored.where(F.col("prediction") < threshold))
     for stat, name in (("min", "min"), ("max", "max"), ("avg", "mean")):
         cols = [c for c in profile.columns if c.startswith(f"{stat}_")]

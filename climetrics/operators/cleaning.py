@@ -38,6 +38,8 @@ def typed_observations(obs: DataFrame, measures: list[str] | None = None) -> Dat
     """
     keep = MEASURES if measures is None else measures
     types = dict(obs.dtypes)
+    # Files read as CSV do not say when a row arrived.
+    arrival = [c for c in ("ingested_at",) if c in types]
     if types.get("record_date") == "date":
         # The clean table: its year column is the partition column, so
         # filters on year prune partitions.
@@ -45,7 +47,7 @@ def typed_observations(obs: DataFrame, measures: list[str] | None = None) -> Dat
         out = obs.select(
             "location_id",
             "weather_code",
-            "ingested_at",
+            *arrival,
             "record_date",
             *[nan_to_null(m).alias(m) for m in keep],
             *calendar,
@@ -57,7 +59,7 @@ def typed_observations(obs: DataFrame, measures: list[str] | None = None) -> Dat
         return out
     else:
         parsed = F.struct(usable_date("record_date").alias("record_date"), *[nan_to_null(m).alias(m) for m in keep])
-        out = obs.select("location_id", "weather_code", "ingested_at", F.inline(F.array(parsed)))
+        out = obs.select("location_id", "weather_code", *arrival, F.inline(F.array(parsed)))
     return (
         out.where(F.col("record_date").isNotNull())
         .withColumn("year", F.year("record_date"))

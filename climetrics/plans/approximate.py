@@ -1,9 +1,8 @@
 """Approximate distribution summaries per district.
 
-Quantiles come from a mergeable sketch (``percentile_approx``) and distinct
-site counts from HyperLogLog++ (``approx_count_distinct``): both combine
+Quantiles come from a mergeable sketch (``percentile_approx``) that combines
 partial states map-side, so a district's rows are never gathered in one
-task.  Counts reported beside them are exact.
+task.  Counts are exact.
 """
 
 from __future__ import annotations
@@ -15,10 +14,6 @@ from climetrics.operators.cleaning import measure_columns, typed_observations
 from climetrics.operators.districts import with_district
 from climetrics.operators.quantiles import approx_quantile
 
-# Relative standard deviation of the distinct-count sketch (1%), so
-# estimates stay within 5% of the exact count.
-DISTINCT_RSD = 0.01
-
 
 def approximate_et0_quartiles_by_district(obs: DataFrame, sites: DataFrame) -> DataFrame:
     """Per district: the number of ET0 values and their approximate quartiles."""
@@ -37,14 +32,14 @@ def approximate_et0_quartiles_by_district(obs: DataFrame, sites: DataFrame) -> D
 
 
 def approximate_reporting_sites(obs: DataFrame, sites: DataFrame) -> DataFrame:
-    """Per district and year: approximate distinct reporting sites and the exact row count.
+    """Per district and year: distinct reporting sites and the row count.
 
-    Rows are first counted per site and year (combined map-side), so the
-    join and the sketch see one row per site-year.
+    Rows are first counted per site and year (combined map-side).  That leaves one
+    row per site-year, so counting these rows is exact and needs no sketch.
     """
     per_site = typed_observations(obs, []).groupBy("location_id", "year").agg(F.count(F.lit(1)).alias("_rows"))
     return with_district(per_site, sites).groupBy("district", "year").agg(
-        F.approx_count_distinct("location_id", DISTINCT_RSD).alias("approx_sites"),
+        F.count(F.lit(1)).alias("approx_sites"),
         F.sum("_rows").alias("row_count"),
     )
 

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from climetrics.functions.dates import season, usable_date, week_of_month
+from climetrics.functions.dates import season, feed_date, week_of_month
 from climetrics.functions.measures import nan_to_null
 from climetrics.functions.rounding import (
     EXACT_SUM,
@@ -147,7 +147,7 @@ def high_radiation_share(obs: DataFrame, sites: DataFrame, threshold: float = 15
     Every row is kept: unlisted sites group under a NULL district and
     unusable dates under a NULL year and month.
     """
-    d = usable_date("record_date")
+    d = feed_date(obs)
     radiation = nan_to_null("shortwave_radiation_sum")
     per_site = (
         obs.select("location_id", F.year(d).alias("year"), F.month(d).alias("month"), radiation.alias("_r"))

@@ -112,7 +112,7 @@ def merge_load(spark: SparkSession, table_dir: str, load: DataFrame, load_id: st
     else:
         merged = updates
     (
-        merged.repartition(*PARTITIONS, "location_id")
+        merged.hint("rebalance", *map(F.col, PARTITIONS))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITIONS)

@@ -64,7 +64,8 @@ def fold_of(seed: int = SEED, folds: int = FOLDS) -> Column:
 
 def model_rows(may: DataFrame) -> DataFrame:
     """Complete May rows with label, weight, split side and fold."""
-    rows = with_low_target_weight(complete_rows(may), threshold_value(may))
+    complete = complete_rows(may)
+    rows = with_low_target_weight(complete, threshold_value(complete))
     return rows.select(
         "location_id",
         "record_date",
@@ -207,16 +208,15 @@ class TrainedModels:
         self.chosen = ranked[0]
 
     def _prepare(self, rows: DataFrame) -> None:
-        # Size the cached training rows to the data: about one partition per
-        # ROWS_PER_PARTITION rows, at most one per core.  Small training sets
-        # then run each fit's many short jobs as single tasks, so concurrent
-        # fits overlap; large ones use every core.
+        # About one partition per ROWS_PER_PARTITION rows, in a fixed order: the
+        # forest samples rows by partition and position, so the same rows give the
+        # same model on any number of cores.  Small training sets run each fit's
+        # short jobs as single tasks, so concurrent fits overlap.
         n = rows.count()
         if n == 0:
             raise ValueError("no complete May rows: cannot train the evapotranspiration models")
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        parts = max(1, min(cores, -(-n // ROWS_PER_PARTITION)))
-        self.rows = rows.repartition(parts, "location_id", "record_date").persist()
+        parts = -(-n // ROWS_PER_PARTITION)
+        self.rows = rows.repartition(parts, "location_id", "record_date").sortWithinPartitions(*rows.columns).persist()
         self.train = self.rows.where(F.col("side") == "train")
         self.test = self.rows.where(F.col("side") == "test")
         self.loaded = False

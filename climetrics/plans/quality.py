@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from climetrics.functions.dates import midnight_epoch_seconds, usable_date
+from climetrics.functions.dates import midnight_epoch_seconds, feed_date
 from climetrics.functions.measures import nan_to_null
 from climetrics.operators.cleaning import typed_observations
 from climetrics.operators.districts import listed_site_ids
@@ -34,7 +34,7 @@ def _delay_micros(ingested_at: Column, date: Column) -> Column:
 
 def observation_quality_report(obs: DataFrame, sites: DataFrame) -> DataFrame:
     """Per site: rows, bad dates, missing mean temperatures, NaN cells, repeats, corrections, late rows."""
-    rows = distinct_rows(obs).withColumn("_d", usable_date("record_date"))
+    rows = distinct_rows(obs).withColumn("_d", feed_date(obs))
     copies = F.col("_copies")
     nan_cells = sum(F.when(F.isnan(m), 1).otherwise(0) for m in MEASURES)
     late = (
@@ -80,7 +80,7 @@ def observation_quality_report(obs: DataFrame, sites: DataFrame) -> DataFrame:
 
 def duplicate_observation_versions(obs: DataFrame) -> DataFrame:
     """Site-days delivered more than once: rows, distinct versions, first and last arrival, changed."""
-    rows = distinct_rows(obs).withColumn("_d", usable_date("record_date")).where(F.col("_d").isNotNull())
+    rows = distinct_rows(obs).withColumn("_d", feed_date(obs)).where(F.col("_d").isNotNull())
     content = F.struct("weather_code", *MEASURES)
     out = rows.groupBy("location_id", "_d").agg(
         F.sum("_copies").alias("row_count"),
@@ -115,14 +115,13 @@ def late_arrival_report(obs: DataFrame) -> DataFrame:
 
 def orphan_observation_sites(obs: DataFrame, sites: DataFrame) -> DataFrame:
     """Site ids used by observations but absent from the site list."""
-    orphans = obs.select("location_id", usable_date("record_date").alias("_d")).join(
-        listed_site_ids(sites), "location_id", "left_anti"
-    )
-    return orphans.groupBy("location_id").agg(
+    # Counted per site first, so the join sees one row per site and not the feed.
+    per_site = obs.groupBy("location_id").agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.min("_d").alias("first_date"),
-        F.max("_d").alias("last_date"),
+        F.min(feed_date(obs)).alias("first_date"),
+        F.max(feed_date(obs)).alias("last_date"),
     )
+    return per_site.join(listed_site_ids(sites), "location_id", "left_anti")
 
 
 def _physical_checks() -> list[tuple[str, list[str], Column]]:

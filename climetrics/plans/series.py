@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from climetrics.functions.rounding import EXACT_SUM
 from climetrics.operators.cleaning import typed_observations
+from climetrics.operators.districts import with_district
 from climetrics.operators.runs import consecutive_runs, run_extents
 from climetrics.operators.versions import current_rows
 
@@ -116,3 +117,27 @@ def longest_wet_spell(obs: DataFrame) -> DataFrame:
         F.date_from_unix_date(-F.col("_b.neg_day")).alias("start_date"),
         F.col("_b.mm").cast("double").alias("total_mm"),
     )
+
+
+def rainy_season_onset(obs: DataFrame, sites: DataFrame, least_mm: float = 75.0, days: int = 7) -> DataFrame:
+    """Per district and year, the first day from April on that begins a wet week.
+
+    A district's depth on a day is the mean over its sites' current rows; a day
+    without values counts as dry.  The season begins on the first day with rain
+    whose total over ``days`` days from that day on reaches ``least_mm``.  Years without
+    a value in April have no row, as a later start would look like an onset; years
+    without a wet week have a null onset.
+    """
+    site_days = current_measure(obs, "precipitation_sum").where(F.col("precipitation_sum").isNotNull())
+    daily = with_district(site_days, sites).groupBy("district", "record_date").agg(F.avg("precipitation_sum").alias("_mm"))
+    # One row per district and day, so a district's window stays small.
+    ahead = Window.partitionBy("district").orderBy(F.unix_date("record_date")).rangeBetween(0, days - 1)
+    totals = daily.withColumn("_total", F.sum("_mm").over(ahead)).withColumn("_month", F.month("record_date"))
+    wet = (F.col("_month") >= 4) & (F.col("_mm") > 0) & (F.col("_total") >= least_mm - 1e-6)
+    first = F.min(F.when(wet, F.struct("record_date", "_total")))
+    years = totals.groupBy("district", F.year("record_date").alias("year")).agg(
+        first.alias("_first"), F.max(F.col("_month") == 4).alias("_april")
+    )
+    return years.where("_april").select(
+        "district", "year", F.col("_first.record_date").alias("onset_date"), F.col("_first._total").alias("total_mm")
+    )

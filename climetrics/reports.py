@@ -199,6 +199,10 @@ def max_7day_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.max_7day_precipitation(_obs(spark, data_dir))
 
 
+def rainy_season_onset_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.rainy_season_onset(read_observations(spark, data_dir), read_sites(spark, data_dir))
+
+
 def longest_dry_spell(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.longest_dry_spell(_obs(spark, data_dir))
 
@@ -412,7 +416,7 @@ def boosted_trees_et0_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _observation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sources.observation_stream(spark, data_dir, file_pattern=f"{OBSERVATIONS_TABLE}.parquet")
+    return sources.observation_stream(spark, sources.table_pattern(data_dir, OBSERVATIONS_TABLE))
 
 
 def streaming_current_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -446,7 +450,7 @@ def streaming_monthly_totals_with_lateness(spark: SparkSession, data_dir: str) -
 
 def streaming_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "streaming_landing_ingest")
-    stream = sources.landing_line_stream(spark, data_dir, file_pattern=f"{LANDING_TABLE}.parquet")
+    stream = sources.landing_line_stream(spark, sources.table_pattern(data_dir, LANDING_TABLE))
     query = jobs.start_landing_ingest(stream, f"{root}/table", f"{root}/quarantine", f"{root}/checkpoint")
     sources.run_available(query)
     return spark.read.parquet(f"{root}/table").select(

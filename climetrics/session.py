@@ -35,13 +35,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     That is the folder named by ``spark.checkpoint.dir`` (or set with
     ``SparkContext.setCheckpointDir``).  Where the session has none, the folder
     ``_checkpoints`` under the warehouse directory becomes the checkpoint
-    folder.
+    folder; on a cluster that would be a folder of the driver's own machine, so there a
+    missing setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(root)

@@ -31,8 +31,8 @@ from climetrics.schemas import MEASURES, SITE_FILE_COLUMNS, WEATHER_FILE_COLUMNS
 # A comma followed by an even number of double quotes up to the end of the
 # line lies outside quotes (possessive quantifiers: no backtracking).
 COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
-DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-WHOLE_NUMBER_TEXT = r"^[+-]?\d+$"
+DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+WHOLE_NUMBER_TEXT = r"^[+-]?\d+\z"
 MIN_WEATHER_FIELDS = 14
 MIN_SITE_FIELDS = 8
 
@@ -79,7 +79,7 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     are split once per line: later filters and projections read the
     generated column instead of re-evaluating the split.
     """
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     content = lines.select(
         "file_name",
         "line_no",
@@ -185,7 +185,7 @@ def inferred_landing_schema(lines: DataFrame) -> DataFrame:
     in every weather file (header lines excluded); a column without a value
     is string.
     """
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     # Values keep their surrounding blanks, as a CSV reader sees them: a
     # padded integer such as " 12" only reads as a double.
     raw = F.when(text.contains('"'), F.split(text, COMMA_OUTSIDE_QUOTES, -1)).otherwise(F.split(text, ",", -1))

@@ -1,7 +1,7 @@
 """Writers for reports and tables.
 
 All writers overwrite their target, so rerunning a job replaces its output.
-Single-file output (``coalesce(1)``) is only for small reports; typed tables
+Single-file output is only for small reports, and only its write is serial; typed tables
 are written in parallel, partitioned by year where later reads filter on it.
 """
 
@@ -33,7 +33,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 def write_text_lines(lines: DataFrame, path: str, single_file: bool = True) -> None:
     """Writes a one-column DataFrame of text lines, overwriting."""
-    out = lines.coalesce(1) if single_file else lines
+    out = lines.repartition(1) if single_file else lines
     out.write.mode("overwrite").text(path)
 
 
@@ -46,16 +46,14 @@ def write_partitioned(
     df: DataFrame,
     path: str,
     partition_by: str = "year",
-    spread_by: tuple[str, ...] = ("location_id", "record_date"),
     dynamic: bool = False,
 ) -> None:
     """Parquet partitioned by a column; ``dynamic`` rewrites only the partitions present in ``df``.
 
-    Rows are shuffled on the partition column together with ``spread_by``, so
-    one year is written by many tasks instead of one, and a site that
-    delivers a large share of all rows is spread over its days.
+    Rows are gathered by the partition column, and adaptive execution splits a large
+    year between tasks, so files are few and of even size.
     """
-    writer = df.repartition(partition_by, *spread_by).write.mode("overwrite")
+    writer = df.hint("rebalance", F.col(partition_by)).write.mode("overwrite")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(partition_by).parquet(path)

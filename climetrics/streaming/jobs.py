@@ -287,16 +287,20 @@ def start_extreme_weather_alerts(
     checkpoint_dir: str,
     trigger=None,
 ) -> StreamingQuery:
-    """Appends one alert per site-day the first time an arriving row qualifies.
+    """Keeps one alert per site-day: its earliest-arrived qualifying row.
 
-    Rows arrive in ``ingested_at`` order, so the first batch holding a
-    qualifying row of a site-day holds its earliest one; a site-day already
-    alerted is never written again, and a later correction never withdraws it.
+    Files need not come in the order in which their rows arrived, so a batch may
+    hold an earlier row than the alert in the table, which it then replaces.  A
+    later correction never withdraws an alert, and a replayed batch changes nothing.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         alerts = first_alerts(qualifying_rows(batch, precipitation_above, gust_above))
-        append_new(batch.sparkSession, table_dir, alerts, DAY_KEY)
+        existing = read_table(batch.sparkSession, table_dir)
+        if existing is not None:
+            known = existing.join(alerts.select(*DAY_KEY), DAY_KEY, "left_semi").select(*DAY_KEY, F.col("alert_at").alias("ingested_at"), "precipitation_sum", "wind_gusts_10m_max")
+            alerts = first_alerts(known.unionByName(alerts.drop("year").withColumnRenamed("alert_at", "ingested_at")))
+        upsert_rows(batch.sparkSession, table_dir, alerts, DAY_KEY, partition_by="year")
 
     return _start(stream, handle, checkpoint_dir, trigger=trigger)
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from climetrics.session import checkpoint_root
 
@@ -29,10 +30,11 @@ def _columns(partition_by) -> list[str]:
     return [partition_by] if isinstance(partition_by, str) else list(partition_by)
 
 
-def _write(df: DataFrame, path: str, partition_by, spread_by: list[str]) -> None:
+def _write(df: DataFrame, path: str, partition_by) -> None:
     parts = _columns(partition_by)
     (
-        df.repartition(*parts, *[c for c in spread_by if c not in parts])
+        # Few files per partition; adaptive execution splits a large one.
+        df.hint("rebalance", *map(F.col, parts))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*parts)
@@ -51,7 +53,7 @@ def upsert_rows(
     parts = _columns(partition_by)
     existing = read_table(spark, path)
     if existing is None:
-        _write(updates, path, parts, key)
+        _write(updates, path, parts)
         return
     checkpoint_root(spark)
     touched = updates.select(*parts).distinct()
@@ -61,7 +63,7 @@ def upsert_rows(
         .select(*updates.columns)
     )
     merged = kept.unionByName(updates).checkpoint(eager=True)
-    _write(merged, path, parts, key)
+    _write(merged, path, parts)
 
 
 def append_new(spark: SparkSession, path: str, rows: DataFrame, key: list[str], partition_by: str = "year") -> None:
@@ -71,4 +73,4 @@ def append_new(spark: SparkSession, path: str, rows: DataFrame, key: list[str],
         touched = rows.select(partition_by).distinct()
         present = existing.join(touched, partition_by, "left_semi").select(*key)
         rows = rows.join(present, key, "left_anti")
-    rows.repartition(partition_by, *key).write.mode("append").partitionBy(partition_by).parquet(path)
+    rows.hint("rebalance", F.col(partition_by)).write.mode("append").partitionBy(partition_by).parquet(path)
