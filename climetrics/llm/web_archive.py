@@ -75,7 +75,7 @@ def warc_records(captures: DataFrame, date: str = _ARCHIVE_DATE) -> DataFrame:
             ("WARC-Refers-To", _record_id(F.col("refers_to"))),
             ("WARC-Profile", F.when(revisit, F.lit(REVISIT_PROFILE))),
             ("Content-Type", F.lit("application/http;msgtype=response")),
-            ("Content-Length", F.octet_length(block)),
+            ("Content-Length", F.octet_length(http) + F.when(revisit, 0).otherwise(F.col("payload_bytes"))),
         ),
         F.lit(_END),
     )
