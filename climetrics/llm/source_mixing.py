@@ -26,6 +26,9 @@ MOST_REPEATS = 2
 # bucket needs its documents one by one.
 BUCKET_DOCS = 256
 MOST_BUCKETS = 4096
+# Up to this many patterns go to every executor, so that a source with most of the
+# documents is not gathered; with more, Spark chooses the join.
+BROADCAST_PATTERNS = 10_000
 
 
 def share_targets(sizes: Sequence[int], weights: Sequence[float], total: float, most: float) -> list[float]:
@@ -139,6 +142,8 @@ def mix_sources(
         plan.append((p["pattern"], sum(sizes[k] for k in own), float(sum(targets[k] for k in own)), whole, rest, buckets))
     schema = "pattern string, source_size long, target double, whole long, rest long, buckets long"
     planned = docs.sparkSession.createDataFrame(plan, schema)
+    if len(plan) <= BROADCAST_PATTERNS:
+        planned = F.broadcast(planned)
     place = F.xxhash64("doc_id", F.lit(seed))
     placed = sized.join(planned, "pattern").withColumn("place", place).withColumn("bucket", F.pmod("place", "buckets"))
 
