@@ -15,7 +15,7 @@ from climetrics import schemas
 from climetrics.operators import cleaning
 from climetrics.plans import climate, modeling, reporting
 from climetrics.plans.may_data import may_rows, threshold_value
-from climetrics.sources import landing, sinks
+from climetrics.sources import catalog, landing, sinks
 from climetrics.sources.tables import read_observations_csv, read_sites_csv
 from climetrics.streaming.tables import append_new, upsert_rows
 
@@ -122,6 +122,50 @@ def ingest_landing_job(spark, landing_lines: str, observations_out: str, sites_o
         checked.unpersist()
 
 
+def landing_climate_report_job(
+    spark, landing_path: str, output: str, quarantine: str, fmt: str = "text", years: tuple[int, int] = (0, 9999)
+) -> None:
+    """Goes from raw weather and site files to the monthly climate report per site.
+
+    ``landing_path`` is a folder of text files, or with ``fmt="parquet"`` a table of their
+    lines.  The report is tab-separated text with a header; rejected lines go to
+    ``quarantine`` with the reason.  Both are overwritten.  ``years`` are inclusive.
+    """
+    if fmt == "parquet":
+        lines = spark.read.schema(schemas.LANDING_LINES).parquet(landing_path)
+    else:
+        lines = landing.read_landing_files(spark, landing_path)
+    checked = landing.checked_lines(lines).persist()
+    try:
+        summary = climate.monthly_climate_summary(landing.weather_rows(checked), landing.site_rows(checked), years)
+        summary.write.mode("overwrite").options(**catalog.DELIMITED, sep="\t").csv(output)
+        rejects = checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "kind", "reason")
+        rejects.write.mode("overwrite").parquet(quarantine)
+    finally:
+        checked.unpersist()
+
+
+def read_climate_report(spark, path: str) -> DataFrame:
+    """The report that ``landing_climate_report_job`` wrote."""
+    columns = (
+        "location_id bigint, district string, year int, month int, total_precipitation_hours double, mean_temperature double"
+    )
+    return spark.read.schema(columns).options(**catalog.DELIMITED, sep="\t").csv(path)
+
+
+def delimited_reports_job(spark, observations: str, sites: str, folder: str) -> DataFrame:
+    """Stages both tables as delimited files, registers them and runs two reports on them.
+
+    The monthly summary and the wettest month are written beside the staged files.
+    Returns the registered observation table.
+    """
+    obs = catalog.register_delimited_catalog(spark, *read_inputs(spark, observations, sites), folder)
+    site_table = spark.table("`weather_files`.sites")
+    sinks.write_csv(climate.monthly_climate_summary(obs, site_table), f"{folder}/monthly_climate_summary")
+    sinks.write_csv(climate.wettest_month(obs), f"{folder}/wettest_month", single_file=True)
+    return obs
+
+
 def low_et0_prediction_job(spark, observations: str, sites: str, output_dir: str) -> modeling.TrainedModels:
     """Trains and compares the three models, then writes the model, metrics and predictions.
 

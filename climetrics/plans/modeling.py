@@ -448,3 +448,37 @@ def _solve_penalized(gram: np.ndarray, cov: np.ndarray, l1: float, l2: float) ->
         if np.max(np.abs(coef - prev)) < 1e-15:
             break
     return coef
+
+
+def backtest_by_year(may: DataFrame) -> DataFrame:
+    """How well a forest trained on all earlier Mays predicts each May.
+
+    One row per year that has complete rows and earlier ones to learn from.
+    ``baseline_rmse`` is the error of always predicting the mean of the training rows.
+    The layout of the training rows depends on these rows alone, so later years
+    never change an earlier year's result.
+    """
+    spark = may.sparkSession
+    rows = complete_rows(may).select("year", "location_id", "record_date", *FEATURES, F.col(TARGET).alias(LABEL)).persist()
+    # One small row per year comes to the driver.
+    stats = rows.groupBy("year").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(LABEL).alias("mean"), F.var_pop(LABEL).alias("variance")
+    )
+    years = sorted(stats.collect(), key=lambda r: r["year"])
+
+    def result(position: int) -> tuple:
+        year, earlier = years[position], years[:position]
+        n = sum(r["n"] for r in earlier)
+        mean = sum(r["mean"] * r["n"] for r in earlier) / n
+        train = rows.where(F.col("year") < year["year"]).repartition(-(-n // ROWS_PER_PARTITION), "location_id", "record_date")
+        model = forest_pipeline()[0].fit(train.sortWithinPartitions(*rows.columns))
+        scores = regression_metrics(model.transform(rows.where(F.col("year") == year["year"]))).first()
+        baseline = (year["variance"] + (year["mean"] - mean) ** 2) ** 0.5
+        return year["year"], n, year["n"], scores["rmse"], scores["mae"], baseline
+
+    with ThreadPoolExecutor(4) as pool:
+        results = list(pool.map(result, range(1, len(years))))
+    rows.unpersist()
+    return spark.createDataFrame(
+        results, "year int, training_rows bigint, test_rows bigint, rmse double, mae double, baseline_rmse double"
+    )

@@ -41,7 +41,8 @@ def observation_quality_report(obs: DataFrame, sites: DataFrame) -> DataFrame:
         F.col("_d").isNotNull()
         & (_delay_micros(F.col("ingested_at"), F.col("_d")) > LATE_AFTER_SECONDS * 1_000_000)
     )
-    per_site = rows.groupBy("location_id").agg(
+    # Per site-day first, which also tells the days with several versions, then per site.
+    per_day = rows.groupBy("location_id", "_d").agg(
         F.sum(copies).alias("row_count"),
         F.sum(F.when(F.col("_d").isNull(), copies).otherwise(0)).alias("bad_dates"),
         F.sum(
@@ -52,18 +53,16 @@ def observation_quality_report(obs: DataFrame, sites: DataFrame) -> DataFrame:
         F.sum(nan_cells * copies).alias("nan_values"),
         (F.sum(copies) - F.count(F.lit(1))).alias("exact_repeats"),
         F.sum(F.when(late, copies).otherwise(0)).alias("late_rows"),
+        F.count(F.lit(1)).alias("_versions"),
     )
-    corrected = (
-        rows.where(F.col("_d").isNotNull())
-        .groupBy("location_id", "_d")
-        .agg(F.count(F.lit(1)).alias("_versions"))
-        .groupBy("location_id")
-        .agg(F.count_if(F.col("_versions") > 1).alias("corrected_days"))
+    counts = ["row_count", "bad_dates", "missing_mean_temp", "nan_values", "exact_repeats", "late_rows"]
+    per_site = per_day.groupBy("location_id").agg(
+        *[F.sum(c).alias(c) for c in counts],
+        F.count_if(F.col("_d").isNotNull() & (F.col("_versions") > 1)).alias("corrected_days"),
     )
     listed = listed_site_ids(sites).withColumn("listed", F.lit(True))
     return (
-        per_site.join(corrected, "location_id", "left")
-        .join(listed, "location_id", "left")
+        per_site.join(listed, "location_id", "left")
         .select(
             "location_id",
             F.col("row_count").cast("long"),
@@ -71,7 +70,7 @@ def observation_quality_report(obs: DataFrame, sites: DataFrame) -> DataFrame:
             F.col("missing_mean_temp").cast("long"),
             F.col("nan_values").cast("long"),
             F.col("exact_repeats").cast("long"),
-            F.coalesce("corrected_days", F.lit(0)).cast("long").alias("corrected_days"),
+            F.col("corrected_days").cast("long"),
             F.col("late_rows").cast("long"),
             F.coalesce("listed", F.lit(False)).alias("listed"),
         )

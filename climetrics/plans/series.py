@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from climetrics.functions.rounding import EXACT_SUM
+from climetrics.functions.rounding import EXACT_SUM, exact_sum
 from climetrics.operators.cleaning import typed_observations
 from climetrics.operators.districts import with_district
 from climetrics.operators.runs import consecutive_runs, run_extents
@@ -141,3 +141,43 @@ def rainy_season_onset(obs: DataFrame, sites: DataFrame, least_mm: float = 75.0,
     return years.where("_april").select(
         "district", "year", F.col("_first.record_date").alias("onset_date"), F.col("_first._total").alias("total_mm")
     )
+
+
+def drought_periods(obs: DataFrame, sites: DataFrame, below_percent: float = 75.0) -> DataFrame:
+    """Per district, the runs of months whose three-month depth is under ``below_percent`` of normal.
+
+    A month's depth is the mean over all site-days of the district with a value.  Its
+    three-month depth needs that month and the two before, and its normal is the
+    mean three-month depth of the same calendar month over all years.
+    """
+    daily = current_measure(obs, "precipitation_sum").where(F.col("precipitation_sum").isNotNull())
+    per_site = daily.groupBy("location_id", F.trunc("record_date", "month").alias("_start")).agg(
+        exact_sum("precipitation_sum").alias("_mm"), F.count(F.lit(1)).alias("_n")
+    )
+    months = with_district(per_site, sites).groupBy("district", "_start").agg(
+        (F.sum("_mm").cast("double") / F.sum("_n")).alias("_depth")
+    )
+    months = months.withColumn("_no", F.year("_start") * 12 + F.month("_start"))
+    # These windows run over one row per district and month.
+    last_three = Window.partitionBy("district").orderBy("_no").rangeBetween(-2, 0)
+    same_month = Window.partitionBy("district", F.month("_start"))
+    depths = (
+        months.withColumn("_months", F.count("_depth").over(last_three))
+        .withColumn("_three", F.avg("_depth").over(last_three))
+        .where(F.col("_months") == 3)
+        .withColumn("_normal", F.avg("_three").over(same_month))
+        .withColumn("_percent", F.when(F.col("_normal") > 0, F.round(100 * F.col("_three") / F.col("_normal"), 6)))
+    )
+    dry = depths.where(F.col("_percent") < below_percent)
+    run = F.col("_no") - F.row_number().over(Window.partitionBy("district").orderBy("_no"))
+    return (
+        dry.withColumn("_run", run)
+        .groupBy("district", "_run")
+        .agg(
+            F.min("_start").alias("start_month"),
+            F.max("_start").alias("end_month"),
+            F.count(F.lit(1)).cast("int").alias("months"),
+            F.min("_percent").alias("lowest_percent"),
+        )
+        .drop("_run")
+    )

@@ -1,7 +1,7 @@
 """Every report of the library as a function of (spark, data_dir).
 
 ``data_dir`` holds the weather tables as Parquet datasets
-(``daily_weather.parquet``, ``weather_sites.parquet``, ``landing_lines.parquet``).
+(``daily_weather.parquet``, ``weather_sites.parquet``, ``landing_lines.parquet``, ``landing_files.parquet``).
 Each function reads what it needs with declared schemas and returns the
 report as a lazy DataFrame; nothing is collected.  Parameters that the
 reports leave to the caller (limits, thresholds) take the dashboard's
@@ -13,15 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from climetrics import jobs as batch
 from climetrics.operators import cleaning, districts
 from climetrics.plans import approximate, climate, current, may_data, modeling, quality, reporting, series
+from climetrics.plans import sites as site_analyses
 from climetrics.sources import catalog, landing
 from climetrics.streaming import jobs, sources
 from climetrics.session import work_dir
 from climetrics.sources.tables import (
     LANDING_TABLE,
     OBSERVATIONS_TABLE,
+    SITES_TABLE,
     read_landing_lines,
+    read_landing_times,
     read_observations,
     read_sites,
     table_path,
@@ -215,6 +219,18 @@ def hot_day_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.hot_day_spells(_obs(spark, data_dir), threshold=HOT_DAY_THRESHOLD_C)
 
 
+def drought_periods_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.drought_periods(_obs(spark, data_dir), _sites(spark, data_dir))
+
+
+def gap_filled_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return site_analyses.gap_filled_precipitation(_obs(spark, data_dir), _sites(spark, data_dir))
+
+
+def site_climate_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    return site_analyses.site_climate_zones(_obs(spark, data_dir))
+
+
 # --- Feed quality -----------------------------------------------------------------
 
 
@@ -329,6 +345,23 @@ def register_weather_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def delimited_weather_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batch.delimited_reports_job(
+        spark,
+        table_path(data_dir, OBSERVATIONS_TABLE),
+        table_path(data_dir, SITES_TABLE),
+        work_dir(spark, "delimited_weather_catalog"),
+    )
+
+
+def landing_folder_climate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = work_dir(spark, "landing_folder_climate_report")
+    batch.landing_climate_report_job(
+        spark, table_path(data_dir, LANDING_TABLE), f"{root}/report", f"{root}/quarantine", fmt="parquet"
+    )
+    return batch.read_climate_report(spark, f"{root}/report")
+
+
 def monthly_climate_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.monthly_climate_report_lines(monthly_climate_summary(spark, data_dir))
 
@@ -408,6 +441,10 @@ def boosted_trees_et0_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.single_model_report(spark, _model_rows(spark, data_dir), "boosted_trees")
 
 
+def et0_model_backtest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.backtest_by_year(_may(spark, data_dir))
+
+
 # --- Streaming jobs, run to completion over the feed ---------------------------------
 #
 # Each report streams the table's files through its job with an
@@ -464,6 +501,16 @@ def streaming_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def streaming_landing_current_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = work_dir(spark, "streaming_landing_current_observations")
+    stream = sources.landing_line_stream(spark, sources.table_pattern(data_dir, LANDING_TABLE))
+    query = jobs.start_landing_current_observations(
+        stream, read_landing_times(spark, data_dir), f"{root}/table", f"{root}/quarantine", f"{root}/checkpoint"
+    )
+    sources.run_available(query)
+    return jobs.read_landing_current_observations(spark, f"{root}/table")
+
+
 def streaming_extreme_weather_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "streaming_extreme_weather_alerts")
     query = jobs.start_extreme_weather_alerts(

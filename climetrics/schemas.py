@@ -63,6 +63,8 @@ LANDING_LINES = T.StructType(
     ]
 )
 
+LANDING_FILES = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("landed_at", T.TimestampType())])
+
 # Columns of a landing weather file, in order (the feed without ingested_at).
 WEATHER_FILE_COLUMNS = [f.name for f in OBSERVATIONS.fields if f.name != "ingested_at"]
 SITE_FILE_COLUMNS = [f.name for f in SITES.fields]

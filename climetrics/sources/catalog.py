@@ -16,8 +16,21 @@ Every statement is safe to rerun.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from climetrics.schemas import OBSERVATIONS
+from climetrics.schemas import OBSERVATIONS, OBSERVATIONS_CSV
+
+# Comma-delimited files that keep text as it is, line breaks within a field included.
+DELIMITED = {
+    "header": "true",
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+# One task reads a whole file with line breaks in fields, so files stay small.
+ROWS_PER_FILE = 500_000
 
 
 def _ddl(schema) -> str:
@@ -49,3 +62,30 @@ def register_weather_catalog(
         f"FROM `{database}`.observations"
     )
     return spark.table(f"`{database}`.weather_view")
+
+
+def _delimited_table(spark: SparkSession, rows: DataFrame, schema, path: str, table: str) -> None:
+    """Writes ``rows`` as delimited files under ``path`` and registers an external table over them."""
+    text = [F.nullif(c, F.lit("")).alias(c) if t == "string" else F.col(c) for c, t in rows.dtypes]
+    rows.select(*text).write.mode("overwrite").options(**DELIMITED, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    options = ", ".join(f"'{k}' '{v}'" for k, v in DELIMITED.items())
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"CREATE TABLE {table} ({_ddl(schema)}) USING csv OPTIONS ({options}) LOCATION '{path}'")
+
+
+def register_delimited_catalog(
+    spark: SparkSession, obs: DataFrame, sites: DataFrame, folder: str, database: str = "weather_files"
+) -> DataFrame:
+    """Stages observations and sites as comma-delimited files and registers tables over them.
+
+    Returns the table ``observations``, whose ET0 column is called ``evapotranspiration``;
+    the table ``sites`` lies beside it.  Empty text becomes null.  Both tables are external,
+    so dropping one leaves its files, and a rerun replaces their rows.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    short = {"et0_fao_evapotranspiration": "evapotranspiration"}
+    schema = StructType([StructField(short.get(f.name, f.name), f.dataType) for f in OBSERVATIONS_CSV.fields])
+    staged = obs.select(*OBSERVATIONS_CSV.names).withColumnsRenamed(short)
+    _delimited_table(spark, staged, schema, f"{folder}/observations", f"`{database}`.observations")
+    _delimited_table(spark, sites, sites.schema, f"{folder}/sites", f"`{database}`.sites")
+    return spark.table(f"`{database}`.observations")

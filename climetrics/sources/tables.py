@@ -16,6 +16,7 @@ from climetrics import schemas
 OBSERVATIONS_TABLE = "daily_weather"
 SITES_TABLE = "weather_sites"
 LANDING_TABLE = "landing_lines"
+LANDING_FILES_TABLE = "landing_files"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -38,6 +39,11 @@ def read_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.LANDING_LINES).parquet(table_path(data_dir, LANDING_TABLE))
 
 
+def read_landing_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each landing file arrived: (file_name, landed_at)."""
+    return spark.read.schema(schemas.LANDING_FILES).parquet(table_path(data_dir, LANDING_FILES_TABLE))
+
+
 def read_observations_csv(spark: SparkSession, path: str) -> DataFrame:
     """Observation CSV files with a header, bound to the declared schema by position."""
     return (

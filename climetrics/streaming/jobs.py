@@ -20,6 +20,8 @@ from climetrics.functions.dates import usable_date
 from climetrics.functions.measures import nan_to_null
 from climetrics.operators.cleaning import typed_observations
 from climetrics.plans.current import merge_load
+from climetrics.schemas import MEASURES
+from climetrics.session import checkpoint_root
 from climetrics.sources import landing
 from climetrics.streaming.tables import append_new, read_table, upsert_rows
 
@@ -240,6 +242,53 @@ def start_landing_ingest(
     return _start(stream, handle, checkpoint_dir, trigger=trigger)
 
 
+# --- Current observations from landing files ------------------------------------------------
+
+LANDED = ["landed_at", "file_name", "line_no"]
+
+
+def last_landed(rows: DataFrame) -> DataFrame:
+    """Per site-day, the whole row that landed last (then the greatest file name and line)."""
+    last = F.max(F.struct(*LANDED, "weather_code", *MEASURES)).alias("_last")
+    return rows.groupBy(*DAY_KEY).agg(last).select(
+        *DAY_KEY, "_last.*", F.year("record_date").alias("year"), F.month("record_date").alias("month")
+    )
+
+
+def start_landing_current_observations(
+    stream: DataFrame, landed: DataFrame, table_dir: str, quarantine_dir: str, checkpoint_dir: str, trigger=None
+) -> StreamingQuery:
+    """Keeps the last landed observation of each site-day from a stream of landing lines.
+
+    ``landed`` says when each file landed; a file that it does not list adds nothing.
+    A row only replaces one that landed earlier, so neither the order in which files
+    are found nor a replayed batch changes the table.  Rejected lines go to the quarantine.
+    """
+
+    def handle(lines: DataFrame, batch_id: int) -> None:
+        spark = lines.sparkSession
+        checkpoint_root(spark)
+        checked = landing.checked_lines(lines.join(landed.select("file_name"), "file_name", "left_semi")).persist()
+        try:
+            rows = landing.weather_rows(checked).join(landed, "file_name")
+            updates = last_landed(rows).checkpoint()
+            existing = read_table(spark, table_dir)
+            if existing is not None:
+                known = existing.join(updates.select("year", "month", *DAY_KEY), ["year", "month", *DAY_KEY], "left_semi")
+                updates = last_landed(known.select(*updates.columns).unionByName(updates)).checkpoint()
+            upsert_rows(spark, table_dir, updates, DAY_KEY)
+            rejects = checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "kind", "reason")
+            append_new(spark, quarantine_dir, rejects.distinct(), ["file_name", "line_no"], partition_by="kind")
+        finally:
+            checked.unpersist()
+
+    return _start(stream, handle, checkpoint_dir, trigger=trigger)
+
+
+def read_landing_current_observations(spark, table_dir: str) -> DataFrame:
+    return spark.read.parquet(table_dir).select(*DAY_KEY, "weather_code", *MEASURES, "file_name", "line_no", "landed_at")
+
+
 # --- Extreme weather alerts -----------------------------------------------------------------
 
 
