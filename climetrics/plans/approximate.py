@@ -1,8 +1,8 @@
 """Approximate distribution summaries per district.
 
-Quantiles come from a mergeable sketch (``percentile_approx``) that combines
-partial states map-side, so a district's rows are never gathered in one
-task.  Counts are exact.
+Quantiles come from mergeable sketches: one per site, built map-side, so only a
+small sketch per site meets the site list and is merged into its district's.
+Counts are exact.
 """
 
 from __future__ import annotations
@@ -12,23 +12,27 @@ from pyspark.sql import functions as F
 
 from climetrics.operators.cleaning import measure_columns, typed_observations
 from climetrics.operators.districts import with_district
-from climetrics.operators.quantiles import approx_quantile
+
+# A sketch of this size has a rank error of about 0.2%.
+SKETCH_SIZE = 1600
+
+
+def _district_quantiles(rows: DataFrame, sites: DataFrame, keys: list[str], measure: str, ranks: dict[str, float]) -> DataFrame:
+    """Per district and ``keys``: the number of values and their approximate quantiles."""
+    per_site = rows.where(F.col(measure).isNotNull()).groupBy("location_id", *keys).agg(
+        F.count(measure).alias("n"), F.kll_sketch_agg_double(measure, SKETCH_SIZE).alias("_sketch")
+    )
+    merged = with_district(per_site, sites).groupBy("district", *keys).agg(
+        F.sum("n").alias("n"), F.kll_merge_agg_double("_sketch", SKETCH_SIZE).alias("_sketch")
+    )
+    quantiles = [F.kll_sketch_get_quantile_double("_sketch", F.lit(p)).alias(name) for name, p in ranks.items()]
+    return merged.select("district", *keys, "n", *quantiles)
 
 
 def approximate_et0_quartiles_by_district(obs: DataFrame, sites: DataFrame) -> DataFrame:
     """Per district: the number of ET0 values and their approximate quartiles."""
     et0 = "et0_fao_evapotranspiration"
-    rows = with_district(measure_columns(obs, [et0]), sites)
-    out = rows.groupBy("district").agg(
-        F.count(et0).alias("n"), approx_quantile(et0, [0.25, 0.5, 0.75]).alias("_q")
-    )
-    return out.where(F.col("n") > 0).select(
-        "district",
-        "n",
-        F.col("_q")[0].alias("q25"),
-        F.col("_q")[1].alias("q50"),
-        F.col("_q")[2].alias("q75"),
-    )
+    return _district_quantiles(measure_columns(obs, [et0]), sites, [], et0, {"q25": 0.25, "q50": 0.5, "q75": 0.75})
 
 
 def approximate_reporting_sites(obs: DataFrame, sites: DataFrame) -> DataFrame:
@@ -46,8 +50,5 @@ def approximate_reporting_sites(obs: DataFrame, sites: DataFrame) -> DataFrame:
 
 def approximate_precipitation_p95_by_district_month(obs: DataFrame, sites: DataFrame) -> DataFrame:
     """Per district and calendar month: the approximate 95th percentile of daily depth."""
-    rows = with_district(typed_observations(obs, ["precipitation_sum"]), sites)
-    out = rows.groupBy("district", "month").agg(
-        F.count("precipitation_sum").alias("n"), approx_quantile("precipitation_sum", 0.95).alias("p95")
-    )
-    return out.where(F.col("n") > 0)
+    rows = typed_observations(obs, ["precipitation_sum"])
+    return _district_quantiles(rows, sites, ["month"], "precipitation_sum", {"p95": 0.95})
