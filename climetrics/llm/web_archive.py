@@ -3,13 +3,14 @@
 Captures are grouped by the SHA-256 digest of their payload.  The first capture
 of a digest is written as a response record with the payload, later ones as
 revisit records that refer to it (WARC 1.1, ISO 28500:2017).  Archives are
-plain files of concatenated records, written by Spark's text writer to any file
+gzip files of concatenated records, written by Spark's text writer to any file
 system that Spark can reach: each row is one record, and the row separator is
 the pair of line ends that closes a record.
 """
 
 from __future__ import annotations
 
+import gzip
 import re
 from collections.abc import Iterator
 
@@ -90,16 +91,15 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = LEAST_SHARE
     the records of one file.  An empty table gives a folder without records.
     """
     rows = warc_records(with_revisits(pages, least_bytes))
-    rows.write.option("lineSep", _END + _END).option("maxRecordsPerFile", records).text(folder)
+    rows.write.option("compression", "gzip").option("lineSep", _END + _END).option("maxRecordsPerFile", records).text(folder)
 
 
 _FIELD = re.compile(rb"([^:\r\n]+):[ \t]*([^\r\n]*)\r\n")
 
 
-def parse_records(content: memoryview) -> Iterator[tuple[dict[str, str], bytes]]:
+def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """Header fields (lower-case names) and block of each record, by its stated length."""
     at = 0
-    data = bytes(content)
     while at < len(data):
         end = data.index(b"\r\n\r\n", at) + 4
         if not data.startswith(b"WARC/", at):
@@ -121,7 +121,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for content in batch.column(0):
             rows = []
-            for fields, block in parse_records(content.as_buffer()):
+            for fields, block in parse_records(gzip.decompress(content.as_buffer())):
                 payload = block[block.index(b"\r\n\r\n") + 4 :].decode()
                 rows.append(
                     {
