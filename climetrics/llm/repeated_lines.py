@@ -1,121 +1,253 @@
-"""Removes passages that repeat, found by winnowing over line hashes.
-
-A passage is a run of whole lines with at least ``least_words`` words.  Each
-shortest run of that length, taken forwards and backwards from every line, is a
-window, and the line with the smallest hash is its fingerprint: the same
-passage has the same fingerprints wherever it stands (Schleimer, Wilkerson and
-Aiken, "Winnowing", 2003).  Only windows whose fingerprint occurs again are
-compared, and overlapping repeated windows grow together in both directions to
-the whole repeated run.
+"""Removes passages that repeat, found by winnowing over word hashes.
+
+A passage is a run of at least ``least_words`` words; it may start and end inside a
+line.  Every window of that many words has a mark, the smallest hash of the shorter
+runs inside it, so equal windows have equal marks (Schleimer, Wilkerson and Aiken,
+"Winnowing", 2003).  Neighbouring windows with their mark in the same place form a
+stretch, and only stretches are stored.  A stretch that occurs again is a repeat as
+a whole.  Where stretches share a mark but differ, a passage begins or ends between
+their words, and their windows are compared one by one, which extends each match to
+its first and last word.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from climetrics.llm.storage import stored
 
 LEAST_WORDS = 50
+# Texts are hashed together up to about this many bytes.
+PART_BYTES = 1 << 20
+# Bits that say which stretches to compare window by window.  Two stretches may share
+# a bit; that costs time, but finds nothing false.
+PLACES = 1 << 27
+
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
+_BYTES = np.random.default_rng(5).integers(1, 1 << 63, 256).astype(np.uint64)
+_SPACE = np.isin(np.arange(256), [*range(9, 14), *range(28, 33)])
+# White space beyond ASCII, in UTF-8.
+_WIDE_SPACES = [chr(c).encode() for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return values ^ (values >> np.uint64(32))
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    powers = np.full(n, base, np.uint64)
+    powers[:1] = 1
+    return np.multiply.accumulate(powers)
+
+
+def word_bounds(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of the UTF-8 ``data`` starts and ends; no word crosses one of the ``cuts``."""
+    space = _SPACE[data]
+    if data.size and data.max() >= 0xC2:
+        raw = data.tobytes()
+        for wide in _WIDE_SPACES:
+            at = raw.find(wide)
+            while at >= 0:
+                space[at : at + len(wide)] = True
+                at = raw.find(wide, at + len(wide))
+    edge = np.ones(len(data) + 1, bool)
+    edge[1:-1] = space[1:] != space[:-1]
+    edge[cuts] = True
+    edges = np.flatnonzero(edge)
+    words = ~space[edges[:-1]]
+    return edges[:-1][words], edges[1:][words]
+
+
+class _Words:
+    """The words of several texts in a row, with hashes of any run of them."""
+
+    def __init__(self, texts: pa.Array):
+        texts = texts.fill_null("").cast(pa.large_string())
+        cuts = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[cuts[0] : cuts[-1]]
+        cuts = cuts - cuts[0]
+        starts, ends = word_bounds(data, cuts)
+        # Number of the first word of each text, and of all words at the end.
+        self.firsts = np.searchsorted(starts, cuts)
+        sizes = ends - starts
+        self.count = len(starts)
+        # Each byte of a word counts by its place in the word.
+        before = np.cumsum(sizes) - sizes
+        place = np.arange(sizes.sum()) - np.repeat(before, sizes)
+        values = _BYTES[data[place + np.repeat(starts, sizes)]] * _powers(_BASE, int(sizes.max(initial=0)))[place]
+        hashes = _mixed(np.add.reduceat(values, before)) if self.count else values
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * _powers(_BASE, self.count), dtype=np.uint64)])
+        self.back = _powers(_INVERSE, self.count)
+
+    def runs(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hashes of the words from ``first`` up to but not including ``end``."""
+        return _mixed((self.sums[end] - self.sums[first]) * self.back[first])
+
+
+def _stretches(words: _Words, least_words: int) -> tuple[np.ndarray, ...]:
+    """Text number, mark, first word and last window of each stretch, words numbered over all texts."""
+    short = max(1, least_words // 3)
+    width = least_words - short + 1
+    starts = np.arange(max(0, words.count - short + 1))
+    marks = words.runs(starts, starts + short)
+    # The upper half of a hash and the place of its run, so that the first of equals is the smallest.
+    lowest = (marks & np.uint64(0xFFFFFFFF00000000)) | starts.astype(np.uint64)
+    size = 1
+    while size < width:
+        step = min(size, width - size)
+        lowest = np.minimum(lowest[:-step], lowest[step:])
+        size += step
+    text = np.repeat(np.arange(len(words.firsts) - 1), np.diff(words.firsts))[: len(lowest)]
+    windows = np.flatnonzero(np.arange(len(lowest)) + least_words <= words.firsts[text + 1])
+    places = (lowest[windows] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    new = np.ones(len(windows) + 1, bool)
+    new[1:-1] = (places[1:] != places[:-1]) | (np.diff(windows) > 1)
+    begin = np.flatnonzero(new)
+    first, last = windows[begin[:-1]], windows[begin[1:] - 1] if len(windows) else windows
+    return text[first], marks[places[begin[:-1]]], first, last
+
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        size = max(1, PART_BYTES * batch.num_rows // max(1, batch.column(1).nbytes))
+        for start in range(0, batch.num_rows, size):
+            yield batch.slice(start, size)
 
-def line_windows(text: str, least_words: int) -> Iterator[tuple[int, int, int, int]]:
-    """Windows of a text as (fingerprint, hash of the whole window, first line, last line)."""
-    words = [line.split() for line in text.split("\n")]
-    sizes = np.array([len(w) for w in words])
-    ends = np.cumsum(sizes)
-    if ends[-1] < least_words:
-        return
-    hashes = np.array([xxhash.xxh64_intdigest(" ".join(w)) for w in words], np.uint64)
-    lines = np.arange(len(words))
-    filled = lines[sizes > 0]
-    before = ends - sizes
-    last = np.searchsorted(ends, before[filled] + least_words)
-    forwards = np.column_stack([filled, last])[last < len(words)]
-    first = np.searchsorted(before, ends[filled] - least_words, "right") - 1
-    backwards = np.column_stack([first, filled])[ends[filled] >= least_words]
-    for first, last in np.unique(np.concatenate([forwards, backwards]), axis=0).tolist():
-        if last == first:
-            own = int(hashes[first])
-            yield own, own, first, last
-            continue
-        # Blank lines inside a passage do not tell passages apart.
-        inside = hashes[first : last + 1][sizes[first : last + 1] > 0]
-        whole = xxhash.xxh64_intdigest(inside.tobytes()) if len(inside) > 1 else int(inside[0])
-        yield int(inside.min()), whole, first, last
-
-
-def _windows(least_words: int):
+
+def _stored_stretches(least_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
-                rows = [
-                    (doc_id, *window)
-                    for doc_id, text in zip(part.column(0).to_pylist(), part.column(1))
-                    if text.is_valid
-                    for window in line_windows(text.as_py(), least_words)
-                ]
-                doc_ids, marks, wholes, firsts, lasts = zip(*rows) if rows else ((),) * 5
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(doc_ids, pa.int64()),
-                        pa.array(np.array(marks, np.uint64).view(np.int64)),
-                        pa.array(np.array(wholes, np.uint64).view(np.int64)),
-                        pa.array(firsts, pa.int32()),
-                        pa.array(lasts, pa.int32()),
-                    ],
-                    ["doc_id", "mark", "whole", "first", "last"],
-                )
+        for part in _parts(batches):
+            words = _Words(part.column(1))
+            text, marks, first, last = _stretches(words, least_words)
+            end = last + least_words
+            columns = [
+                part.column(0).take(pa.array(text)),
+                pa.array(marks.view(np.int64)),
+                pa.array(words.runs(first, end).view(np.int64)),
+                pa.array((first - words.firsts[text]).astype(np.int32)),
+                pa.array((end - 1 - words.firsts[text]).astype(np.int32)),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "mark", "whole", "first", "last"])
+
+    return cut
+
+
+def _chosen_windows(least_words: int, chosen) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.frombuffer(chosen.value, np.uint8)
+        for part in _parts(batches):
+            words = _Words(part.column(1))
+            text, _, first, last = _stretches(words, least_words)
+            doc_ids = part.column(0).to_numpy(zero_copy_only=False)
+            bit = (doc_ids[text] % PLACES * 1_000_003 + first - words.firsts[text]) % PLACES
+            found = np.flatnonzero(bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
+            sizes = last[found] - first[found] + 1
+            windows = np.arange(sizes.sum()) + np.repeat(first[found] - np.cumsum(sizes) + sizes, sizes)
+            text = np.repeat(text[found], sizes)
+            begin = windows - words.firsts[text]
+            columns = [
+                pa.array(doc_ids[text], pa.int64()),
+                pa.array(words.runs(windows, windows + least_words).view(np.int64)),
+                pa.array(begin.astype(np.int32)),
+                pa.array((begin + least_words - 1).astype(np.int32)),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "whole", "first", "last"])
 
     return cut
 
 
+def _bitmap(places: DataFrame) -> bytes | None:
+    """One bit for each place (``doc_id``, ``first``), or None if there are no places."""
+    bit = F.pmod(F.pmod("doc_id", F.lit(PLACES)) * 1_000_003 + F.col("first"), F.lit(PLACES)) + 1
+    rows = (
+        places.select(F.bitmap_bucket_number(bit).alias("bucket"), F.bitmap_bit_position(bit).alias("bit"))
+        .groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")).collect()
+    )
+    bits = bytearray(PLACES // 8)
+    for row in rows:
+        start = (row["bucket"] - 1) * len(row["bits"])
+        bits[start : start + len(row["bits"])] = row["bits"]
+    return bytes(bits) if rows else None
+
+
+def _later(runs: DataFrame, origins: DataFrame, least_words: int) -> DataFrame:
+    """The ``runs`` that are not the first of their kind."""
+    found = runs.join(origins, "whole").where(F.struct("doc_id", "first") != F.col("origin"))
+    # A passage that runs into its own repeat keeps the words of its first window.
+    same = F.col("doc_id") == F.col("origin.doc_id")
+    start = F.when(same, F.greatest("first", F.col("origin.first") + least_words)).otherwise(F.col("first"))
+    return found.select("doc_id", start.alias("first"), "last").where("first <= last")
+
+
 def repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Line ranges that repeat an earlier passage: ``doc_id``, ``first`` and ``last``.
+    """Word ranges that repeat an earlier passage: ``doc_id``, ``first`` and ``last``.
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the
-    same one.  Ranges may overlap.
+    same one.  Words are counted from 0, and ranges may overlap.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    windows = stored(rows.mapInArrow(_windows(least_words), "doc_id long, mark long, whole long, first int, last int"))
-    again = stored(windows.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark"))
-    matched = windows.join(again, "mark", "left_semi")
-    place = F.struct("doc_id", "first", "last")
-    origins = matched.groupBy("whole").agg(F.min(place).alias("origin"), F.count("*").alias("n")).where("n > 1").drop("n")
-    found = matched.join(stored(origins), "whole").where(place != F.col("origin"))
-    # A passage that runs into its own repeat keeps the lines of its first window.
-    same = F.col("doc_id") == F.col("origin.doc_id")
-    start = F.when(same, F.greatest("first", F.col("origin.last") + 1)).otherwise(F.col("first"))
-    return found.select("doc_id", start.alias("first"), "last").where("first <= last")
+    stretches = stored(rows.mapInArrow(_stored_stretches(least_words), "doc_id long, mark long, whole long, first int, last int"))
+    again = (
+        stretches.groupBy("mark").agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("differ"))
+        .where("n > 1").select("mark", "differ")
+    )
+    matched = stored(stretches.join(stored(again), "mark").drop("mark"))
+    first = F.min(F.struct("doc_id", "first")).alias("origin")
+    origins = stored(matched.groupBy("whole").agg(first, F.count("*").alias("n"), F.first("differ").alias("differ")))
+    whole = _later(matched.drop("differ"), origins.where("n > 1").select("whole", "origin"), least_words)
+    bits = _bitmap(origins.where("differ").select("origin.*"))
+    if bits is None:
+        return whole
+    chosen = docs.sparkSession.sparkContext.broadcast(bits)
+    windows = stored(rows.mapInArrow(_chosen_windows(least_words, chosen), "doc_id long, whole long, first int, last int"))
+    origins = stored(windows.groupBy("whole").agg(first, F.count("*").alias("n")).where("n > 1").drop("n"))
+    return whole.union(_later(windows, origins, least_words))
 
 
-def _cut_lines(text: str, ranges: list[dict]) -> str:
-    lines = text.split("\n")
-    change = np.zeros(len(lines) + 1, np.int64)
-    for r in ranges:
-        change[r["first"]] += 1
-        change[r["last"] + 1] -= 1
-    kept = np.cumsum(change[:-1]) == 0
-    return "\n".join(line for line, keep in zip(lines, kept) if keep)
+def _cut_words(text: str, ranges: list[dict]) -> tuple[str, int]:
+    """The text without the words in ``ranges``, and how many lines lost words."""
+    data = text.encode()
+    starts, ends = word_bounds(np.frombuffer(data, np.uint8), np.array([0]))
+    change = np.zeros(len(starts) + 2, np.int64)
+    np.add.at(change, [r["first"] + 1 for r in ranges], 1)
+    np.add.at(change, [r["last"] + 2 for r in ranges], -1)
+    # Removed runs of words, each from a first word up to an end.
+    turns = np.flatnonzero(np.diff(np.append(np.cumsum(change) > 0, False)))
+    kept, at, lines, line_end = [], 0, 0, -1
+    for first, end in turns.reshape(-1, 2).tolist():
+        before = data[ends[first - 1] if first else 0 : starts[first]]
+        after = data[ends[end - 1] : starts[end] if end < len(starts) else len(data)]
+        # Of the white space around the run, the side with more line breaks stays.
+        gap = before if not first or end < len(starts) and before.count(b"\n") >= after.count(b"\n") else after
+        kept += [data[at : starts[first] - len(before)], gap]
+        at = ends[end - 1] + len(after)
+        for word in range(first, end):
+            if starts[word] > line_end:
+                lines += 1
+                line_end = data.find(b"\n", starts[word])
+                line_end = len(data) if line_end < 0 else line_end
+    left = b"".join([*kept, data[at:]]).decode()
+    return left if left.strip() else "", lines
 
 
 def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """The documents without later copies of repeated passages.
 
     ``docs`` needs ``doc_id`` (unique, never null) and ``text``; all columns are
-    returned, and ``n_removed_lines`` (int) says how many lines went.  The first
-    copy of each passage stays.  White space within a line and blank lines between
-    lines do not count in comparisons.  Null and short texts stay as they are; a
-    text of which every line is a repeat becomes empty.
+    returned, and ``n_removed_lines`` (int) says how many lines went, in whole or in
+    part.  The first copy of each passage stays.  White space and line breaks do not
+    count in comparisons.  Null and short texts stay as they are; a text of which
+    every word is a repeat becomes empty.
     """
     ranges = repeated_runs(docs, least_words)
-    marked = ranges.distinct().groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
+    marked = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
     columns = [c for c in docs.columns if c != "n_removed_lines"]
     place = columns.index("text")
     keyed = docs.select(*columns).withColumn("n_removed_lines", F.lit(0))
@@ -127,9 +259,8 @@ def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> Da
             ranges = batch.column(len(columns) + 1)
             texts, removed = [], []
             for text, own in zip(batch.column(place), ranges):
-                text = text.as_py()
-                new = _cut_lines(text, own.as_py()) if own.is_valid else text
-                removed.append(text.count("\n") - new.count("\n") + (not new) if own.is_valid else 0)
+                new, lines = _cut_words(text.as_py(), own.as_py()) if own.is_valid else (text.as_py(), 0)
+                removed.append(lines)
                 texts.append(new)
             out = list(batch.columns[: len(columns)])
             out[place] = pa.array(texts, pa.string())

@@ -134,3 +134,35 @@ def test_repeated_passages_go_and_first_copies_stay(docs):
         5: (None, 0),
         6: ("", 0),
     }
+
+
+def test_repeated_passages_inside_lines_match_brute_force(docs):
+    """Passages of at least 12 words go to the word, wherever their lines begin and end."""
+    random_ = random.Random(6)
+    passages = [words(random_, n) for n in (11, 12, 13, 30, 90)] + [["x"] * 40, ["x", "y\u00e9"] * 20]
+    texts = []
+    for _ in range(150):
+        parts = [words(random_, random_.randrange(15))]
+        for _ in range(random_.randrange(4)):
+            passage = random_.choice(passages)
+            start = random_.randrange(len(passage) // 2)
+            parts += [passage[start : random_.randrange(start, len(passage) + 1)], words(random_, random_.randrange(3))]
+        texts.append([word for part in parts for word in part])
+    expected, seen = {}, {}
+    for doc_id, text in enumerate(texts):
+        gone = set()
+        for k in range(len(text) - 11):
+            origin = seen.setdefault(tuple(text[k : k + 12]), (doc_id, k))
+            if origin != (doc_id, k):
+                gone |= set(range(max(k, origin[1] + 12) if origin[0] == doc_id else k, k + 12))
+        expected[doc_id] = [word for k, word in enumerate(text) if k not in gone]
+    rows = [(k, "".join(word + random_.choice([" ", " ", "\n", "\u2003 "]) for word in text)) for k, text in enumerate(texts)]
+    found = {r["doc_id"]: r["text"].split() for r in remove_repeated_lines(docs(rows), 12).collect()}
+    assert found == expected
+
+
+def test_text_around_a_repeated_passage_keeps_its_lines(docs):
+    passage = " ".join(words(random.Random(3), 55))
+    rows = [(1, f"one {passage} two"), (2, f"three\nfour {passage}\nfive"), (3, f"six {passage} seven")]
+    found = {r["doc_id"]: (r["text"], r["n_removed_lines"]) for r in remove_repeated_lines(docs(rows)).collect()}
+    assert found == {1: (rows[0][1], 0), 2: ("three\nfour\nfive", 1), 3: ("six seven", 1)}
