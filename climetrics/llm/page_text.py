@@ -32,12 +32,14 @@ _ATTRIBUTE = re.compile(r"([^\s=\"'/]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 # Elements whose content is never text of the page.
-UNSEEN = frozenset("script style noscript template title svg math iframe object canvas video audio textarea select datalist head".split())
+UNSEEN = frozenset("script style noscript template title svg math iframe object canvas video audio textarea select datalist".split())
 _RAW = frozenset("script style noscript template title iframe textarea svg math select".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q ruby rp rt s samp small span strike strong sub sup time tt u var wbr".split()
 )
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Nothing stands inside these.  A head ends at the first text or element that can't be
+# in one, with or without its end tag, and all text that can is in unseen elements.
+_VOID = frozenset("area base br col embed head hr img input link meta param source track wbr".split())
 # An element that starts ends an open one of these, up to the element that holds them.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _HOLDS = frozenset("ul ol dl table article section div body main aside nav".split())

@@ -66,6 +66,12 @@ def test_page_text_leaves_out_everything_but_the_article():
     assert [main_text(t) for t in ("", "<p", "<!-- open", "<script>x")] == [""] * 4
 
 
+@pytest.mark.parametrize("start", ["<body>", "", "</head>", "<div>"])
+def test_a_head_needs_no_end_tag(start):
+    page = f"<html><head><meta charset=utf-8><title>T</title><style>p {{}}</style>{start}<p>The first paragraph of this page has quite a few words.</p>"
+    assert main_text(page) == "The first paragraph of this page has quite a few words."
+
+
 def test_archives_hold_equal_payloads_once(spark):
     long = "<p>ü\r\n\r\nWARC/1.1\r\n" * 20
     pages = [(7, "u", long), (3, "a b\r\nX: y", long), (5, None, "short"), (6, "u", "short"), (8, "u", None), (9, "u", "")]
