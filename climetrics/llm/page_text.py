@@ -10,6 +10,7 @@ total cost.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -62,6 +63,9 @@ NAMES = {"article": 2.0, "content": 1.0, "story": 1.0, "entry": 1.0, "post": 1.0
     -9.0,
 )
 _UNIT = 100
+# Names further inside than this always count, so that thousands of unclosed elements
+# don't cost the square of their number.
+MOST_NESTED = 100
 
 
 @dataclass
@@ -72,24 +76,28 @@ class Block:
     parent: int
     above: int
     odds: float
+    # Numbers of the articles, mains and elements with a telling name around it, outermost first.
+    inside: tuple[int, ...] = ()
 
 
 @lru_cache(maxsize=20_000)
-def _element_odds(tag: str, attributes: str) -> tuple[float, bool]:
-    """What an element says about the text inside it, and whether it is hidden."""
-    odds, hidden = ELEMENTS.get(tag, 0.0), False
+def _element_odds(tag: str, attributes: str) -> tuple[float, float, bool]:
+    """What an element says about the text inside it, what its names say against it, and whether it is hidden."""
+    odds, against, hidden = ELEMENTS.get(tag, 0.0), 0.0, False
     if attributes.strip(" /"):
         for name, *values in _ATTRIBUTE.findall(attributes):
             name, value = name.lower(), "".join(values)
             if name in ("class", "id"):
                 found = [NAMES.get(word.lower(), 0.0) for word in _NAME.findall(value)]
                 if tag not in ("body", "html", "article", "main"):
-                    odds += min(found, default=0.0) or max(found, default=0.0)
+                    worst = min(found, default=0.0)
+                    against += min(worst, 0.0)
+                    odds += max(found, default=0.0) if worst >= 0 else 0.0
             elif name == "role":
                 odds += ROLES.get(value.lower(), 0.0)
             elif name == "hidden" or name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value, re.IGNORECASE):
                 hidden = True
-    return odds, hidden
+    return odds, against, hidden
 
 
 def _own_odds(text: str, linked: int) -> float:
@@ -98,11 +106,43 @@ def _own_odds(text: str, linked: int) -> float:
     return min(2.0, len(text) / 80) + (0.5 if text[-1] in ".!?…:\"”»" else -0.5) - 4.0 * share
 
 
+def _clear_holders(blocks: list[Block], against: dict[int, float], hearts: dict[int, str]) -> None:
+    """Takes back what names say against elements that hold the page's main text.
+
+    Layouts name outer elements after what stands beside the text, as in "has-sidebar".
+    Such an element holds the main element, or an article longer than all content
+    outside it, or most of the page's text with next to no content outside.  Comments
+    can be most of a page too, but the text that they are about stands outside them.
+    """
+    sizes: Counter[int] = Counter()
+    for block in blocks:
+        for element in block.inside:
+            sizes[element] += len(block.text)
+    total = sum(len(block.text) for block in blocks)
+    holders: dict[str, tuple[int, ...]] = {"main": (), "article": ()}
+    longest = {"main": 0, "article": 0}
+    for block in blocks:
+        for k, element in enumerate(block.inside):
+            tag = hearts.get(element)
+            if tag and sizes[element] > longest[tag]:
+                longest[tag], holders[tag] = sizes[element], block.inside[:k]
+    for element in sorted(against):
+        in_main, in_article, most = element in holders["main"], element in holders["article"], 2 * sizes[element] > total
+        if in_main or in_article or most:
+            outside = sum(len(block.text) for block in blocks if block.odds > 0 and element not in block.inside)
+            if in_main or in_article and longest["article"] > outside or most and sizes[element] > 10 * outside:
+                for block in blocks:
+                    if element in block.inside:
+                        block.odds -= against[element]
+
+
 def page_blocks(html: str) -> list[Block]:
     """The visible text blocks of a page in order.  Missing end tags and cut-off pages are fine."""
     blocks: list[Block] = []
-    # Open block elements: tag, number, summed log-odds, whether inside an article, whether unseen.
-    stack: list[tuple[str, int, float, bool, bool]] = [("", 0, 1.0, False, False)]
+    # Open block elements: tag, number, summed log-odds, whether inside an article, whether unseen, Block.inside.
+    stack: list[tuple[str, int, float, bool, bool, tuple[int, ...]]] = [("", 0, 1.0, False, False, ())]
+    names_against: dict[int, float] = {}
+    hearts: dict[int, str] = {}
     parts: list[str] = []
     linked, in_link, count, at = 0, False, 0, 0
 
@@ -110,8 +150,8 @@ def page_blocks(html: str) -> list[Block]:
         nonlocal linked, parts
         text = " ".join("".join(parts).split())
         if text:
-            _, number, odds, _, _ = stack[-1]
-            blocks.append(Block(text, number, stack[-2][1] if len(stack) > 1 else 0, odds + _own_odds(text, linked)))
+            _, number, odds, _, _, inside = stack[-1]
+            blocks.append(Block(text, number, stack[-2][1] if len(stack) > 1 else 0, odds + _own_odds(text, linked), inside))
         parts, linked = [], 0
 
     def read(start: int, end: int) -> None:
@@ -154,14 +194,22 @@ def page_blocks(html: str) -> list[Block]:
                 del stack[k:]
             elif stack[k][0] in _HOLDS:
                 break
-        odds, hidden = _element_odds(tag, match["attributes"])
-        _, _, outer, in_article, unseen = stack[-1]
+        odds, against, hidden = _element_odds(tag, match["attributes"])
+        _, _, outer, in_article, unseen, inside = stack[-1]
         if tag == "header" and in_article:
             odds += 5.0
         count += 1
-        stack.append((tag, count, outer + odds, in_article or tag == "article", unseen or hidden or tag in UNSEEN))
+        if (against or tag in ("article", "main")) and len(inside) < MOST_NESTED:
+            inside = (*inside, count)
+            if against:
+                names_against[count] = against
+            if tag in ("article", "main"):
+                hearts[count] = tag
+        stack.append((tag, count, outer + odds + against, in_article or tag == "article", unseen or hidden or tag in UNSEEN, inside))
     read(at, len(html))
     flush()
+    if names_against:
+        _clear_holders(blocks, names_against, hearts)
     return blocks
 
 

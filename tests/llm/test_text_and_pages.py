@@ -72,6 +72,18 @@ def test_a_head_needs_no_end_tag(start):
     assert main_text(page) == "The first paragraph of this page has quite a few words."
 
 
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_a_layout_name_does_not_hide_the_article(tag):
+    text = "\n".join(f"Paragraph {k} of the article says something new about the weather of this year." for k in range(4))
+    article = f"<{tag}>" + "".join(f"<p>{line}</p>" for line in text.split("\n")) + f"</{tag}>"
+    side = '<div class="sidebar"><p>Other stories that you may like to read today.</p></div>'
+    comments = '<div class="comments">' + "<p>I liked this very much, thank you for writing about it.</p>" * 12 + "</div>"
+    menu = '<ul class="menu"><li><a href="a">One</a><li><a href="b">Two</a></ul>'
+    assert main_text(f'{menu}<div class="layout has-sidebar">{article}{side}</div><footer>2020</footer>') == text
+    assert main_text(f'<div id="with-nav"><div class="has-sidebar">{menu}{article}{comments}{side}</div></div>') == text
+    assert main_text(f"{menu}{article}{comments}") == text
+
+
 def test_archives_hold_equal_payloads_once(spark):
     long = "<p>ü\r\n\r\nWARC/1.1\r\n" * 20
     pages = [(7, "u", long), (3, "a b\r\nX: y", long), (5, None, "short"), (6, "u", "short"), (8, "u", None), (9, "u", "")]
