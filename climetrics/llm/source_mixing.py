@@ -10,6 +10,7 @@ chosen in a seeded order until their pattern's share of the flow is used up.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -22,8 +23,8 @@ WORD = "[^ \\t-\\r]+"
 WEIGHTS = (3.0, 1.0, 2.0)
 TOTAL_SHARE = 1.5
 MOST_REPEATS = 2
-# A pattern's documents are counted in buckets of about this many, so that only one
-# bucket needs its documents one by one.
+# A pattern's documents are counted in buckets of about this many, so that only few
+# buckets need their documents one by one.
 BUCKET_DOCS = 256
 MOST_BUCKETS = 4096
 # Up to this many patterns go to every executor, so that a source with most of the
@@ -78,13 +79,43 @@ def route_words(patterns: Sequence[tuple[Sequence[int], int]], targets: Sequence
 
 
 def _fill(groups: pd.DataFrame) -> pd.DataFrame:
-    """Takes documents in seeded order, passing over those that no longer fit."""
+    """Takes documents in seeded order, passing over those that no longer fit.
+
+    A last row without a document says how many words are left.
+    """
     groups = groups.sort_values(["place", "doc_id"])
     left, chosen = int(groups["left"].iloc[0]), []
     for size in groups["size"]:
         chosen.append(size <= left)
         left -= size if chosen[-1] else 0
-    return groups.loc[chosen, ["doc_id"]]
+    taken = [*groups.loc[chosen, "doc_id"], None]
+    return pd.DataFrame({"pattern": groups["pattern"].iloc[0], "bucket": groups["bucket"].iloc[0], "extra_id": pd.array(taken, "Int64"), "left": left})
+
+
+def _choose(placed: DataFrame, open_: list[tuple[str, int, int]]) -> tuple[DataFrame, DataFrame]:
+    """Fills words of patterns with documents in seeded order, passing over those that don't fit.
+
+    ``open_`` gives pattern, last bucket done and words to fill.  Returns the buckets of
+    which all documents up to the size ``most`` are taken, and other taken documents.
+    """
+    full, extra = [], []
+    while open_ or not full:
+        spare = placed.sparkSession.createDataFrame(open_, "pattern string, done long, left long")
+        if len(open_) <= BROADCAST_PATTERNS:
+            spare = F.broadcast(spare)
+        fitting = placed.select("pattern", "bucket", "doc_id", "size", "place").join(spare, "pattern").where("bucket > done AND size > 0 AND size <= left")
+        # Whole buckets are taken while they fit, and the next one in part.  What that
+        # leaves goes to the buckets behind it, of which ever fewer documents fit.
+        buckets = fitting.groupBy("pattern", "bucket").agg(F.sum("size").alias("words"), F.first("left").alias("most"))
+        before = F.sum("words").over(Window.partitionBy("pattern").orderBy("bucket")) - F.col("words")
+        buckets = stored(buckets.withColumn("room", F.col("most") - before).where("room > 0"))
+        part = buckets.where("words > room").select("pattern", "bucket", F.col("room"))
+        some = fitting.drop("left").join(part, ["pattern", "bucket"]).select("pattern", "bucket", "doc_id", "size", "place", F.col("room").alias("left"))
+        filled = stored(some.groupBy("pattern").applyInPandas(_fill, "pattern string, bucket long, extra_id long, left long"))
+        full.append(buckets.where("words <= room").select("pattern", "bucket", "most"))
+        extra.append(filled.where("extra_id IS NOT NULL").select("extra_id"))
+        open_ = [tuple(row) for row in filled.where("extra_id IS NULL AND left > 0").select("pattern", "bucket", "left").collect()]
+    return reduce(DataFrame.union, full), reduce(DataFrame.union, extra)
 
 
 def mix_sources(
@@ -134,28 +165,23 @@ def mix_sources(
     targets = share_targets(sizes, [weights[k % len(weights)] for k in range(len(names))], total, repeats)
     taken = route_words([([number[m] for m in p["members"]], p["words"]) for p in patterns], targets, repeats)
 
-    plan = []
+    plan, open_ = [], []
     for p, words in zip(patterns, taken):
         whole, rest = divmod(words, p["words"]) if p["words"] else (0, 0)
         own = [number[m] for m in p["members"]]
         buckets = max(1, min(MOST_BUCKETS, p["docs"] // BUCKET_DOCS))
-        plan.append((p["pattern"], sum(sizes[k] for k in own), float(sum(targets[k] for k in own)), whole, rest, buckets))
-    schema = "pattern string, source_size long, target double, whole long, rest long, buckets long"
+        plan.append((p["pattern"], sum(sizes[k] for k in own), float(sum(targets[k] for k in own)), whole, buckets))
+        if rest:
+            open_.append((p["pattern"], -1, rest))
+    schema = "pattern string, source_size long, target double, whole long, buckets long"
     planned = docs.sparkSession.createDataFrame(plan, schema)
     if len(plan) <= BROADCAST_PATTERNS:
         planned = F.broadcast(planned)
     place = F.xxhash64("doc_id", F.lit(seed))
     placed = sized.join(planned, "pattern").withColumn("place", place).withColumn("bucket", F.pmod("place", "buckets"))
 
-    # Whole buckets are taken while they fit; one bucket of each pattern is taken in part.
-    buckets = placed.groupBy("pattern", "bucket").agg(F.sum("size").alias("words"), F.first("rest").alias("rest"))
-    before = F.sum("words").over(Window.partitionBy("pattern").orderBy("bucket")) - F.col("words")
-    buckets = stored(buckets.withColumn("left", F.col("rest") - before).where("left > 0").select("pattern", "bucket", "words", "left"))
-    part = buckets.where("words > left").select("pattern", "bucket", "left")
-    some = placed.join(part, ["pattern", "bucket"]).select("pattern", "doc_id", "size", "place", "left")
-    extra = some.groupBy("pattern").applyInPandas(_fill, "doc_id long").select(F.col("doc_id").alias("extra_id"))
-    full = buckets.where("words <= left").select("pattern", "bucket", F.lit(1).alias("full"))
-    copies = F.col("whole") + F.coalesce("full", F.lit(0)) + F.col("extra_id").isNotNull().cast("int")
+    full, extra = _choose(placed, open_)
+    copies = F.col("whole") + F.coalesce((F.col("size") <= F.col("most")).cast("int"), F.lit(0)) + F.col("extra_id").isNotNull().cast("int")
     return (
         placed.join(full, ["pattern", "bucket"], "left")
         .join(extra, F.col("doc_id") == F.col("extra_id"), "left")

@@ -121,6 +121,14 @@ def test_mix_comes_near_the_targets(docs):
     assert mix_sources(docs([])).count() == 0
 
 
+def test_words_left_by_a_long_document_go_to_later_ones(docs):
+    """No unused document may fit what a source still lacks, even with long ones in every bucket."""
+    rows = [(k, "w " * (50_000 if k % 250 == 7 else 10), "a") for k in range(2000)]
+    mix = mix_sources(docs(rows), weights=[1.0], total_share=0.4643, repeats=1).collect()
+    lacking = mix[0]["target"] - sum(r["taken"] for r in mix)
+    assert 0 <= lacking < min(r["size"] for r in mix if not r["copies"])
+
+
 def test_maximal_runs():
     assert maximal_runs([(0, 4.0), (2, 3.0), (30, 2.0)], -1.0) == [(0, 2, 6.0), (30, 30, 2.0)]
 
