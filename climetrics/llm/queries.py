@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climetrics.llm import bpe, embedding_duplicates, near_duplicates, nearest_neighbours, page_text, repeated_lines, source_mixing, token_counts, toxicity, web_archive
+from climetrics.llm import bpe, embedding_duplicates, near_duplicates, nearest_neighbours, page_text, repeated_lines, source_mixing, token_counts, toxicity, web_archive, whitening
 from climetrics.session import work_dir
 
 
@@ -99,3 +99,9 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     web_archive.write_archives(_table(spark, data_dir, "pages"), folder)
     records = web_archive.resolve_revisits(web_archive.read_archives(spark, folder))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first eight whitened coordinates of every embedding."""
+    rows = whitening.whiten(_table(spark, data_dir, "embeddings"))
+    return rows.withColumn("deviation", F.col("deviation").try_cast("long"))
