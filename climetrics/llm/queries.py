@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climetrics.llm import bpe, embedding_duplicates, near_duplicates, nearest_neighbours, page_text, repeated_lines, source_mixing, token_counts, toxicity, web_archive, whitening
+from climetrics.llm import bpe, embedding_duplicates, near_duplicates, nearest_neighbours, page_text, repeated_lines, source_mixing, token_alignment, token_counts, toxicity, web_archive, whitening
 from climetrics.session import work_dir
 
 
@@ -101,6 +101,15 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def token_alignment_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common its links are."""
+    docs = _table(spark, data_dir, "documents")
+    aligned = token_alignment.align_tokens(docs, tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    counted = token_alignment.with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first eight whitened coordinates of every embedding."""
     rows = whitening.whiten(_table(spark, data_dir, "embeddings"))
