@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climetrics.llm import bpe, embedding_duplicates, near_duplicates, nearest_neighbours, page_text, repeated_lines, source_mixing, token_alignment, token_counts, toxicity, web_archive, whitening
+from climetrics.llm import bpe, embedding_duplicates, language_model, near_duplicates, nearest_neighbours, page_text, repeated_lines, source_mixing, token_alignment, token_counts, toxicity, web_archive, whitening
 from climetrics.session import work_dir
 
 
@@ -114,3 +114,15 @@ def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first eight whitened coordinates of every embedding."""
     rows = whitening.whiten(_table(spark, data_dir, "embeddings"))
     return rows.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is to a model that learns from six sevenths of them."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    model = language_model.fit_language_model(docs.where(~held))
+    scored = language_model.score_texts(docs, model)
+    return scored.select(
+        "doc_id", held.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score", "bits_per_byte",
+    )

@@ -76,6 +76,29 @@ def group_text(group: tuple[Tokens, Tokens]) -> str:
     return "|".join(",".join(str(token) for token, _ in side) for side in group)
 
 
+def closed_groups(a: list[int], b: list[int], size_a: list[int], size_b: list[int]) -> tuple[list[str], list[int]]:
+    """Texts and links of the groups of a word that both tokenizers spell alike, from the tokens' sizes."""
+    groups, links, one, other = [], [], [], []
+    rest = iter(b)
+    ahead = 0
+    for x in a:
+        one.append(x)
+        ahead += size_a[x]
+        while ahead > 0:
+            y = next(rest)
+            other.append(y)
+            ahead -= size_b[y]
+        if ahead == 0:
+            if len(one) == len(other) == 1:
+                groups.append(f"{x}|{other[0]}")
+                links.append(x << _ID_BITS | other[0])
+            else:
+                groups.append(f"{','.join(map(str, one))}|{','.join(map(str, other))}")
+                links += [x << _ID_BITS | y for x in one for y in other]
+            one, other = [], []
+    return groups, links
+
+
 def _links(groups: Groups) -> Iterator[int]:
     """The pairs of ids in each group, as one number each."""
     return (x << _ID_BITS | y for a, b in groups for x, _ in a for y, _ in b)
@@ -151,9 +174,12 @@ class Tokenizers:
         self.a.no_truncation()
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model_b)
         code = _byte_characters()
-        self.size_a = {i: sum(c in code for c in token) for token, i in self.a.get_vocab().items()}
+        self.size_a = [0] * (max(self.a.get_vocab().values()) + 1)
+        for token, i in self.a.get_vocab().items():
+            self.size_a[i] = sum(c in code for c in token)
         pieces = [self.b.id_to_piece(i).replace("▁", " ") for i in range(self.b.get_piece_size())]
         self.bytes_b = [bytes([int(m[1], 16)]) if (m := _BYTE_PIECE.fullmatch(p)) else p.encode() for p in pieces]
+        self.size_b = [len(b) for b in self.bytes_b]
         self.pairs_b = {p[k : k + 2] for p in pieces if not _BYTE_PIECE.fullmatch(p) for k in range(len(p) - 1)}
         if max(len(self.size_a), len(pieces)) >= 1 << _ID_BITS:
             raise ValueError("a vocabulary of more than a million tokens")
@@ -161,7 +187,7 @@ class Tokenizers:
             raise ValueError("the second tokenizer joins line feeds or spaces to the word before")
 
     def tokens_a(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.a.encode_batch(texts, add_special_tokens=False)]
+        return [e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False)]
 
     def tokens_b(self, texts: list[str]) -> list[list[int]]:
         # The model puts a space first; the line feed, which joins with nothing, keeps it apart.
@@ -173,7 +199,7 @@ class Tokenizers:
 
     def ends_b(self, ids: Iterable[int], start: int = 0) -> Tokens:
         ids = list(ids)
-        return list(zip(ids, list(accumulate((len(self.bytes_b[i]) for i in ids), initial=start))[1:]))
+        return list(zip(ids, list(accumulate((self.size_b[i] for i in ids), initial=start))[1:]))
 
     def same_text_b(self, ids: list[int], text: str) -> bool:
         return b"".join([self.bytes_b[i] for i in ids]) == text.encode()
@@ -218,19 +244,17 @@ class _Words:
 
     def add(self, words: Iterable[str]) -> None:
         new = list({w for w in words if w not in self.index})
-        if not new:
-            return
-        for word, a, b in zip(new, self.tokenizers.tokens_a(new), self.tokenizers.tokens_b(new)):
-            *groups, rest = split_groups(self.tokenizers.ends_a(a), self.tokenizers.ends_b(b))
+        t = self.tokenizers
+        for word, a, b in zip(new, t.tokens_a(new), t.tokens_b(new)) if new else ():
             self.index[word] = len(self.texts)
-            if any(rest) or not self.tokenizers.same_text_b(b, word):
+            if t.same_text_b(b, word):
+                groups, links = closed_groups(a, b, t.size_a, t.size_b)
+                self.texts.append(";".join(groups))
+                self.links.extend(links)
+                self.sizes.extend((len(a), len(b), len(groups), len(links)))
+            else:
                 self.texts.append("")
                 self.sizes.extend((0, 0, 0, 0))
-                continue
-            before = len(self.links)
-            self.links.extend(_links(groups))
-            self.texts.append(";".join(map(group_text, groups)))
-            self.sizes.extend((len(a), len(b), len(groups), len(self.links) - before))
 
 
 _COLUMNS = "n_a long, n_b long, n_groups long, n_links long, groups string, links array<long>, times array<int>"
