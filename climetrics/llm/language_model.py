@@ -177,7 +177,9 @@ def fit_language_model(train: DataFrame, text: str = "text") -> LanguageModel:
         return frequent.value.sequences(*frequent.value.places(batch.column(0).to_pylist()))
 
     words = fitted_contexts(texts, ContextModel(tokens), read)
-    spelling = fitted_contexts(counts.select("word"), ContextModel(np.ones(_SPELLING_END + 1)), _spellings)
+    letters = np.bincount(np.frombuffer(b"".join(names), np.uint8), minlength=_SPELLING_END + 1)
+    letters[_SPELLING_END] = len(names)
+    spelling = fitted_contexts(counts.select("word"), ContextModel(letters), _spellings)
     return LanguageModel(
         counts.withColumn("bits", F.log2(F.element_at(F.array(*map(F.lit, (tokens + once).tolist())), F.col("symbol") + 1) / F.col("count"))),
         int(ends) + sum(r["tokens"] for r in shares), bool(ends) + sum(r["words"] for r in shares), int(ends),
