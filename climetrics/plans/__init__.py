@@ -11,8 +11,13 @@ from importlib import resources
 
 
 def reference_sql(name: str) -> str:
-    """The reference SQL text of a report, read from ``<name>.sql`` in this package."""
-    return resources.files(__name__).joinpath(f"{name}.sql").read_text()
+    """The reference SQL text of a report, read from ``<name>.sql`` in this package.
+
+    A file that does not name its own tables in a WITH clause continues ``shared/typed_feed.sql``.
+    """
+    folder = resources.files(__name__)
+    text = folder.joinpath(f"{name}.sql").read_text()
+    return text if text.lstrip().startswith("WITH") else folder.joinpath("shared", "typed_feed.sql").read_text() + text
 
 
 def reference_sql_names() -> list[str]:

@@ -526,6 +526,24 @@ def seasonal_precipitation_by_district_year(obs: DataFrame, sites: DataFrame) ->
     )
 
 
+def precipitation_cube(obs: DataFrame, sites: DataFrame) -> DataFrame:
+    """Precipitation by district, year and season with all subtotals; NULL stands for all values together."""
+    rows = typed_observations(obs, ["precipitation_sum", "precipitation_hours"]).withColumn("season", season("month"))
+    measures = ["precipitation_sum", "precipitation_hours"]
+    per_site = rows.groupBy("location_id", "year", "season").agg(F.count(F.lit(1)).alias("row_count"), *[exact_sum(m).alias(m) for m in measures])
+    # Few rows per site are left for the eight levels.
+    return (
+        with_district(per_site, sites)
+        .cube("district", "year", "season")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.sum("precipitation_sum").cast("double").alias("precipitation_mm"),
+            F.sum("precipitation_hours").cast("double").alias("precipitation_hours"),
+        )
+        .where(F.col("row_count") > 0)
+    )
+
+
 def monthly_water_balance(obs: DataFrame, sites: DataFrame) -> DataFrame:
     """Per district and year-month, precipitation depth minus ET0 over days reporting both."""
     per_site = (

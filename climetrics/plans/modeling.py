@@ -128,7 +128,10 @@ def rmse_evaluator() -> RegressionEvaluator:
 
 
 def regression_metrics(scored: DataFrame) -> DataFrame:
-    """Unweighted RMSE, MAE and R-squared of ``prediction`` against the label, in one aggregate."""
+    """Unweighted RMSE, MAE and R-squared of ``prediction`` against the label, in one aggregate.
+
+    R-squared is NULL where all labels are equal, as there is no spread to explain.
+    """
     err = F.col(LABEL) - F.col("prediction")
     out = scored.agg(
         F.sqrt(F.avg(err * err)).alias("rmse"),
@@ -136,7 +139,7 @@ def regression_metrics(scored: DataFrame) -> DataFrame:
         F.sum(err * err).alias("_sse"),
         (F.var_pop(LABEL) * F.count(F.lit(1))).alias("_sst"),
     )
-    return out.select("rmse", "mae", (1 - F.col("_sse") / F.col("_sst")).alias("r2"))
+    return out.select("rmse", "mae", (1 - F.try_divide("_sse", "_sst")).alias("r2"))
 
 
 def _scalars(df: DataFrame) -> dict:
@@ -264,7 +267,7 @@ class TrainedModels:
                 name,
                 float(self.scores[name]["rmse"]),
                 float(self.scores[name]["mae"]),
-                float(self.scores[name]["r2"]),
+                self.scores[name]["r2"],
                 self.cv_rmse[name],
                 name == self.chosen,
             )
@@ -382,7 +385,7 @@ def single_model_report(spark: SparkSession, rows: DataFrame, name: str) -> Data
         F.count_if(F.col("side") == "test").alias("test_rows"),
     ).first()
     return spark.createDataFrame(
-        [(name, settings, int(counts.train_rows), int(counts.test_rows), float(m["rmse"]), float(m["mae"]), float(m["r2"]))],
+        [(name, settings, int(counts.train_rows), int(counts.test_rows), float(m["rmse"]), float(m["mae"]), m["r2"])],
         "model string, settings string, train_rows bigint, test_rows bigint, rmse double, mae double, r2 double",
     )
 

@@ -9,16 +9,11 @@ from climetrics.sources.sinks import tab_separated
 
 
 def number_text(c: Column) -> Column:
-    """A double as shortest round-trip decimal text with at least one fractional digit (277.0).
+    """A double as round-trip text with at least one fractional digit: 277.0, 1.0E7 or 1.25E-4.
 
-    Spark's string form of a double is the shortest round-trip text, but it
-    switches to exponent form outside [0.001, 10^7); those values are written
-    out in plain decimal digits instead (10000000.0, 0.00001).
+    Spark writes an exponent where the size is under 0.001 or from ten million on.
     """
-    text = c.cast("string")
-    plain = F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), r"0+$", "")
-    plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
-    return F.when(text.contains("E") & plain.isNotNull(), plain).otherwise(text)
+    return c.cast("string")
 
 
 def _two_digit_month() -> Column:

@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from climetrics import jobs as batch
 from climetrics.operators import cleaning, districts
-from climetrics.plans import approximate, climate, current, may_data, modeling, quality, reporting, series
+from climetrics.plans import approximate, climate, current, history, may_data, modeling, quality, rain_events, reporting, series, site_fits
 from climetrics.plans import sites as site_analyses
 from climetrics.sources import catalog, landing
-from climetrics.streaming import jobs, sources
+from climetrics.streaming import jobs, releases, silences, sources
 from climetrics.session import work_dir
 from climetrics.sources.tables import (
+    LANDING_FILES_TABLE,
     LANDING_TABLE,
     OBSERVATIONS_TABLE,
     SITES_TABLE,
@@ -164,6 +165,10 @@ def seasonal_precipitation_by_district_year(spark: SparkSession, data_dir: str)
     return climate.seasonal_precipitation_by_district_year(_obs(spark, data_dir), _sites(spark, data_dir))
 
 
+def precipitation_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.precipitation_cube(_obs(spark, data_dir), _sites(spark, data_dir))
+
+
 def monthly_water_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.monthly_water_balance(_obs(spark, data_dir), _sites(spark, data_dir))
 
@@ -231,6 +236,37 @@ def site_climate_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return site_analyses.site_climate_zones(_obs(spark, data_dir))
 
 
+def extreme_rain_return_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return site_fits.extreme_rain_return_levels(_obs(spark, data_dir))
+
+
+def seasonal_cycle_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    return site_fits.seasonal_cycle_by_site(_obs(spark, data_dir))
+
+
+def temperature_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return site_fits.temperature_change_points(_obs(spark, data_dir))
+
+
+def storm_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rain_events.storm_events(_obs(spark, data_dir), _sites(spark, data_dir))
+
+
+def districts_wet_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rain_events.districts_wet_together(_obs(spark, data_dir), _sites(spark, data_dir))
+
+
+# --- The summary's history ------------------------------------------------------------
+
+
+def monthly_summary_as_known_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.monthly_summary_history(_obs(spark, data_dir), _sites(spark, data_dir))
+
+
+def monthly_summary_increments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.monthly_summary_increments(_obs(spark, data_dir), _sites(spark, data_dir))
+
+
 # --- Feed quality -----------------------------------------------------------------
 
 
@@ -522,3 +558,20 @@ def streaming_extreme_weather_alerts(spark: SparkSession, data_dir: str) -> Data
     )
     sources.run_available(query)
     return jobs.read_alerts(spark, f"{root}/table")
+
+
+def silent_site_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = work_dir(spark, "silent_site_alerts")
+    query = silences.start_silent_site_alerts(
+        _observation_stream(spark, data_dir), f"{root}/table", f"{root}/alerts", f"{root}/checkpoint"
+    )
+    sources.run_available(query)
+    return silences.read_silences(spark, f"{root}/table")
+
+
+def landed_lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = work_dir(spark, "landed_lines_stream")
+    lines = sources.landing_line_stream(spark, sources.table_pattern(data_dir, LANDING_TABLE))
+    notices = sources.landing_notice_stream(spark, sources.table_pattern(data_dir, LANDING_FILES_TABLE))
+    sources.run_available(releases.start_landed_lines(lines, notices, f"{root}/tables", f"{root}/checkpoint"))
+    return releases.read_landed_lines(spark, f"{root}/tables")

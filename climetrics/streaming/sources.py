@@ -36,6 +36,11 @@ def landing_line_stream(
     return reader.parquet(path)
 
 
+def landing_notice_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Landing notices (file_name, landed_at) from Parquet files appearing under ``path``."""
+    return spark.readStream.schema(schemas.LANDING_FILES).parquet(path)
+
+
 def run_available(query: StreamingQuery) -> None:
     """Waits for a query started with an available-now trigger and re-raises its failure."""
     query.awaitTermination()

@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("daily_weather", "weather_sites", "landing_lines")
+TABLES = ("daily_weather", "weather_sites", "landing_lines", "landing_files")
 
 
 def duckdb_result(data_dir: str, sql: str):

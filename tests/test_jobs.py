@@ -100,8 +100,8 @@ def test_vector_columns_are_dropped_before_csv(spark, tmp_path):
 
 
 def test_number_text_is_shortest_round_trip(spark):
-    values = [277.0, 25.635483870967747, 0.1 + 0.2, 1e7, 12345678.9, 1e-5, 0.001, -0.5, 0.0]
-    expected = ["277.0", "25.635483870967747", "0.30000000000000004", "10000000.0", "12345678.9", "0.00001", "0.001", "-0.5", "0.0"]
+    values = [277.0, 25.635483870967747, 0.1 + 0.2, 1e7, 12345678.9, 1.25e-4, 0.001, -0.5, 0.0]
+    expected = ["277.0", "25.635483870967747", "0.30000000000000004", "1.0E7", "1.23456789E7", "1.25E-4", "0.001", "-0.5", "0.0"]
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = [r[0] for r in df.select(reporting.number_text(df.x)).collect()]
     assert got == expected
