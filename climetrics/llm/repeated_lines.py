@@ -23,7 +23,7 @@ from climetrics.llm.storage import stored
 
 LEAST_WORDS = 50
 # Texts are hashed together up to about this many bytes.
-PART_BYTES = 1 << 20
+PART_BYTES = 1 << 18
 # Bits that say which stretches to compare window by window.  Two stretches may share
 # a bit; that costs time, but finds nothing false.
 PLACES = 1 << 27
@@ -177,6 +177,20 @@ def _bitmap(places: DataFrame) -> bytes | None:
     return bytes(bits) if rows else None
 
 
+def _may_repeat(docs: DataFrame, marked: DataFrame) -> DataFrame:
+    """``docs`` with the column ``_may_repeat``: false only for documents that ``marked`` lacks.
+
+    One bit stands for each id, or for several in a very large table, so what the
+    executors get has a fixed size at most, and no text has to be shuffled for this.
+    """
+    bit = F.pmod("doc_id", F.lit(PLACES)) + 1
+    bucket, place = F.bitmap_bucket_number(bit), F.bitmap_bit_position(bit)
+    bits = marked.select(bucket.alias("_bucket"), place.alias("_place")).groupBy("_bucket").agg(F.bitmap_construct_agg("_place").alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))
+    return docs.join(F.broadcast(bits), bucket == F.col("_bucket"), "left").withColumn("_may_repeat", found).drop("_bucket", "_bits")
+
+
 def _later(runs: DataFrame, origins: DataFrame, least_words: int) -> DataFrame:
     """The ``runs`` that are not the first of their kind."""
     found = runs.join(origins, "whole").where(F.struct("doc_id", "first") != F.col("origin"))
@@ -247,10 +261,13 @@ def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> Da
     every word is a repeat becomes empty.
     """
     ranges = repeated_runs(docs, least_words)
-    marked = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
+    marked = stored(ranges.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("ranges")))
     columns = [c for c in docs.columns if c != "n_removed_lines"]
     place = columns.index("text")
-    keyed = docs.select(*columns).withColumn("n_removed_lines", F.lit(0))
+    flagged = _may_repeat(docs.select(*columns), marked.select("doc_id")).withColumn("n_removed_lines", F.lit(0))
+    # Only texts with repeats are shuffled.
+    clean_already = flagged.where("not _may_repeat").drop("_may_repeat")
+    keyed = flagged.where("_may_repeat").drop("_may_repeat")
     joined = keyed.alias("d").join(marked.select(F.col("doc_id").alias("marked_id"), F.col("ranges").alias("repeated_ranges")), F.col("d.doc_id") == F.col("marked_id"), "left")
     rows = joined.select(*(F.col(f"d.`{c}`") for c in columns), "n_removed_lines", "repeated_ranges")
 
@@ -266,4 +283,4 @@ def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> Da
             out[place] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays([*out, pa.array(removed, pa.int32())], names=[*columns, "n_removed_lines"])
 
-    return rows.mapInArrow(clean, keyed.schema)
+    return clean_already.unionByName(rows.mapInArrow(clean, keyed.schema))

@@ -10,7 +10,7 @@ import pyarrow as pa
 
 SHINGLE_WORDS = 5
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_PIECE_BYTES = 1 << 20
+_PIECE_BYTES = 1 << 18
 
 
 def mix(x: np.ndarray) -> np.ndarray:
