@@ -7,13 +7,31 @@ token ids.  ``data_dir`` holds the tables ``documents`` and ``labels``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climetrics.llm import bpe, near_duplicates, queries, repeated_lines, source_mixing, toxicity
 from climetrics.session import work_dir
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+DOCUMENT = ("doc_id", "text", "source", "n_chars")
+
+
+def keeps_columns(stage: Stage) -> Stage:
+    """A stage that hands on any further columns, whatever their names, without looking at them."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        plain = [c if c in DOCUMENT else f"_further_{k}" for k, c in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*plain), data_dir).select(*plain).toDF(*docs.columns)
+
+    return run_stage
+
 
+@keeps_columns
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that are more likely harmless than toxic."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~queries.held_out(F.col("doc_id")))
@@ -22,6 +40,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
 
 
+@keeps_columns
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents without passages that an earlier one has; one left without words goes."""
     cleaned = repeated_lines.remove_repeated_lines(docs)
@@ -30,11 +49,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return left.withColumns(sizes).select(*docs.columns)
 
 
+@keeps_columns
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each class of near copies."""
     return near_duplicates.without_near_duplicates(docs)
 
 
+@keeps_columns
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the mix of sources takes, each as often as it is taken."""
     return source_mixing.mixed_documents(docs)
