@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from climetrics.llm.storage import stored
+from climetrics.llm.storage import stored, written
 
 LEAST_WORDS = 50
 # Texts are hashed together up to about this many bytes.
@@ -207,12 +207,12 @@ def repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     same one.  Words are counted from 0, and ranges may overlap.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    stretches = stored(rows.mapInArrow(_stored_stretches(least_words), "doc_id long, mark long, whole long, first int, last int"))
+    stretches = written(rows.mapInArrow(_stored_stretches(least_words), "doc_id long, mark long, whole long, first int, last int"))
     again = (
         stretches.groupBy("mark").agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("differ"))
         .where("n > 1").select("mark", "differ")
     )
-    matched = stored(stretches.join(stored(again), "mark").drop("mark"))
+    matched = written(stretches.join(stored(again), "mark").drop("mark"))
     first = F.min(F.struct("doc_id", "first")).alias("origin")
     origins = stored(matched.groupBy("whole").agg(first, F.count("*").alias("n"), F.first("differ").alias("differ")))
     whole = _later(matched.drop("differ"), origins.where("n > 1").select("whole", "origin"), least_words)
@@ -220,7 +220,7 @@ def repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     if bits is None:
         return whole
     chosen = docs.sparkSession.sparkContext.broadcast(bits)
-    windows = stored(rows.mapInArrow(_chosen_windows(least_words, chosen), "doc_id long, whole long, first int, last int"))
+    windows = written(rows.mapInArrow(_chosen_windows(least_words, chosen), "doc_id long, whole long, first int, last int"))
     origins = stored(windows.groupBy("whole").agg(first, F.count("*").alias("n")).where("n > 1").drop("n"))
     return whole.union(_later(windows, origins, least_words))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from climetrics.session import checkpoint_root
+from climetrics.session import checkpoint_root, work_dir
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -15,3 +15,10 @@ def stored(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def written(df: DataFrame) -> DataFrame:
+    """``df`` computed once as a Parquet table in the checkpoint folder, which takes less room for many short rows."""
+    path = work_dir(df.sparkSession, "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
