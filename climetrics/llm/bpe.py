@@ -1,8 +1,9 @@
 """Byte-pair encoding by a tokenization automaton, and decoding by its arc labels.
 
-The merges are compiled into a deterministic automaton over tokens, following
-Berglund, Martens and van der Merwe, "Constructing a BPE Tokenization DFA" (2024).
-It starts with one state that has an arc for every byte.  Each merge (u, v)
+The merges define a deterministic automaton over tokens, following Berglund, Martens
+and van der Merwe, "Constructing a BPE Tokenization DFA" (2024).  It is not built as a whole:
+whether an arc is left is worked out from the merges when a text first needs it.
+The automaton starts with one state that has an arc for every byte.  Each merge (u, v)
 changes it by a small gadget: the state behind u loses its arc for v, and every
 state with an arc for u gets one for the merged token, which leads where v led.
 After all merges the automaton accepts exactly the token sequences that merging
