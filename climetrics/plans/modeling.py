@@ -357,11 +357,10 @@ def low_event_report(scored_test: DataFrame, threshold: Column) -> DataFrame:
 
 
 def feature_importances(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    """Forest importance of each feature (fitted on the training rows), summing to 1."""
-    train = rows.where(F.col("side") == "train")
-    pipe, _ = forest_pipeline()
-    forest = pipe.fit(train).stages[-1]
-    imp = forest.featureImportances.toArray()
+    """Importance of each feature in the forest trained for these rows, summing to 1."""
+    trained = trained_models(rows, with_cv=False)
+    trained.release()
+    imp = trained.models["random_forest"].stages[-1].featureImportances.toArray()
     total = float(imp.sum()) or 1.0
     return spark.createDataFrame(
         [(f, float(v) / total) for f, v in zip(FEATURES, imp)], "feature string, importance double"
@@ -369,11 +368,10 @@ def feature_importances(spark: SparkSession, rows: DataFrame) -> DataFrame:
 
 
 def single_model_report(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
-    """Fit one model family on the training rows and report its settings and test scores."""
-    pipe, _ = model_family(name)
-    model = pipe.fit(rows.where(F.col("side") == "train"))
-    m = _scalars(regression_metrics(model.transform(rows.where(F.col("side") == "test"))))
-    stage = model.stages[-1]
+    """Settings and test scores of one of the models trained for these rows."""
+    trained = trained_models(rows, with_cv=False)
+    trained.release()
+    m, stage = trained.scores[name], trained.models[name].stages[-1]
     if name == "random_forest":
         settings = f"trees={stage.getNumTrees}, depth={stage.getOrDefault('maxDepth')}"
     elif name == "boosted_trees":
