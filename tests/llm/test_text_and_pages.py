@@ -84,6 +84,39 @@ def test_a_layout_name_does_not_hide_the_article(tag):
     assert main_text(f"{menu}{article}{comments}") == text
 
 
+# Pages and comments below are made up for the tests.
+SENTENCE = "The first paragraph has quite a few words about the weather."
+COMMENT = "<p>{}</p><p>I liked this article very much, thank you for it.</p>"
+REPLIES = "".join(f'<div class="c c{k}">{COMMENT.format(name)}<a href="#">Reply</a></div>' for k, name in enumerate(["Ann", "Bob"]))
+
+
+@pytest.mark.parametrize(
+    "part, text",
+    [
+        ('<ul><li><a href="x">Source one</a></li><li><a href="y">Source two</a></li></ul>', ["Source one", "Source two"]),
+        ('<div class="share-price"><p>It rose to 42 dollars.</p></div>', ["It rose to 42 dollars."]),
+        ('<p class="search-result-note">Notes on the results.</p>', ["Notes on the results."]),
+        ('<div class="share-links"><a href="x">Post this</a></div>', []),
+        ('<div class="newsletter-box"><p>Sign up to our letter today, it is free.</p></div>', []),
+        (f'<section id="responses">{COMMENT.format("Ann")}</section>', []),
+        (f"<div>{REPLIES}</div>", []),
+    ],
+)
+def test_names_inside_an_article_need_evidence(part, text):
+    page = f'<nav><a href="/">Home</a></nav><article><h1>Title</h1><p>{SENTENCE}</p>{part}<p>{SENTENCE}</p></article>'
+    assert main_text(page).split("\n") == ["Title", SENTENCE, *text, SENTENCE]
+
+
+@pytest.mark.parametrize("comments", [f'<section id="responses">{COMMENT.format("Ann")}</section>', f"<div>{REPLIES}</div>", f"<section>{COMMENT.format('Ann')}</section>"])
+def test_comments_after_the_article_are_left_out(comments):
+    assert main_text(f"<article><h1>Title</h1><p>{SENTENCE}</p><p>{SENTENCE}</p></article>{comments}") == f"Title\n{SENTENCE}\n{SENTENCE}"
+
+
+@pytest.mark.parametrize("unclosed", ["<center>", '<div class="share-x">', "<td><center></b1>", "<li>a<div class=ad>"])
+def test_deep_pages_keep_their_article(unclosed):
+    assert main_text(f"<article><p>{SENTENCE}</p></article>{unclosed * 20_000}").split("\n")[0] == SENTENCE
+
+
 def test_archives_hold_equal_payloads_once(spark):
     long = "<p>ü\r\n\r\nWARC/1.1\r\n" * 20
     pages = [(7, "u", long), (3, "a b\r\nX: y", long), (5, None, "short"), (6, "u", "short"), (8, "u", None), (9, "u", "")]
