@@ -11,6 +11,7 @@ Jobs:
 * ``rankings OBS SITES OUTPUT_DIR`` - ranking and seasonal CSV reports;
 * ``dashboard OBS SITES OUTPUT`` - dashboard extract by year;
 * ``ingest LANDING OBS_OUT SITES_OUT QUARANTINE_OUT`` - landing-file ingest;
+* ``import-csv CSV_PATH OUTPUT`` - CSV files of any layout as Parquet, types inferred;
 * ``train OBS SITES OUTPUT_DIR`` - ET0 models, metrics and predictions.
 """
 
@@ -58,6 +59,9 @@ def main(argv=None) -> None:
     p.add_argument("observations_out")
     p.add_argument("sites_out")
     p.add_argument("quarantine_out")
+    p = sub.add_parser("import-csv")
+    p.add_argument("csv_path")
+    p.add_argument("output")
     p = sub.add_parser("train")
     p.add_argument("observations")
     p.add_argument("sites")
@@ -81,6 +85,8 @@ def main(argv=None) -> None:
         jobs.dashboard_extract_job(spark, args.observations, args.sites, args.output)
     elif args.job == "ingest":
         jobs.ingest_landing_job(spark, args.landing_lines, args.observations_out, args.sites_out, args.quarantine_out)
+    elif args.job == "import-csv":
+        jobs.import_csv_job(spark, args.csv_path, args.output)
     elif args.job == "train":
         jobs.low_et0_prediction_job(spark, args.observations, args.sites, args.output_dir)
 

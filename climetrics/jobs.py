@@ -16,7 +16,7 @@ from climetrics.operators import cleaning
 from climetrics.plans import climate, modeling, reporting
 from climetrics.plans.may_data import may_rows, threshold_value
 from climetrics.sources import catalog, landing, sinks
-from climetrics.sources.tables import read_observations_csv, read_sites_csv
+from climetrics.sources.tables import read_csv, read_observations_csv, read_sites_csv
 from climetrics.streaming.tables import append_new, upsert_rows
 
 
@@ -122,6 +122,11 @@ def ingest_landing_job(spark, landing_lines: str, observations_out: str, sites_o
         checked.unpersist()
 
 
+def import_csv_job(spark, csv_path: str, output: str) -> None:
+    """Turns CSV files of any layout into Parquet, with column types inferred from their values."""
+    read_csv(spark, csv_path).write.mode("overwrite").parquet(output)
+
+
 def landing_climate_report_job(
     spark, landing_path: str, output: str, quarantine: str, fmt: str = "text", years: tuple[int, int] = (0, 9999)
 ) -> None:

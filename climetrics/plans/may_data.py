@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from climetrics.functions.rounding import round_half_up
 from climetrics.operators.cleaning import typed_observations
 from climetrics.operators.districts import listed_site_ids
-from climetrics.operators.quantiles import approx_quantile, lower_quantile
+from climetrics.operators.quantiles import approx_quantile, lower_quantile_row
 
 FEATURES = ["precipitation_hours", "sunshine_duration", "wind_speed_10m_max"]
 TARGET = "et0_fao_evapotranspiration"
@@ -51,8 +51,10 @@ def low_et0_threshold(may: DataFrame, exact: bool = True) -> DataFrame:
 
     Fails with a clear error when there is no value.
     """
-    q = lower_quantile(TARGET, LOW_QUANTILE) if exact else approx_quantile(TARGET, LOW_QUANTILE)
-    out = may.agg(q.alias("threshold"), F.count(TARGET).alias("value_count"))
+    if exact:
+        out = lower_quantile_row(may, TARGET, LOW_QUANTILE).withColumnRenamed("value", "threshold")
+    else:
+        out = may.agg(approx_quantile(TARGET, LOW_QUANTILE).alias("threshold"), F.count(TARGET).alias("value_count"))
     return out.select(
         F.coalesce(_no_values_error(F.col("value_count")), F.col("threshold")).cast("double").alias("threshold"),
         "value_count",
@@ -61,7 +63,7 @@ def low_et0_threshold(may: DataFrame, exact: bool = True) -> DataFrame:
 
 def threshold_value(may: DataFrame) -> Column:
     """The exact low-ET0 threshold as a scalar-subquery column (NULL when there is no value)."""
-    return may.agg(lower_quantile(TARGET, LOW_QUANTILE).cast("double")).scalar()
+    return lower_quantile_row(may, TARGET, LOW_QUANTILE).select(F.col("value").cast("double")).scalar()
 
 
 def may_et0_range(may: DataFrame) -> DataFrame:

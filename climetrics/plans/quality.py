@@ -194,3 +194,36 @@ def site_year_completeness(obs: DataFrame) -> DataFrame:
         F.coalesce("reported_days", F.lit(0)).cast("int").alias("reported_days"),
         (F.coalesce("reported_days", F.lit(0)) / F.col("expected_days")).alias("completeness"),
     )
+
+
+def landing_feed_reconciliation(landed: DataFrame, obs: DataFrame) -> DataFrame:
+    """Whether the feed holds each landed observation: one row per site-day of ``landed``.
+
+    ``landed`` has one row per site-day with ``file_name`` and ``line_no``.  Two observations
+    agree if their weather code and all measures do, missing ones included.  ``status`` is
+    'held' if the feed's latest row of the day agrees, 'overtaken' if only earlier ones do,
+    'altered' if none does and 'missing' if the feed has no row of that day.
+    """
+    values = ["weather_code", *MEASURES]
+    feed = typed_observations(obs).select("location_id", "record_date", "ingested_at", F.struct(*values).alias("_fed"))
+    asked = landed.select("location_id", "record_date", "file_name", "line_no", F.struct(*values).alias("_landed"))
+    same = F.lit(True)
+    for name in values:
+        same = same & F.col(f"_landed.{name}").eqNullSafe(F.col(f"_fed.{name}"))
+    found = (
+        asked.join(feed, ["location_id", "record_date"], "left")
+        .groupBy("location_id", "record_date")
+        .agg(
+            F.max("ingested_at").alias("_latest"),
+            F.max(F.when(same, F.col("ingested_at"))).alias("_agreed"),
+            F.first("file_name").alias("file_name"),
+            F.first("line_no").alias("line_no"),
+        )
+    )
+    status = (
+        F.when(F.col("_latest").isNull(), "missing")
+        .when(F.col("_agreed").isNull(), "altered")
+        .when(F.col("_agreed") == F.col("_latest"), "held")
+        .otherwise("overtaken")
+    )
+    return found.select("location_id", "record_date", status.alias("status"), "file_name", "line_no")

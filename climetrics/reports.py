@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from climetrics import jobs as batch
 from climetrics.operators import cleaning, districts
-from climetrics.plans import approximate, climate, current, history, may_data, modeling, quality, rain_events, reporting, series, site_fits
+from climetrics.plans import approximate, climate, current, history, may_data, modeling, quality, rain_events, reporting, series, site_fits, soil_water
 from climetrics.plans import sites as site_analyses
 from climetrics.sources import catalog, landing
 from climetrics.streaming import jobs, releases, silences, sources
@@ -212,6 +212,10 @@ def rainy_season_onset_by_district(spark: SparkSession, data_dir: str) -> DataFr
     return series.rainy_season_onset(read_observations(spark, data_dir), read_sites(spark, data_dir))
 
 
+def soil_water_by_site_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    return soil_water.soil_water_by_site_season(_obs(spark, data_dir))
+
+
 def longest_dry_spell(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.longest_dry_spell(_obs(spark, data_dir))
 
@@ -367,6 +371,12 @@ def landing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.landing_rejects(read_landing_lines(spark, data_dir))
 
 
+def landing_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = landing.weather_rows(landing.checked_lines(read_landing_lines(spark, data_dir)))
+    landed = jobs.last_landed(rows.join(read_landing_times(spark, data_dir), "file_name"))
+    return quality.landing_feed_reconciliation(landed, _obs(spark, data_dir))
+
+
 def ingest_site_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.ingest_site_files(read_landing_lines(spark, data_dir))
 

@@ -4,17 +4,20 @@
 
 * ``observations`` - an external table over the observation files with the
   declared schema (dropping it never deletes data);
-* ``sites`` - the site list written by overwrite into the folder ``sites``
-  under the database location and registered over it, so a rerun (from
-  this or any later session) replaces its rows instead of appending;
+* ``sites`` - the site list; each load is written to a folder of its own
+  under ``sites`` in the database location, and then the table is switched to
+  it, so a rerun replaces the rows, and a load that fails leaves the old ones;
 * ``site_view`` (location_id, city_name) and ``weather_view`` (the six
   observation columns the reports read, ET0 under its short name).
 
-Every statement is safe to rerun.
+Every statement is safe to rerun.  Folders of earlier loads stay until their owner
+removes them, so queries that still read them can finish.
 """
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -37,20 +40,26 @@ def _ddl(schema) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in schema.fields)
 
 
+def _switch_table(spark: SparkSession, table: str, schema: StructType, source: str, location: str) -> None:
+    """Makes an external table read ``location``: one change of the catalog where its columns stay the same."""
+    if spark.catalog.tableExists(table):
+        if _ddl(spark.table(table).schema) == _ddl(schema):
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(table)
+            return
+        spark.sql(f"DROP TABLE {table}")
+    spark.sql(f"CREATE TABLE {table} ({_ddl(schema)}) USING {source} LOCATION '{location}'")
+
+
 def register_weather_catalog(
     spark: SparkSession, observations_path: str, sites: DataFrame, database: str = "weather"
 ) -> DataFrame:
     """Registers the weather database and returns its weather view."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    spark.sql(f"DROP TABLE IF EXISTS `{database}`.observations")
-    spark.sql(
-        f"CREATE TABLE `{database}`.observations ({_ddl(OBSERVATIONS)}) "
-        f"USING parquet LOCATION '{observations_path}'"
-    )
-    location = spark.catalog.getDatabase(database).locationUri.rstrip("/") + "/sites"
-    sites.write.mode("overwrite").parquet(location)
-    spark.sql(f"DROP TABLE IF EXISTS `{database}`.sites")
-    spark.sql(f"CREATE TABLE `{database}`.sites ({_ddl(sites.schema)}) USING parquet LOCATION '{location}'")
+    _switch_table(spark, f"`{database}`.observations", OBSERVATIONS, "parquet", observations_path)
+    location = spark.catalog.getDatabase(database).locationUri.rstrip("/") + f"/sites/{uuid4().hex}"
+    sites.write.parquet(location)
+    _switch_table(spark, f"`{database}`.sites", sites.schema, "parquet", location)
     spark.sql(
         f"CREATE OR REPLACE VIEW `{database}`.site_view AS "
         f"SELECT location_id, city_name FROM `{database}`.sites"
@@ -65,12 +74,12 @@ def register_weather_catalog(
 
 
 def _delimited_table(spark: SparkSession, rows: DataFrame, schema, path: str, table: str) -> None:
-    """Writes ``rows`` as delimited files under ``path`` and registers an external table over them."""
+    """Writes ``rows`` as delimited files to a new folder under ``path`` and makes an external table read them."""
+    location = f"{path}/{uuid4().hex}"
     text = [F.nullif(c, F.lit("")).alias(c) if t == "string" else F.col(c) for c, t in rows.dtypes]
-    rows.select(*text).write.mode("overwrite").options(**DELIMITED, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    rows.select(*text).write.options(**DELIMITED, maxRecordsPerFile=ROWS_PER_FILE).csv(location)
     options = ", ".join(f"'{k}' '{v}'" for k, v in DELIMITED.items())
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"CREATE TABLE {table} ({_ddl(schema)}) USING csv OPTIONS ({options}) LOCATION '{path}'")
+    _switch_table(spark, table, schema, f"csv OPTIONS ({options})", location)
 
 
 def register_delimited_catalog(

@@ -22,7 +22,7 @@ the number of lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from climetrics.functions.dates import usable_date
@@ -35,6 +35,8 @@ DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 WHOLE_NUMBER_TEXT = r"^[+-]?\d+\z"
 MIN_WEATHER_FIELDS = 14
 MIN_SITE_FIELDS = 8
+# The bits of Spark's increasing ids that count a task's rows; the others number the task.
+ROW_IN_TASK = (1 << 33) - 1
 
 
 def file_kind(file_name: Column) -> Column:
@@ -223,16 +225,20 @@ def inferred_landing_schema(lines: DataFrame) -> DataFrame:
 def read_landing_files(spark: SparkSession, path: str) -> DataFrame:
     """Text files under ``path`` as landing lines (file_name, line_no, line).
 
-    Each file is read whole and split on line feeds, so line numbers are
-    exact; landing files are small (about 1,500 lines), and every file is
-    read by one task in parallel with the others.
+    Spark cuts large files into splits that are read by different tasks.  A line's
+    number is its place in its split plus the lines of the splits before it, which one
+    small row per split gives; the lines themselves are not shuffled for it.
     """
-    files = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
-    numbered = files.select(
+    lines = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
-        F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "line"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().bitwiseAND(ROW_IN_TASK).alias("row"),
+        F.col("value").alias("line"),
     )
-    return numbered.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    splits = lines.groupBy("file_name", "split").agg(F.min("row").alias("first"), F.count("*").alias("n"))
+    before = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select("file_name", "split", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1).alias("start"))
+    return lines.join(starts, ["file_name", "split"]).select("file_name", (F.col("row") + F.col("start")).alias("line_no"), "line")
 
 
 def read_landing_dir(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:

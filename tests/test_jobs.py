@@ -4,6 +4,8 @@ import csv
 import glob
 import os
 
+import pytest
+
 from climetrics import jobs, reports
 from climetrics.sources import sinks
 from climetrics.plans import reporting
@@ -126,3 +128,29 @@ def test_reports_read_the_clean_table_and_prune_years(spark, data_root, tmp_path
         assert x[:5] == y[:5] and abs(x[5] - y[5]) <= 1e-9 * abs(y[5])
     plan = from_clean._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan and "year#" in plan
+
+
+def test_a_failed_site_load_leaves_the_old_table(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from climetrics.sources import catalog
+    from climetrics.sources.tables import read_sites
+
+    folder = os.path.join(data_root, "sf0.001")
+    observations, sites = os.path.join(folder, "daily_weather.parquet"), read_sites(spark, folder)
+    catalog.register_weather_catalog(spark, observations, sites, "weather_loads")
+    old = spark.table("weather_loads.sites").count()
+    broken = sites.withColumn("city_name", F.when(F.col("location_id") >= 0, F.raise_error(F.lit("made-up failure"))).cast("string"))
+    with pytest.raises(Exception, match="made-up failure"):
+        catalog.register_weather_catalog(spark, observations, broken, "weather_loads")
+    assert spark.table("weather_loads.sites").count() == old > 5
+    catalog.register_weather_catalog(spark, observations, sites.limit(5), "weather_loads")
+    assert spark.table("weather_loads.sites").count() == spark.table("weather_loads.site_view").count() == 5
+
+
+def test_csv_files_are_imported_with_inferred_types(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("id,name,depth,seen\n1,Alder,2.5,2020-01-02 03:04:05\n2,,3,\n")
+    jobs.import_csv_job(spark, str(tmp_path / "in.csv"), str(tmp_path / "out"))
+    got = spark.read.parquet(str(tmp_path / "out"))
+    assert dict(got.dtypes) == {"id": "int", "name": "string", "depth": "double", "seen": "timestamp"}
+    assert [(r["id"], r["name"], r["depth"]) for r in got.orderBy("id").collect()] == [(1, "Alder", 2.5), (2, None, 3.0)]

@@ -111,6 +111,21 @@ def test_landing_directory_splits_by_base_name(spark, tmp_path):
     assert site.city_name == "Alder, North" and site.file_name.endswith("LOCATION_a.csv")
 
 
+def test_line_numbers_hold_across_splits(spark, tmp_path):
+    texts = {f"{name}.csv": [f"{name} {k} " + "x" * (k % 50) for k in range(n)] for name, n in (("a", 3000), ("b", 40), ("c", 1))}
+    for name, text in texts.items():
+        (tmp_path / name).write_text("\n".join(text) + "\n")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        df = landing.read_landing_files(spark, str(tmp_path))
+        got = {(r.file_name.split("/")[-1], r.line_no): r.line for r in df.collect()}
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 5
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert got == {(name, k + 1): line for name, text in texts.items() for k, line in enumerate(text)}
+
+
 def test_inferred_schema_matches_the_csv_reader(spark, data_root, tmp_path):
     from pyspark.sql import functions as F
 

@@ -53,7 +53,7 @@ def test_delimited_tables_keep_every_value(spark, tmp_path):
         assert table.exceptAll(expected).isEmpty() and expected.exceptAll(table).isEmpty()
     assert [r.city_name for r in spark.table("delimited_test.sites").orderBy("location_id").collect()] == [' O"ak, ', None]
     spark.sql("DROP TABLE delimited_test.observations")
-    assert any(f.endswith(".csv") for f in os.listdir(tmp_path / "files" / "observations"))
+    assert any((tmp_path / "files" / "observations").glob("*/*.csv"))
 
 
 def test_reports_on_delimited_tables_equal_those_on_the_originals(spark, data_root, tmp_path):

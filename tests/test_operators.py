@@ -4,10 +4,11 @@ import datetime as dt
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from climetrics.functions.rounding import exact_above, exact_mean_rounded, exact_share_rounded
-from climetrics.operators.quantiles import lower_quantile
+from climetrics.operators.quantiles import lower_quantile, lower_quantile_row
 from climetrics.operators.ranking import rank_within, top_k, top_n_per_group
 from climetrics.operators.runs import consecutive_runs, run_extents
 from climetrics.operators.versions import current_rows
@@ -71,6 +72,17 @@ def test_lower_quantile_is_the_smallest_value_covering_p(spark):
         assert got == min(v for v in s if sum(1 for w in s if w <= v) * 4 >= n)
 
 
+@pytest.mark.parametrize("p", [0.0, 0.001, 0.25, 0.5, 0.999, 1.0])
+def test_lower_quantile_row_counts_only_near_the_quantile(spark, p):
+    rng = random.Random(5)
+    different = [rng.random() for _ in range(20_000)]
+    for values in (different, [round(v, 1) for v in different[:999]], [2.5], []):
+        df = spark.createDataFrame([(v,) for v in values] + [(None,)], "x double").repartition(3)
+        row = lower_quantile_row(df, "x", p, accuracy=1000).first()
+        assert row["value_count"] == len(values)
+        assert row["value"] == (sorted(values)[max(math.ceil(p * len(values)), 1) - 1] if values else None)
+
+
 def test_exact_rounding_and_comparisons(spark):
     df = spark.createDataFrame([(1, 1.005), (1, 1.005), (2, -1.005), (3, 29.9), (3, 30.1), (4, None)], "g int, x double")
     out = {
