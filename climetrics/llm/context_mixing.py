@@ -4,8 +4,8 @@ Every symbol has a Huffman code, so frequent symbols take few decisions.  Each d
 foretold from the last one, two and three symbols, which are hashed with the place in
 the code into one table of counts, and from the symbols' own frequencies.  These
 forecasts are added up as log odds (logistic mixing).  How often the contexts have been
-seen selects the weights.  They are learned from sequences that the table leaves out, and
-each sequence refines them for itself as it goes on.
+seen selects the weights.  They are learned from all sequences: a few at a time are foretold
+from the counts of all others.  Each sequence refines them for itself as it goes on.
 
 The table has a fixed number of places, so every executor can hold it.  Contexts may share
 a place; the weights then learn to trust them less.
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Callable, Iterator
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +32,11 @@ RATE = 0.02
 PRIOR = 0.3
 # Times that a context must have been seen for the next higher trust.
 SEEN = np.array([1, 4, 32])
-# One row in ASIDE_SHARE is not counted; up to ASIDE of them, of this size at most, fit the weights.
-ASIDE_SHARE = 20
-ASIDE = 1000
-ASIDE_BYTES = 10_000
+# Trust by times seen; more than the last entry's make no difference.
+_TRUST = np.digitize(np.arange(SEEN[-1] + 1), SEEN).astype(np.int8)
+# Rows are read in parts of about PART_BYTES, and a batch in PARTS of them at least.
+PART_BYTES = 1 << 18
+PARTS = 16
 _MIX = [np.uint64(k) for k in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93)]
 
 # Flat symbols of several sequences, how many each sequence has, and what is known before each starts.
@@ -64,6 +66,19 @@ def huffman_codes(counts: np.ndarray) -> tuple[list[list[tuple[int, int]]], np.n
     return codes, np.array(odds, np.float32)
 
 
+def compact(counts: np.ndarray) -> np.ndarray:
+    """Counts of both answers by place in 16 bits each; larger ones are scaled down and keep their ratio."""
+    counts = counts.reshape(-1, 2)
+    most = counts.max(axis=1, initial=1)[:, None]
+    return np.where(most > 65535, counts * (65535 / most), counts).astype(np.uint16)
+
+
+def _at(table: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How often each place saw a no and a yes."""
+    both = table.view(np.uint32).ravel()[place]
+    return (both & np.uint32(65535)).astype(np.float32), (both >> np.uint32(16)).astype(np.float32)
+
+
 class ContextModel:
     """Codes of all symbols, and what their contexts foretell once ``learn`` was called."""
 
@@ -73,19 +88,22 @@ class ContextModel:
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.nodes = np.array([node for code in codes for node, _ in code], np.int32)
         self.answers = np.array([answer for code in codes for _, answer in code], np.int8)
-        self.forecast = np.zeros(1 << PLACE_BITS, np.float32)
-        self.trust = np.zeros(1 << PLACE_BITS, np.int8)
-        # Until they are learned, a sequence goes by the symbols' own odds.
-        self.weights = np.zeros(((len(SEEN) + 1) ** 2, ORDERS + 1), np.float32)
-        self.weights[:, 0] = 1
+        self.counts = np.zeros((1 << PLACE_BITS, 2), np.uint16)
+        # Until weights are learned, a sequence goes by the symbols' own odds.  Per set of weights
+        # this holds the equations that they solve: a matrix, and the right side as its last column.
+        self.equations = np.tile(np.eye(ORDERS + 1, ORDERS + 2), ((len(SEEN) + 1) ** 2, 1, 1))
+        self.equations[:, 0, -1] = 1
+        self.add_equations(np.zeros_like(self.equations))
 
     def learn(self, counts: np.ndarray) -> ContextModel:
         """Takes in the counts of both answers at every place of the table."""
-        no, yes = (c.astype(np.float32) for c in counts.reshape(-1, 2).T)
-        self.forecast = np.log((yes + np.float32(PRIOR)) / (no + np.float32(PRIOR)))
-        self.trust = np.digitize(no + yes, SEEN).astype(np.int8)
+        self.counts = compact(counts)
         return self
 
+    def add_equations(self, more: np.ndarray) -> None:
+        self.equations = self.equations + more
+        self.weights = np.linalg.solve(self.equations[..., :-1], self.equations[..., -1:])[..., 0].astype(np.float32)
+
     def _decisions(self, sequences: Sequences) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
         """Position, node and answer of every decision, and its place in the table by order."""
         symbols, sizes, known = sequences
@@ -102,36 +120,56 @@ class ContextModel:
             context = (context ^ before) * _MIX[0] + _MIX[1]
             context ^= context >> np.uint64(29)
             mixed = (context[position] ^ nodes.astype(np.uint64)) * _MIX[2]
-            places.append((mixed >> np.uint64(64 - PLACE_BITS)).astype(np.int64))
+            places.append((mixed >> np.uint64(64 - PLACE_BITS)).view(np.int64))
         return position, nodes, self.answers[at], places
 
     def count(self, sequences: Sequences, total: np.ndarray) -> np.ndarray:
         """Adds to ``total`` how often each place of the table saw each answer."""
         _, _, answers, places = self._decisions(sequences)
         for place in places:
-            np.add.at(total, place * 2 + answers, 1)
+            np.add.at(total, place * 2 + answers, total.dtype.type(1))
         return total
 
-    def _inputs(self, nodes: np.ndarray, places: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """The log odds that each order gives, and the weights to take: by the trust in the longest contexts."""
+    def _inputs(self, nodes: np.ndarray, places: list[np.ndarray], own: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The log odds that each order gives, and the weights to take: by the trust in the longest contexts.
+
+        Counts in ``own`` are left out.
+        """
         odds = np.empty((len(nodes), ORDERS + 1), np.float32)
-        for k, column in enumerate((self.odds[nodes], *(self.forecast[p] for p in places))):
-            odds[:, k] = column
-        return odds, self.trust[places[-1]].astype(np.int64) * (len(SEEN) + 1) + self.trust[places[-2]]
+        odds[:, 0] = self.odds[nodes]
+        trust = []
+        for order, place in enumerate(places, 1):
+            no, yes = _at(self.counts, place)
+            if own is not None:
+                no, yes = (np.maximum(known - mine, 0) for known, mine in zip((no, yes), _at(own, place)))
+            odds[:, order] = np.log((yes + np.float32(PRIOR)) / (no + np.float32(PRIOR)))
+            if order >= ORDERS - 1:
+                trust.append(_TRUST[np.minimum(no + yes, SEEN[-1]).astype(np.int8)])
+        return odds, trust[-1] * np.int8(len(SEEN) + 1) + trust[-2]
 
     def fit_weights(self, sequences: Sequences, rounds: int = 8) -> ContextModel:
-        """Learns the weights from sequences that were not counted, by Newton's method."""
+        """Learns the weights from sequences that were counted, by Newton's method.
+
+        They are foretold from the counts of all others.  Later calls add to what earlier ones found.
+        """
         _, nodes, answers, places = self._decisions(sequences)
-        odds, gate = self._inputs(nodes, places)
-        for k in range(len(self.weights)):
-            x, y = odds[gate == k].T.astype(float), answers[gate == k]
-            weights = self.weights[k].astype(float)
-            for _ in range(rounds if len(y) else 0):
-                p = 1 / (1 + np.exp(-np.clip(weights @ x, -15, 15)))
-                # A pull to the first weights keeps those that few decisions show.
-                slope = x @ (y - p) - (weights - self.weights[k])
-                weights += np.linalg.solve((x * (p * (1 - p))) @ x.T + np.eye(len(x)), slope)
-            self.weights[k] = weights
+        own = np.zeros(2 << PLACE_BITS, np.uint32)
+        for place in places:
+            np.add.at(own, place * 2 + answers, np.uint32(1))
+        odds, gate = self._inputs(nodes, places, np.minimum(own, 65535).astype(np.uint16))
+        order = np.argsort(gate, kind="stable")
+        odds, answers = odds[order], answers[order].astype(np.float32)
+        ends = np.cumsum(np.bincount(gate, minlength=len(self.weights)))
+        more = np.zeros_like(self.equations)
+        for k, (start, end) in enumerate(zip([0, *ends[:-1]], ends)):
+            x, y, weights = odds[start:end], answers[start:end], self.weights[k]
+            for _ in range(rounds if end > start else 0):
+                p = 1 / (1 + np.exp(-np.clip(x @ weights, -15, 15)))
+                more[k, :, :-1] = x.T @ (x * (p * (1 - p))[:, None])
+                more[k, :, -1] = more[k, :, :-1] @ weights + x.T @ (y - p)
+                both = self.equations[k] + more[k]
+                weights = np.linalg.solve(both[:, :-1], both[:, -1]).astype(np.float32)
+        self.add_equations(more)
         return self
 
     def bits(self, sequences: Sequences) -> np.ndarray:
@@ -145,7 +183,8 @@ class ContextModel:
         weights = np.tile(self.weights, (len(sizes), 1))
         sign = (2 * answers - 1).astype(np.float32)
         total = np.zeros(len(sizes))
-        order = np.argsort(block.astype(np.int32), kind="stable")
+        # Small types sort in linear time.
+        order = np.argsort(block.astype(np.min_scalar_type(block.max(initial=0))), kind="stable")
         start = 0
         for end in np.cumsum(np.bincount(block)).tolist():
             now = order[start:end]
@@ -160,31 +199,37 @@ class ContextModel:
         return total
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    step = max(1, batch.num_rows // max(PARTS, batch.nbytes // PART_BYTES))
+    return (batch.slice(start, step) for start in range(0, batch.num_rows, step))
+
+
 def fitted_contexts(df: DataFrame, model: ContextModel, read: Callable[[pa.RecordBatch], Sequences]) -> ContextModel:
-    """The model with contexts counted over the rows of ``df`` and weights learned from a few rows set aside.
+    """The model with contexts counted over all rows of ``df`` and weights learned from all of them.
 
-    Rows are set aside by a hash of their first column, so that equal ones stay together: one in
-    ASIDE_SHARE, of which at most ASIDE rows are used.
+    Each task learns from its own rows; what the tasks found is added up.
     """
-    share = F.pmod(F.xxhash64(df.columns[0]), F.lit(ASIDE_SHARE))
-    model.learn(count_contexts(df.where(share > 0), model, read))
+    model.learn(count_contexts(df, model, read))
     shared = df.sparkSession.sparkContext.broadcast(model)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [read(batch) for batch in batches]
-        if parts:
-            weights = shared.value.fit_weights(tuple(map(np.concatenate, zip(*parts)))).weights
-            yield pa.RecordBatch.from_arrays([pa.array(weights.ravel().astype(float))], names=["weight"])
-
-    short = (share == 0) & (F.octet_length(df.columns[0]) <= ASIDE_BYTES)
-    rows = df.where(short).limit(ASIDE).coalesce(1).mapInArrow(fit, "weight double").collect()
-    if rows:
-        model.weights = np.array([r["weight"] for r in rows], np.float32).reshape(model.weights.shape)
+        mine, rounds = copy(shared.value), 8
+        for batch in batches:
+            for part in _parts(batch):
+                mine.fit_weights(read(part), rounds)
+                rounds = 1
+        found = mine.equations - shared.value.equations
+        yield pa.RecordBatch.from_arrays([pa.array([found.tobytes()])], names=["equations"])
+
+    # One row of a few kilobytes per task.
+    for row in df.mapInArrow(fit, "equations binary").collect():
+        model.add_equations(np.frombuffer(row["equations"]).reshape(model.equations.shape))
+    shared.unpersist()
     return model
 
 
 def count_contexts(df: DataFrame, model: ContextModel, read: Callable[[pa.RecordBatch], Sequences]) -> np.ndarray:
-    """The table of counts over all sequences that ``read`` finds in the rows of ``df``.
+    """The compact table of counts over all sequences that ``read`` finds in the rows of ``df``.
 
     Each task sends its own table in pieces, which are added up piece by piece.
     """
@@ -192,16 +237,16 @@ def count_contexts(df: DataFrame, model: ContextModel, read: Callable[[pa.Record
     size = (2 << PLACE_BITS) // PIECES
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(2 << PLACE_BITS, np.int64)
+        total = np.zeros(2 << PLACE_BITS, np.uint32)
         for batch in batches:
-            for start in range(0, batch.num_rows, 2000):
-                shared.value.count(read(batch.slice(start, 2000)), total)
+            for part in _parts(batch):
+                shared.value.count(read(part), total)
         for piece in np.flatnonzero(total.reshape(PIECES, size).any(axis=1)).tolist():
             part = total[piece * size : (piece + 1) * size]
             # Nearly all counts are small and take a few bits each once compressed.
             large = np.flatnonzero(part > 255)
             small = pa.compress(np.minimum(part, 255).astype(np.uint8).tobytes(), "zstd", asbytes=True)
-            columns = small, large.tobytes(), part[large].tobytes()
+            columns = small, large.tobytes(), part[large].astype(np.int64).tobytes()
             yield pa.RecordBatch.from_arrays([pa.array([piece]), *(pa.array([c]) for c in columns)], names=["piece", "small", "places", "large"])
 
     def add(table: pa.Table) -> pa.Table:
@@ -210,10 +255,10 @@ def count_contexts(df: DataFrame, model: ContextModel, read: Callable[[pa.Record
             part = np.frombuffer(pa.decompress(small, size, "zstd"), np.uint8).astype(np.int64)
             part[np.frombuffer(places, np.int64)] = np.frombuffer(large, np.int64)
             total += part
-        return pa.table({"piece": table.column("piece").slice(0, 1), "counts": pa.array([total.tobytes()])})
+        return pa.table({"piece": table.column("piece").slice(0, 1), "counts": pa.array([compact(total).tobytes()])})
 
     parts = df.mapInArrow(partial, "piece long, small binary, places binary, large binary")
-    table = np.zeros((PIECES, size), np.int64)
+    table = np.zeros((PIECES, size), np.uint16)
     for row in parts.groupBy("piece").applyInArrow(add, "piece long, counts binary").toLocalIterator():
-        table[row["piece"]] = np.frombuffer(row["counts"], np.int64)
+        table[row["piece"]] = np.frombuffer(row["counts"], np.uint16)
     return table.ravel()

@@ -5,7 +5,9 @@ import random
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from climetrics.llm import context_mixing
 from climetrics.llm import language_model as lm
 from climetrics.llm.context_mixing import PLACE_BITS, ContextModel
 
@@ -72,3 +74,37 @@ def test_forecasts_of_all_symbols_add_up_to_one():
     before = model.bits(sequences([start]))[0]
     after = model.bits(sequences([np.append(start, s) for s in range(5)]))
     assert math.isclose(sum(2 ** (before - after)), 1, rel_tol=1e-4)
+
+
+def test_every_text_is_counted_and_teaches_the_weights(spark):
+    rng = np.random.default_rng(5)
+    rows = [rng.integers(0, 5, 50).astype(np.uint8).tobytes() for _ in range(60)]
+    df = spark.createDataFrame([(r,) for r in rows], "text binary").coalesce(1)
+
+    def read(batch):
+        texts = [np.frombuffer(t, np.uint8) for t in batch.column(0).to_pylist()]
+        return np.concatenate(texts).astype(np.int64), np.array([len(t) for t in texts]), np.zeros(len(texts), int)
+
+    def fitted(frame):
+        return context_mixing.fitted_contexts(frame, ContextModel(np.array([50, 20, 5, 1, 1])), read)
+
+    model = fitted(df)
+    symbols = np.frombuffer(b"".join(rows), np.uint8)
+    assert model.counts.sum() == context_mixing.ORDERS * model.lengths[symbols].sum()
+    # Each decision adds to the equations of one set of weights, so all texts leave a trace there.
+    for k in (0, 30, 59):
+        other = fitted(df.where(F.col("text") != rows[k]))
+        assert other.counts.sum() < model.counts.sum() and not np.array_equal(other.equations, model.equations)
+
+
+def test_weights_learn_from_counts_of_other_texts_only():
+    model = ContextModel(np.array([3, 2, 1]))
+    one = np.array([0, 1, 2, 1, 0] * 20), np.array([100]), np.array([0])
+    model.learn(model.count(one, np.zeros(2 << PLACE_BITS, int)))
+    before = model.weights.copy()
+    # Without its own counts, the only text has no contexts to trust.
+    assert np.array_equal(model.fit_weights(one).weights[1:], before[1:]) and (model.weights[0] != before[0]).any()
+
+
+def test_large_counts_keep_their_ratio():
+    assert context_mixing.compact(np.array([3, 0, 65535, 7, 10**9, 10**8])).tolist() == [[3, 0], [65535, 7], [65535, 6553]]
