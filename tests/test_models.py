@@ -194,6 +194,18 @@ def test_counts_without_may_values_are_zero(spark):
     assert (counts.may_rows, counts.complete_rows, counts.below_threshold, counts.at_or_below_threshold) == (1, 0, 0, 0)
 
 
+def test_training_rows_are_stored_in_few_partitions(spark):
+    rows = spark.range(1000).select(F.col("id").alias("location_id"), F.lit("1/5/2016").alias("record_date"))
+    expected = {1: 1, 50_001: 2, 600_000: 12, 2_400_000: 12, 8_000_000: 40}
+    for count, partitions in expected.items():
+        kept = modeling.training_rows(rows, count)
+        assert kept.rdd.getNumPartitions() == partitions
+        # Nothing of how the rows came about is left for the tasks to report on.
+        assert "Exchange" not in kept._jdf.queryExecution().toString() and "Range" not in kept._jdf.queryExecution().toString()
+        assert sorted(r.location_id for r in kept.collect()) == list(range(1000))
+        kept.unpersist()
+
+
 def test_trained_models_are_reused_for_the_same_rows(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     may = may_data.may_rows(read_observations(spark, d), read_sites(spark, d))
