@@ -222,3 +222,45 @@ def test_trained_models_are_reused_for_the_same_rows(spark, data_root):
     )
     changed = rows.where(F.col("location_id") != rows.first().location_id)
     assert modeling.rows_fingerprint(changed) != modeling.rows_fingerprint(rows)
+
+
+def made_up_rows(spark, count):
+    """Rows with 25 x 20 x 1 different feature values, made up for these tests."""
+    return spark.range(count).select(
+        F.col("id").alias("location_id"),
+        F.lit("1/5/2016").alias("record_date"),
+        (F.col("id") % 25).cast("double").alias("precipitation_hours"),
+        (F.floor(F.col("id") / 25) % 20 * 1000.5).cast("double").alias("sunshine_duration"),
+        F.lit(3.0).alias("wind_speed_10m_max"),
+        (F.col("id") % 25 * 0.1 + F.pow(F.floor(F.col("id") / 25) % 20 - 7, 2) * 0.03 + F.pmod(F.hash("id"), F.lit(100)) * 0.01).alias("et0"),
+    )
+
+
+def test_trees_learn_the_same_from_alike_rows(spark, monkeypatch):
+    rows = made_up_rows(spark, 3000).persist()
+    pipe, _ = modeling.boosted_pipeline(rounds=3, depth=3)
+    one = [r.prediction for r in pipe.fit(rows).transform(rows).orderBy("location_id").collect()]
+    monkeypatch.setattr(modeling, "MANY_ROWS", 100)
+    two = [r.prediction for r in modeling.fit_pipeline(pipe, rows, 3000).transform(rows).orderBy("location_id").collect()]
+    assert len(set(one)) > 5 and np.allclose(one, two, atol=1e-6)
+    forest = modeling.fit_pipeline(modeling.forest_pipeline(trees=5, depth=4)[0], rows, 3000).transform(rows)
+    found = modeling.regression_metrics(forest).first()
+    assert found.r2 > 0
+    rows.unpersist()
+
+
+def test_alike_rows_stand_for_all_rows_and_do_not_grow_with_them(spark):
+    for count in (5000, 20_000):
+        rows = made_up_rows(spark, count)
+        alike = modeling.alike_rows(rows, modeling.feature_bins(rows))
+        total = alike.agg(F.count("*").alias("n"), F.sum("weight").alias("rows"), F.sum(F.col("weight") * F.col("et0")).alias("et0")).first()
+        assert (total.n, total.rows) == (500, count)
+        assert math.isclose(total.et0, rows.agg(F.sum("et0")).first()[0], rel_tol=1e-9)
+
+
+def test_bins_hold_about_as_many_rows_each(spark):
+    rows = made_up_rows(spark, 32_000).withColumn("sunshine_duration", F.greatest(F.col("location_id") - 16_000, F.lit(0)).cast("double"))
+    bins = modeling.feature_bins(rows)
+    sizes = [r["count"] for r in bins.transform(rows).groupBy("sunshine_duration_bin").count().orderBy("sunshine_duration_bin").collect()]
+    # Half of the values are zero and cannot be told apart.
+    assert sizes[0] == 16_001 and len(sizes) == 17 and all(900 < n < 1100 for n in sizes[1:])
