@@ -75,8 +75,10 @@ def compact(counts: np.ndarray) -> np.ndarray:
 
 def _at(table: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How often each place saw a no and a yes."""
-    both = table.view(np.uint32).ravel()[place]
-    return (both & np.uint32(65535)).astype(np.float32), (both >> np.uint32(16)).astype(np.float32)
+    # One look at memory finds both counts.
+    pair, bits = np.dtype(f"u{2 * table.itemsize}").type, 8 * table.itemsize
+    both = table.view(pair).ravel()[place]
+    return (both & pair((1 << bits) - 1)).astype(np.float32), (both >> pair(bits)).astype(np.float32)
 
 
 class ContextModel:
@@ -156,7 +158,7 @@ class ContextModel:
         own = np.zeros(2 << PLACE_BITS, np.uint32)
         for place in places:
             np.add.at(own, place * 2 + answers, np.uint32(1))
-        odds, gate = self._inputs(nodes, places, np.minimum(own, 65535).astype(np.uint16))
+        odds, gate = self._inputs(nodes, places, own)
         order = np.argsort(gate, kind="stable")
         odds, answers = odds[order], answers[order].astype(np.float32)
         ends = np.cumsum(np.bincount(gate, minlength=len(self.weights)))
