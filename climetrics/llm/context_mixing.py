@@ -8,7 +8,8 @@ seen selects the weights.  They are learned from all sequences: a few at a time
 from the counts of all others.  Each sequence refines them for itself as it goes on.
 
 The table has a fixed number of places, so every executor can hold it.  Contexts may share
-a place; the weights then learn to trust them less.
+a place; the weights then learn to trust them less.  Up to ``LEVELS`` decisions in a row on the
+same symbol have their places side by side, as most of the time goes to reaching memory.
 """
 
 from __future__ import annotations
@@ -32,10 +33,10 @@ RATE = 0.02
 PRIOR = 0.3
 # Times that a context must have been seen for the next higher trust.
 SEEN = np.array([1, 4, 32])
-# Trust by times seen; more than the last entry's make no difference.
-_TRUST = np.digitize(np.arange(SEEN[-1] + 1), SEEN).astype(np.int8)
-# Rows are read in parts of about PART_BYTES, and a batch in PARTS of them at least.
-PART_BYTES = 1 << 18
+# Decisions whose places, 2 ** LEVELS - 1 at most, stand together in the table.
+LEVELS = 4
+# Sequences are worked on in parts of about PART_SYMBOLS, and a batch of rows in PARTS of them at least.
+PART_SYMBOLS = 1 << 15
 PARTS = 16
 _MIX = [np.uint64(k) for k in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93)]
 
@@ -81,6 +82,15 @@ def _at(table: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (both & pair((1 << bits) - 1)).astype(np.float32), (both >> pair(bits)).astype(np.float32)
 
 
+def _log_odds(no: np.ndarray, yes: np.ndarray) -> np.ndarray:
+    return np.log((yes + np.float32(PRIOR)) / (no + np.float32(PRIOR)))
+
+
+def _trust(times: np.ndarray) -> np.ndarray:
+    """0 to 3, by how often a context was seen."""
+    return sum((times >= least).view(np.int8) for least in SEEN.astype(np.float32))
+
+
 class ContextModel:
     """Codes of all symbols, and what their contexts foretell once ``learn`` was called."""
 
@@ -90,7 +100,14 @@ class ContextModel:
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.nodes = np.array([node for code in codes for node, _ in code], np.int32)
         self.answers = np.array([answer for code in codes for _, answer in code], np.int8)
-        self.counts = np.zeros((1 << PLACE_BITS, 2), np.uint16)
+        # Where each decision stands below the first one of its group, numbered like a heap.
+        level = (np.arange(len(self.nodes)) - np.repeat(self.starts, self.lengths)) % LEVELS
+        self.groups = self.nodes[np.arange(len(self.nodes)) - level].astype(np.uint64)
+        self.below = np.ones(len(self.nodes), np.int64)
+        for k in range(1, LEVELS):
+            at = np.flatnonzero(level == k)
+            self.below[at] = self.below[at - 1] * 2 + self.answers[at - 1]
+        self.counts, self.forecasts = np.zeros((1 << PLACE_BITS, 2), np.uint16), None
         # Until weights are learned, a sequence goes by the symbols' own odds.  Per set of weights
         # this holds the equations that they solve: a matrix, and the right side as its last column.
         self.equations = np.tile(np.eye(ORDERS + 1, ORDERS + 2), ((len(SEEN) + 1) ** 2, 1, 1))
@@ -99,31 +116,40 @@ class ContextModel:
 
     def learn(self, counts: np.ndarray) -> ContextModel:
         """Takes in the counts of both answers at every place of the table."""
-        self.counts = compact(counts)
+        self.counts, self.forecasts = compact(counts), None
         return self
 
     def add_equations(self, more: np.ndarray) -> None:
         self.equations = self.equations + more
         self.weights = np.linalg.solve(self.equations[..., :-1], self.equations[..., -1:])[..., 0].astype(np.float32)
 
-    def _decisions(self, sequences: Sequences) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
-        """Position, node and answer of every decision, and its place in the table by order."""
+    def _decisions(self, sequences: Sequences, order: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+        """Position, node and answer of every decision, and its place in the table by number of symbols before.
+
+        ``order`` rearranges the symbols, whose contexts stay those of their sequence.
+        """
         symbols, sizes, known = sequences
-        lengths = self.lengths[symbols]
+        lengths = self.lengths[symbols[order]]
         position = np.repeat(np.arange(len(symbols)), lengths)
-        at = np.arange(len(position)) + np.repeat(self.starts[symbols] - np.cumsum(lengths) + lengths, lengths)
-        nodes = self.nodes[at]
+        at = (self.starts[symbols[order]] - np.cumsum(lengths) + lengths).take(position)
+        at += np.arange(len(position))
+        groups, below = self.groups.take(at), self.below.take(at)
         inside = np.arange(len(symbols)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         known = np.repeat(known, sizes).astype(np.uint64)
         places, context = [], np.zeros(len(symbols), np.uint64)
-        for order in range(1, ORDERS + 1):
+        for number in range(1, ORDERS + 1):
             before = known.copy()
-            before[order:] = np.where(inside[order:] < order, known[order:], ~symbols[:-order].astype(np.uint64))
+            before[number:] = np.where(inside[number:] < number, known[number:], ~symbols[:-number].astype(np.uint64))
             context = (context ^ before) * _MIX[0] + _MIX[1]
             context ^= context >> np.uint64(29)
-            mixed = (context[position] ^ nodes.astype(np.uint64)) * _MIX[2]
-            places.append((mixed >> np.uint64(64 - PLACE_BITS)).view(np.int64))
-        return position, nodes, self.answers[at], places
+            mixed = context[order].take(position)
+            mixed ^= groups
+            mixed *= _MIX[2]
+            mixed >>= np.uint64(64 - PLACE_BITS)
+            place = mixed.view(np.int64)
+            place ^= below
+            places.append(place)
+        return position, self.nodes.take(at), self.answers.take(at), places
 
     def count(self, sequences: Sequences, total: np.ndarray) -> np.ndarray:
         """Adds to ``total`` how often each place of the table saw each answer."""
@@ -132,43 +158,43 @@ class ContextModel:
             np.add.at(total, place * 2 + answers, total.dtype.type(1))
         return total
 
-    def _inputs(self, nodes: np.ndarray, places: list[np.ndarray], own: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The log odds that each order gives, and the weights to take: by the trust in the longest contexts.
-
-        Counts in ``own`` are left out.
-        """
-        odds = np.empty((len(nodes), ORDERS + 1), np.float32)
-        odds[:, 0] = self.odds[nodes]
-        trust = []
-        for order, place in enumerate(places, 1):
-            no, yes = _at(self.counts, place)
-            if own is not None:
-                no, yes = (np.maximum(known - mine, 0) for known, mine in zip((no, yes), _at(own, place)))
-            odds[:, order] = np.log((yes + np.float32(PRIOR)) / (no + np.float32(PRIOR)))
-            if order >= ORDERS - 1:
-                trust.append(_TRUST[np.minimum(no + yes, SEEN[-1]).astype(np.int8)])
-        return odds, trust[-1] * np.int8(len(SEEN) + 1) + trust[-2]
-
-    def fit_weights(self, sequences: Sequences, rounds: int = 8) -> ContextModel:
+    def _forecasts(self) -> np.ndarray:
+        """The log odds of every place; the last two bits of each number hold its trust."""
+        if self.forecasts is None:
+            self.forecasts = np.empty(1 << PLACE_BITS, np.float32)
+            for start in range(0, 1 << PLACE_BITS, 1 << 16):
+                no, yes = _at(self.counts, np.arange(start, start + (1 << 16)))
+                bits = _log_odds(no, yes).view(np.uint32) & np.uint32(0xFFFFFFFC)
+                self.forecasts[start : start + (1 << 16)] = (bits | _trust(no + yes).view(np.uint8)).view(np.float32)
+        return self.forecasts
+
+    def fit_weights(self, sequences: Sequences, rounds: int = 8, own: np.ndarray | None = None) -> ContextModel:
         """Learns the weights from sequences that were counted, by Newton's method.
 
         They are foretold from the counts of all others.  Later calls add to what earlier ones found.
+        ``own`` is room for the sequences' own counts, which many calls can share.
         """
         _, nodes, answers, places = self._decisions(sequences)
-        own = np.zeros(2 << PLACE_BITS, np.uint32)
+        own = np.empty(2 << PLACE_BITS, np.uint32) if own is None else own
+        own.fill(0)
         for place in places:
             np.add.at(own, place * 2 + answers, np.uint32(1))
-        odds, gate = self._inputs(nodes, places, own)
+        odds, gate = [self.odds.take(nodes)], np.zeros(len(nodes), np.int8)
+        for number, place in enumerate(places, 1):
+            no, yes = (np.maximum(known - mine, 0) for known, mine in zip(_at(self.counts, place), _at(own, place)))
+            odds.append(_log_odds(no, yes))
+            if number >= ORDERS - 1:
+                gate += _trust(no + yes) * np.int8((len(SEEN) + 1) ** (number - ORDERS + 1))
         order = np.argsort(gate, kind="stable")
-        odds, answers = odds[order], answers[order].astype(np.float32)
+        odds, answers = np.stack([o.take(order) for o in odds]), answers.take(order).astype(np.float32)
         ends = np.cumsum(np.bincount(gate, minlength=len(self.weights)))
         more = np.zeros_like(self.equations)
         for k, (start, end) in enumerate(zip([0, *ends[:-1]], ends)):
-            x, y, weights = odds[start:end], answers[start:end], self.weights[k]
+            x, y, weights = odds[:, start:end], answers[start:end], self.weights[k]
             for _ in range(rounds if end > start else 0):
-                p = 1 / (1 + np.exp(-np.clip(x @ weights, -15, 15)))
-                more[k, :, :-1] = x.T @ (x * (p * (1 - p))[:, None])
-                more[k, :, -1] = more[k, :, :-1] @ weights + x.T @ (y - p)
+                p = 1 / (1 + np.exp(-np.clip(weights @ x, -15, 15)))
+                more[k, :, :-1] = (x * (p * (1 - p))) @ x.T
+                more[k, :, -1] = more[k, :, :-1] @ weights + x @ (y - p)
                 both = self.equations[k] + more[k]
                 weights = np.linalg.solve(both[:, :-1], both[:, -1]).astype(np.float32)
         self.add_equations(more)
@@ -177,33 +203,42 @@ class ContextModel:
     def bits(self, sequences: Sequences) -> np.ndarray:
         """The code length of every sequence in bits: minus the binary logarithm of its probability."""
         symbols, sizes, _ = sequences
-        position, nodes, answers, places = self._decisions(sequences)
-        odds, gate = self._inputs(nodes, places)
-        sequence = np.repeat(np.arange(len(sizes)), sizes)[position]
-        block = (np.arange(len(symbols)) - np.repeat(np.cumsum(sizes) - sizes, sizes))[position] // BLOCK
-        slot = sequence * len(self.weights) + gate
-        weights = np.tile(self.weights, (len(sizes), 1))
-        sign = (2 * answers - 1).astype(np.float32)
-        total = np.zeros(len(sizes))
-        # Small types sort in linear time.
+        block = (np.arange(len(symbols)) - np.repeat(np.cumsum(sizes) - sizes, sizes)) // BLOCK
+        # The first blocks of all sequences, then the second ones.  Small types sort in linear time.
         order = np.argsort(block.astype(np.min_scalar_type(block.max(initial=0))), kind="stable")
+        position, nodes, answers, places = self._decisions(sequences, order)
+        sequence = np.repeat(np.arange(len(sizes)), sizes)[order].take(position)
+        odds, slot = [self.odds.take(nodes)], sequence * len(self.weights)
+        for number, place in enumerate(places, 1):
+            odds.append(self._forecasts().take(place))
+            if number >= ORDERS - 1:
+                slot += (odds[-1].view(np.uint32) & np.uint32(3)) * np.uint32((len(SEEN) + 1) ** (number - ORDERS + 1))
+        weights = np.tile(self.weights, (len(sizes), 1)).T.copy()
+        sign = (2 * answers - 1).astype(np.float32)
+        logs = np.empty(len(sign), np.float32)
         start = 0
-        for end in np.cumsum(np.bincount(block)).tolist():
-            now = order[start:end]
-            mine, seen, answer = slot[now], odds[now], sign[now]
-            right = 1 / (1 + np.exp(-np.clip(np.einsum("ij,ij->i", weights[mine], seen) * answer, -15, 15)))
-            total += np.bincount(sequence[now], -np.log2(right), len(sizes))
-            if end < len(order):
+        for end in np.searchsorted(position, np.cumsum(np.bincount(block))).tolist():
+            mine, seen, answer = slot[start:end], [o[start:end] for o in odds], sign[start:end]
+            total = sum(w.take(mine) * s for w, s in zip(weights, seen))
+            right = 1 / (1 + np.exp(-np.clip(total * answer, -15, 15)))
+            logs[start:end] = np.log(right)
+            if end < len(sign):
                 error = RATE * (1 - right) * answer
-                for k in range(weights.shape[1]):
-                    weights[:, k] += np.bincount(mine, error * seen[:, k], len(weights))
+                for w, s in zip(weights, seen):
+                    w += np.bincount(mine, error * s, len(w))
             start = end
-        return total
+        return np.bincount(sequence, logs, len(sizes)) / -np.log(2)
 
 
-def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    step = max(1, batch.num_rows // max(PARTS, batch.nbytes // PART_BYTES))
-    return (batch.slice(start, step) for start in range(0, batch.num_rows, step))
+def in_parts(sequences: Sequences) -> Iterator[Sequences]:
+    """The sequences, a few at a time."""
+    symbols, sizes, known = sequences
+    ends = np.cumsum(sizes)
+    step = max(1, min(PART_SYMBOLS, len(symbols) // PARTS))
+    cuts = [0, *(np.flatnonzero(np.diff((ends - 1) // step)) + 1).tolist(), len(sizes)]
+    for start, end in zip(cuts, cuts[1:]):
+        if end > start:
+            yield symbols[ends[start] - sizes[start] : ends[end - 1]], sizes[start:end], known[start:end]
 
 
 def fitted_contexts(df: DataFrame, model: ContextModel, read: Callable[[pa.RecordBatch], Sequences]) -> ContextModel:
@@ -215,10 +250,10 @@ def fitted_contexts(df: DataFrame, model: ContextModel, read: Callable[[pa.Recor
     shared = df.sparkSession.sparkContext.broadcast(model)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mine, rounds = copy(shared.value), 8
+        mine, rounds, own = copy(shared.value), 8, np.empty(2 << PLACE_BITS, np.uint32)
         for batch in batches:
-            for part in _parts(batch):
-                mine.fit_weights(read(part), rounds)
+            for part in in_parts(read(batch)):
+                mine.fit_weights(part, rounds, own)
                 rounds = 1
         found = mine.equations - shared.value.equations
         yield pa.RecordBatch.from_arrays([pa.array([found.tobytes()])], names=["equations"])
@@ -241,8 +276,8 @@ def count_contexts(df: DataFrame, model: ContextModel, read: Callable[[pa.Record
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(2 << PLACE_BITS, np.uint32)
         for batch in batches:
-            for part in _parts(batch):
-                shared.value.count(read(part), total)
+            for part in in_parts(read(batch)):
+                shared.value.count(part, total)
         for piece in np.flatnonzero(total.reshape(PIECES, size).any(axis=1)).tolist():
             part = total[piece * size : (piece + 1) * size]
             # Nearly all counts are small and take a few bits each once compressed.

@@ -18,11 +18,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from climetrics.llm.context_mixing import ContextModel, Sequences, fitted_contexts
+from climetrics.llm.context_mixing import ContextModel, Sequences, fitted_contexts, in_parts
 from climetrics.llm.storage import stored
 from climetrics.session import work_dir
 
@@ -31,7 +32,8 @@ SHARED_SYMBOLS = 256
 # Words whose counts every executor holds; they have at most LONGEST bytes.
 FREQUENT = 1 << 17
 LONGEST = 40
-ROWS_AT_ONCE = 400
+# Texts are split into words up to about this many bytes at once.
+BYTES_AT_ONCE = 1 << 23
 # New words are as likely as if a text had so many of them at each shared symbol already.
 FIRST_PLACES = 64
 END = OWN_SYMBOLS + SHARED_SYMBOLS
@@ -43,33 +45,58 @@ def words_of(text: bytes | None) -> list[bytes]:
     return text.lower().split() if text else []
 
 
-def shared_symbol(word: bytes) -> int:
-    return OWN_SYMBOLS + (31 * word[-1] + word[-2:][0]) % SHARED_SYMBOLS
+def shared_symbols(words: pa.Array) -> np.ndarray:
+    """The symbol that each word shares with others by its last two bytes; no word is empty."""
+    if not len(words):
+        return np.zeros(0, np.int64)
+    ends = np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words) + 1]
+    data = np.frombuffer(words.buffers()[2] or b"", np.uint8)
+    last, before = data[ends[1:] - 1], data[np.maximum(ends[1:] - 2, ends[:-1])]
+    return OWN_SYMBOLS + (31 * last.astype(np.int64) + before) % SHARED_SYMBOLS
+
+
+@dataclass
+class _Words:
+    """The words of several texts in a row: the number of each one's text, and its place among the frequent words or -1."""
+
+    words: pa.Array
+    text: np.ndarray
+    places: np.ndarray
+    texts: int
 
 
 @dataclass
 class _Frequent:
     """Symbol, count and bits within the symbol of the most frequent words."""
 
-    index: dict[bytes, int]
+    names: pa.Array
     symbols: np.ndarray
     counts: np.ndarray
     bits: np.ndarray
 
-    def places(self, texts: list[bytes | None]) -> tuple[list[list[bytes]], list[np.ndarray]]:
-        """The words of each text, and their places here or -1."""
-        words = [words_of(t) for t in texts]
-        get = self.index.get
-        return words, [np.array([get(w, -1) for w in text], np.int64) for text in words]
+    def find(self, texts: pa.Array) -> _Words:
+        lists = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null(b"").view(pa.string())))
+        words = lists.flatten()
+        text = np.repeat(np.arange(len(texts)), np.diff(lists.offsets.to_numpy()))
+        # White space at an end of a text leaves an empty word there.
+        filled = pc.greater(pc.binary_length(words), 0)
+        words, text = words.filter(filled), text[filled.to_numpy(zero_copy_only=False)]
+        places = pc.index_in(words, value_set=self.names).fill_null(-1).to_numpy().astype(np.int64)
+        return _Words(words.view(pa.binary()), text, places, len(texts))
+
+    def sequences(self, found: _Words) -> Sequences:
+        symbols = self.symbols[found.places]
+        rare = np.flatnonzero(found.places < 0)
+        symbols[rare] = shared_symbols(found.words.take(pa.array(rare)))
+        with_ends = np.full(len(symbols) + found.texts, END, np.int64)
+        with_ends[np.arange(len(symbols)) + found.text] = symbols
+        return with_ends, np.bincount(found.text, minlength=found.texts) + 1, np.zeros(found.texts, np.int64)
 
-    def sequences(self, words: list[list[bytes]], places: list[np.ndarray]) -> Sequences:
-        symbols = []
-        for text, place in zip(words, places):
-            mine = self.symbols[place]
-            for k in np.flatnonzero(place < 0).tolist():
-                mine[k] = shared_symbol(text[k])
-            symbols += [mine, [END]]
-        return np.concatenate([*symbols, np.zeros(0)]).astype(np.int64), np.array([len(p) + 1 for p in places], np.int64), np.zeros(len(places), np.int64)
+
+def _slices(batches: Iterator[pa.RecordBatch], column: int = 0) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        step = max(1, BYTES_AT_ONCE * batch.num_rows // max(1, batch.column(column).nbytes))
+        yield from (batch.slice(start, step) for start in range(0, batch.num_rows, step))
 
 
 @dataclass
@@ -101,34 +128,30 @@ def _earlier(keys: np.ndarray) -> np.ndarray:
     return out
 
 
-def bits_within(table: _Frequent, words: list[list[bytes]], places: list[np.ndarray], sequences: Sequences) -> np.ndarray:
+def bits_within(table: _Frequent, found: _Words, sequences: Sequences) -> np.ndarray:
     """Bits that tell the words of each text apart from others with the same shared symbol.
 
     A word that the text had before counts by that alone.  The first place of a word
     counts by its share in all training texts, which is added later where ``table`` lacks it.
     """
-    symbols, sizes, _ = sequences
-    text = np.repeat(np.arange(len(sizes)), sizes)
-    place = np.concatenate([part for p in places for part in (p, [0])] or [np.zeros(0, np.int64)])
-    shared = np.flatnonzero((symbols >= OWN_SYMBOLS) & (symbols != END))
-    text, place, symbols = text[shared], place[shared], symbols[shared]
+    symbols = sequences[0][np.arange(len(found.text)) + found.text]
+    shared = np.flatnonzero(symbols >= OWN_SYMBOLS)
+    text, place, symbols = found.text[shared], found.places[shared], symbols[shared]
     # Words that the table lacks get numbers of their own.
-    flat = [w for t in words for w in (*t, b"")]
-    others: dict[bytes, int] = {}
-    for k in np.flatnonzero(place < 0).tolist():
-        place[k] = len(table.index) + others.setdefault(flat[shared[k]], len(others))
+    rare = np.flatnonzero(place < 0)
+    others = found.words.take(pa.array(shared[rare])).dictionary_encode()
+    place[rare] = len(table.names) + others.indices.to_numpy()
     among = _earlier(text * (END + 1) + symbols) + FIRST_PLACES
-    before = _earlier(text * (len(table.index) + len(others)) + place)
-    first = np.log2(among / FIRST_PLACES) + table.bits[np.minimum(place, len(table.index))]
-    return np.bincount(text, np.where(before > 0, np.log2(among / np.maximum(before, 1)), first), len(sizes))
+    before = _earlier(text * (len(table.names) + len(others.dictionary)) + place)
+    first = np.log2(among / FIRST_PLACES) + table.bits[np.minimum(place, len(table.names))]
+    return np.bincount(text, np.where(before > 0, np.log2(among / np.maximum(before, 1)), first), found.texts)
 
 
 def _spellings(batch: pa.RecordBatch) -> Sequences:
     """The bytes of each word from the last to the first, where its shared symbol is known."""
-    words = batch.column(0).cast(pa.binary()).to_pylist()
-    symbols = [part for w in words for part in (np.frombuffer(w, np.uint8)[::-1], [_SPELLING_END])]
-    known = np.array([shared_symbol(w) for w in words], np.int64)
-    return np.concatenate([*symbols, np.zeros(0)]).astype(np.int64), np.array([len(w) + 1 for w in words], np.int64), known
+    words = batch.column(0).cast(pa.binary())
+    symbols = [part for w in words.to_pylist() for part in (np.frombuffer(w, np.uint8)[::-1], [_SPELLING_END])]
+    return np.concatenate([*symbols, np.zeros(0)]).astype(np.int64), pc.binary_length(words).to_numpy().astype(np.int64) + 1, shared_symbols(words)
 
 
 def fit_language_model(train: DataFrame, text: str = "text") -> LanguageModel:
@@ -148,7 +171,7 @@ def fit_language_model(train: DataFrame, text: str = "text") -> LanguageModel:
                 total = Counter()
         yield _word_counts(total)
         # No word is empty, so the empty string counts the ends.
-        yield _word_counts({b"": n})
+        yield pa.RecordBatch.from_arrays([pa.array([""]), pa.array([END], pa.int32()), pa.array([n])], names=["word", "symbol", "count"])
 
     partial = texts.mapInArrow(count, "word string, symbol int, count long")
     counts = stored(partial.groupBy("word", "symbol").agg(F.sum("count").alias("count")).where("count > 0"))
@@ -157,7 +180,7 @@ def fit_language_model(train: DataFrame, text: str = "text") -> LanguageModel:
     # At most one row per shared symbol.
     shares = counts.groupBy("symbol").agg(F.sum("count").alias("tokens"), F.count("*").alias("words"), F.count_if(F.col("count") == 1).alias("once")).collect()
     top = counts.where(F.octet_length("word") <= LONGEST).orderBy(F.desc("count"), "word").limit(FREQUENT).toArrow()
-    names = [w.encode() for w in top.column("word").to_pylist()]
+    names = top.column("word").combine_chunks().cast(pa.string())
     symbols, numbers = (top.column(c).to_numpy().astype(np.int64) for c in ("symbol", "count"))
 
     tokens, once = np.zeros(END + 1), np.ones(END + 1)
@@ -170,14 +193,15 @@ def fit_language_model(train: DataFrame, text: str = "text") -> LanguageModel:
     symbols[:own] = np.arange(own)
     tokens[:own], tokens[END] = numbers[:own], ends
     # The last entry stands for words that are not here.
-    frequent = _Frequent({w: k for k, w in enumerate(names)}, np.append(symbols, 0), np.append(numbers, 0), np.append(within, 0.0))
+    frequent = _Frequent(names, np.append(symbols, 0), np.append(numbers, 0), np.append(within, 0.0))
     frequent = spark.sparkContext.broadcast(frequent)
 
     def read(batch: pa.RecordBatch) -> Sequences:
-        return frequent.value.sequences(*frequent.value.places(batch.column(0).to_pylist()))
+        parts = [frequent.value.sequences(frequent.value.find(part.column(0))) for part in _slices([batch])]
+        return tuple(np.concatenate([np.zeros(0, np.int64), *column]) for column in zip(*parts)) if parts else (np.zeros(0, np.int64),) * 3
 
     words = fitted_contexts(texts, ContextModel(tokens), read)
-    letters = np.bincount(np.frombuffer(b"".join(names), np.uint8), minlength=_SPELLING_END + 1)
+    letters = np.bincount(np.frombuffer("".join(names.to_pylist()).encode(), np.uint8), minlength=_SPELLING_END + 1)
     letters[_SPELLING_END] = len(names)
     spelling = fitted_contexts(counts.select("word"), ContextModel(letters), _spellings)
     return LanguageModel(
@@ -188,8 +212,9 @@ def fit_language_model(train: DataFrame, text: str = "text") -> LanguageModel:
 
 
 def _word_counts(counts: dict[bytes, int]) -> pa.RecordBatch:
-    symbols = [shared_symbol(w) if w else END for w in counts]
-    return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()).cast(pa.string()), pa.array(symbols, pa.int32()), pa.array(list(counts.values()), pa.int64())], names=["word", "symbol", "count"])
+    words = pa.array(list(counts), pa.binary())
+    columns = [words.cast(pa.string()), pa.array(shared_symbols(words), pa.int32()), pa.array(list(counts.values()), pa.int64())]
+    return pa.RecordBatch.from_arrays(columns, names=["word", "symbol", "count"])
 
 
 def score_texts(df: DataFrame, model: LanguageModel, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -208,19 +233,20 @@ def score_texts(df: DataFrame, model: LanguageModel, id_column: str = "doc_id",
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = frequent.value
-        for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(start, ROWS_AT_ONCE)
-                texts = part.column(2).to_pylist()
-                words, places = table.places(texts)
-                sequences = table.sequences(words, places)
-                bits = mixed.value.bits(sequences) + bits_within(table, words, places, sequences)
-                known = [(p >= 0).sum() + (end_count > 0) for p in places]
-                simple = [np.log10((np.append(table.counts[p[p >= 0]], end_count) + 1) / classes).sum() for p in places]
-                rare = [Counter(text[k] for k in np.flatnonzero(p < 0).tolist()) for text, p in zip(words, places)]
-                columns = [[len(p) + 1 for p in places], [int(n) for n in known], simple, bits, [len(t or b"") + 1 for t in texts]]
-                lists = pa.array([list(r) for r in rare], pa.list_(pa.binary())).cast(pa.list_(pa.string())), pa.array([list(r.values()) for r in rare], pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([*part.columns[:2], *map(pa.array, columns), *lists], names=["row", "id", "n_tokens", "n_known", "base_score", "bits", "bytes", "words", "times"])
+        simple = np.append(np.log10((table.counts[:-1] + 1) / classes), 0)
+        for part in _slices(batches, 2):
+            found = table.find(part.column(2))
+            sequences = table.sequences(found)
+            bits = np.concatenate([mixed.value.bits(few) for few in in_parts(sequences)]) + bits_within(table, found, sequences)
+            known = np.bincount(found.text, found.places >= 0, found.texts).astype(np.int64) + (end_count > 0)
+            base = np.bincount(found.text, simple[found.places], found.texts) + np.log10((end_count + 1) / classes)
+            rare: list[Counter[bytes]] = [Counter() for _ in range(found.texts)]
+            others = np.flatnonzero(found.places < 0)
+            for text, word in zip(found.text[others].tolist(), found.words.take(pa.array(others)).to_pylist()):
+                rare[text][word] += 1
+            columns = [sequences[1], known, base, bits, pc.add(pc.binary_length(part.column(2).fill_null(b"")), 1).cast(pa.int64())]
+            lists = pa.array([list(r) for r in rare], pa.list_(pa.binary())).cast(pa.list_(pa.string())), pa.array([list(r.values()) for r in rare], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([*part.columns[:2], *map(pa.array, columns), *lists], names=["row", "id", "n_tokens", "n_known", "base_score", "bits", "bytes", "words", "times"])
 
     schema = f"row long, id {id_type}, n_tokens long, n_known long, base_score double, bits double, bytes long, words array<string>, times array<long>"
     folder = work_dir(spark, "language_model")
@@ -231,7 +257,7 @@ def score_texts(df: DataFrame, model: LanguageModel, id_column: str = "doc_id",
         for batch in batches:
             for start in range(0, batch.num_rows, 5000):
                 part = batch.slice(start, 5000)
-                bits = spelling.value.bits(_spellings(part)) + unseen[[shared_symbol(w.as_buffer().to_pybytes()) for w in part.column(0).cast(pa.binary())]]
+                bits = spelling.value.bits(_spellings(part)) + unseen[shared_symbols(part.column(0).cast(pa.binary()))]
                 yield pa.RecordBatch.from_arrays([*part.columns[1:], pa.array(bits)], names=["row", "times", "bits"])
 
     others = scored.select("row", F.inline(F.arrays_zip(F.col("words").alias("word"), "times")))

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from climetrics.llm import context_mixing
@@ -108,3 +109,21 @@ def test_weights_learn_from_counts_of_other_texts_only():
 
 def test_large_counts_keep_their_ratio():
     assert context_mixing.compact(np.array([3, 0, 65535, 7, 10**9, 10**8])).tolist() == [[3, 0], [65535, 7], [65535, 6553]]
+
+
+def test_decisions_on_a_symbol_have_neighbouring_places():
+    model = ContextModel(np.ones(16))
+    assert (model.lengths == context_mixing.LEVELS).all()
+    _, _, _, places = model._decisions((np.arange(16), np.full(4, 4), np.zeros(4, int)))
+    for place in places:
+        lines = place.reshape(16, -1) >> context_mixing.LEVELS
+        assert (lines == lines[:, :1]).all() and all(len(set(own)) == len(own) for own in place.reshape(16, -1).tolist())
+
+
+def test_words_are_found_between_any_white_space():
+    texts = [b" The\x0bcat ", None, b"", b"\n", b"a\x1cb \xc3\x89 \xff the"]
+    names = pa.array(["the", "cat"])
+    found = lm._Frequent(names, np.arange(3), np.ones(3), np.zeros(3)).find(pa.array(texts, pa.binary()))
+    expected = [(k, w) for k, t in enumerate(texts) for w in lm.words_of(t)]
+    assert list(zip(found.text.tolist(), found.words.to_pylist())) == expected
+    assert found.places.tolist() == [{b"the": 0, b"cat": 1}.get(w, -1) for _, w in expected]
