@@ -38,6 +38,8 @@ LEVELS = 4
 # Sequences are worked on in parts of about PART_SYMBOLS, and a batch of rows in PARTS of them at least.
 PART_SYMBOLS = 1 << 15
 PARTS = 16
+# A table of counts is copied for sequences with more decisions than this part of its places.
+COPIED_FROM = 32
 _MIX = [np.uint64(k) for k in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93)]
 
 # Flat symbols of several sequences, how many each sequence has, and what is known before each starts.
@@ -74,12 +76,12 @@ def compact(counts: np.ndarray) -> np.ndarray:
     return np.where(most > 65535, counts * (65535 / most), counts).astype(np.uint16)
 
 
-def _at(table: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How often each place saw a no and a yes."""
-    # One look at memory finds both counts.
-    pair, bits = np.dtype(f"u{2 * table.itemsize}").type, 8 * table.itemsize
-    both = table.view(pair).ravel()[place]
-    return (both & pair((1 << bits) - 1)).astype(np.float32), (both >> pair(bits)).astype(np.float32)
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size says, one range after the other."""
+    ends = np.cumsum(sizes)
+    out = np.repeat(starts - ends + sizes, sizes)
+    out += np.arange(len(out))
+    return out
 
 
 def _log_odds(no: np.ndarray, yes: np.ndarray) -> np.ndarray:
@@ -95,18 +97,23 @@ class ContextModel:
     """Codes of all symbols, and what their contexts foretell once ``learn`` was called."""
 
     def __init__(self, counts: np.ndarray):
-        codes, self.odds = huffman_codes(counts)
+        codes, odds = huffman_codes(counts)
         self.lengths = np.array([len(c) for c in codes])
         self.starts = np.cumsum(self.lengths) - self.lengths
-        self.nodes = np.array([node for code in codes for node, _ in code], np.int32)
+        nodes = np.array([node for code in codes for node, _ in code], np.int64)
         self.answers = np.array([answer for code in codes for _, answer in code], np.int8)
+        self.odds = odds[nodes]
         # Where each decision stands below the first one of its group, numbered like a heap.
-        level = (np.arange(len(self.nodes)) - np.repeat(self.starts, self.lengths)) % LEVELS
-        self.groups = self.nodes[np.arange(len(self.nodes)) - level].astype(np.uint64)
-        self.below = np.ones(len(self.nodes), np.int64)
+        level = (np.arange(len(nodes)) - np.repeat(self.starts, self.lengths)) % LEVELS
+        self.below = np.ones(len(nodes), np.int64)
         for k in range(1, LEVELS):
             at = np.flatnonzero(level == k)
             self.below[at] = self.below[at - 1] * 2 + self.answers[at - 1]
+        # The groups of each symbol, by their first node, and how many decisions they have.
+        first = np.flatnonzero(level == 0)
+        self.groups, self.group_sizes = nodes[first].astype(np.uint64), np.diff(first, append=len(nodes))
+        self.group_numbers = -(-self.lengths // LEVELS)
+        self.group_starts = np.cumsum(self.group_numbers) - self.group_numbers
         self.counts, self.forecasts = np.zeros((1 << PLACE_BITS, 2), np.uint16), None
         # Until weights are learned, a sequence goes by the symbols' own odds.  Per set of weights
         # this holds the equations that they solve: a matrix, and the right side as its last column.
@@ -119,21 +126,24 @@ class ContextModel:
         self.counts, self.forecasts = compact(counts), None
         return self
 
+    def all_counts(self) -> np.ndarray:
+        """The counts of both answers by place, in a type that can go below zero."""
+        return self.counts.reshape(-1, 2).astype(np.int32)
+
     def add_equations(self, more: np.ndarray) -> None:
         self.equations = self.equations + more
         self.weights = np.linalg.solve(self.equations[..., :-1], self.equations[..., -1:])[..., 0].astype(np.float32)
 
     def _decisions(self, sequences: Sequences, order: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
-        """Position, node and answer of every decision, and its place in the table by number of symbols before.
+        """How many decisions each symbol takes, the log odds and answer of each, and its place in the table by number of symbols before.
 
         ``order`` rearranges the symbols, whose contexts stay those of their sequence.
         """
         symbols, sizes, known = sequences
-        lengths = self.lengths[symbols[order]]
-        position = np.repeat(np.arange(len(symbols)), lengths)
-        at = (self.starts[symbols[order]] - np.cumsum(lengths) + lengths).take(position)
-        at += np.arange(len(position))
-        groups, below = self.groups.take(at), self.below.take(at)
+        ordered = symbols[order]
+        lengths, numbers = self.lengths[ordered], self.group_numbers[ordered]
+        at, groups = _ranges(self.starts[ordered], lengths), _ranges(self.group_starts[ordered], numbers)
+        below, groups, group_sizes = self.below.take(at), self.groups.take(groups), self.group_sizes.take(groups)
         inside = np.arange(len(symbols)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         known = np.repeat(known, sizes).astype(np.uint64)
         places, context = [], np.zeros(len(symbols), np.uint64)
@@ -142,20 +152,23 @@ class ContextModel:
             before[number:] = np.where(inside[number:] < number, known[number:], ~symbols[:-number].astype(np.uint64))
             context = (context ^ before) * _MIX[0] + _MIX[1]
             context ^= context >> np.uint64(29)
-            mixed = context[order].take(position)
+            # The decisions of a group stand together, so one hash places them all.
+            mixed = np.repeat(context[order], numbers)
             mixed ^= groups
             mixed *= _MIX[2]
             mixed >>= np.uint64(64 - PLACE_BITS)
-            place = mixed.view(np.int64)
+            place = np.repeat(mixed.view(np.int64), group_sizes)
             place ^= below
             places.append(place)
-        return position, self.nodes.take(at), self.answers.take(at), places
+        return lengths, self.odds.take(at), self.answers.take(at), places
 
     def count(self, sequences: Sequences, total: np.ndarray) -> np.ndarray:
         """Adds to ``total`` how often each place of the table saw each answer."""
         _, _, answers, places = self._decisions(sequences)
         for place in places:
-            np.add.at(total, place * 2 + answers, total.dtype.type(1))
+            place += place
+            place += answers
+            np.add.at(total, place, total.dtype.type(1))
         return total
 
     def _forecasts(self) -> np.ndarray:
@@ -163,28 +176,37 @@ class ContextModel:
         if self.forecasts is None:
             self.forecasts = np.empty(1 << PLACE_BITS, np.float32)
             for start in range(0, 1 << PLACE_BITS, 1 << 16):
-                no, yes = _at(self.counts, np.arange(start, start + (1 << 16)))
+                no, yes = self.counts.reshape(-1, 2)[start : start + (1 << 16)].T.astype(np.float32)
                 bits = _log_odds(no, yes).view(np.uint32) & np.uint32(0xFFFFFFFC)
                 self.forecasts[start : start + (1 << 16)] = (bits | _trust(no + yes).view(np.uint8)).view(np.float32)
         return self.forecasts
 
-    def fit_weights(self, sequences: Sequences, rounds: int = 8, own: np.ndarray | None = None) -> ContextModel:
+    def fit_weights(self, sequences: Sequences, rounds: int = 8, others: np.ndarray | None = None) -> ContextModel:
         """Learns the weights from sequences that were counted, by Newton's method.
 
         They are foretold from the counts of all others.  Later calls add to what earlier ones found.
-        ``own`` is room for the sequences' own counts, which many calls can share.
+        ``others`` is what ``all_counts`` gives, which many calls can share: the sequences' own counts are taken
+        out of it and put back.
         """
-        _, nodes, answers, places = self._decisions(sequences)
-        own = np.empty(2 << PLACE_BITS, np.uint32) if own is None else own
-        own.fill(0)
+        _, simple, answers, places = self._decisions(sequences)
+        others = self.all_counts() if others is None else others
         for place in places:
-            np.add.at(own, place * 2 + answers, np.uint32(1))
-        odds, gate = [self.odds.take(nodes)], np.zeros(len(nodes), np.int8)
+            np.subtract.at(others.ravel(), place * 2 + answers, np.int32(1))
+        odds, gate, pairs = [simple], np.zeros(len(simple), np.int8), others.view(np.int64).ravel()
         for number, place in enumerate(places, 1):
-            no, yes = (np.maximum(known - mine, 0) for known, mine in zip(_at(self.counts, place), _at(own, place)))
+            # One look at memory finds both counts.
+            known = pairs.take(place).view(np.int32).astype(np.float32)
+            np.maximum(known, 0, out=known)
+            no, yes = known[::2], known[1::2]
             odds.append(_log_odds(no, yes))
             if number >= ORDERS - 1:
                 gate += _trust(no + yes) * np.int8((len(SEEN) + 1) ** (number - ORDERS + 1))
+        # Many sequences touch so much of the table that copying it is faster.
+        if len(answers) * COPIED_FROM > len(others):
+            np.copyto(others, self.counts.reshape(others.shape))
+        else:
+            for place in places:
+                np.add.at(others.ravel(), place * 2 + answers, np.int32(1))
         order = np.argsort(gate, kind="stable")
         odds, answers = np.stack([o.take(order) for o in odds]), answers.take(order).astype(np.float32)
         ends = np.cumsum(np.bincount(gate, minlength=len(self.weights)))
@@ -206,9 +228,9 @@ class ContextModel:
         block = (np.arange(len(symbols)) - np.repeat(np.cumsum(sizes) - sizes, sizes)) // BLOCK
         # The first blocks of all sequences, then the second ones.  Small types sort in linear time.
         order = np.argsort(block.astype(np.min_scalar_type(block.max(initial=0))), kind="stable")
-        position, nodes, answers, places = self._decisions(sequences, order)
-        sequence = np.repeat(np.arange(len(sizes)), sizes)[order].take(position)
-        odds, slot = [self.odds.take(nodes)], sequence * len(self.weights)
+        lengths, simple, answers, places = self._decisions(sequences, order)
+        sequence = np.repeat(np.repeat(np.arange(len(sizes)), sizes)[order], lengths)
+        odds, slot = [simple], sequence * len(self.weights)
         for number, place in enumerate(places, 1):
             odds.append(self._forecasts().take(place))
             if number >= ORDERS - 1:
@@ -217,7 +239,7 @@ class ContextModel:
         sign = (2 * answers - 1).astype(np.float32)
         logs = np.empty(len(sign), np.float32)
         start = 0
-        for end in np.searchsorted(position, np.cumsum(np.bincount(block))).tolist():
+        for end in np.append(0, np.cumsum(lengths))[np.cumsum(np.bincount(block))].tolist():
             mine, seen, answer = slot[start:end], [o[start:end] for o in odds], sign[start:end]
             total = sum(w.take(mine) * s for w, s in zip(weights, seen))
             right = 1 / (1 + np.exp(-np.clip(total * answer, -15, 15)))
@@ -250,10 +272,10 @@ def fitted_contexts(df: DataFrame, model: ContextModel, read: Callable[[pa.Recor
     shared = df.sparkSession.sparkContext.broadcast(model)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mine, rounds, own = copy(shared.value), 8, np.empty(2 << PLACE_BITS, np.uint32)
+        mine, rounds, others = copy(shared.value), 8, shared.value.all_counts()
         for batch in batches:
             for part in in_parts(read(batch)):
-                mine.fit_weights(part, rounds, own)
+                mine.fit_weights(part, rounds, others)
                 rounds = 1
         found = mine.equations - shared.value.equations
         yield pa.RecordBatch.from_arrays([pa.array([found.tobytes()])], names=["equations"])

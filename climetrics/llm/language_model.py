@@ -12,7 +12,6 @@ only; the others are joined.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -45,12 +44,27 @@ def words_of(text: bytes | None) -> list[bytes]:
     return text.lower().split() if text else []
 
 
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """``words_of`` every text in a row, and the number of each word's text."""
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null(b"").view(pa.string())))
+    words = lists.flatten()
+    text = np.repeat(np.arange(len(texts)), np.diff(lists.offsets.to_numpy()))
+    # White space at an end of a text leaves an empty word there.
+    filled = pc.greater(pc.binary_length(words), 0)
+    return words.filter(filled), text[filled.to_numpy(zero_copy_only=False)]
+
+
+def _bytes_of(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes behind some words, and where each word starts, with the end of the last one."""
+    ends = np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words) + 1]
+    return np.frombuffer(words.buffers()[2] or b"", np.uint8), ends
+
+
 def shared_symbols(words: pa.Array) -> np.ndarray:
     """The symbol that each word shares with others by its last two bytes; no word is empty."""
     if not len(words):
         return np.zeros(0, np.int64)
-    ends = np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words) + 1]
-    data = np.frombuffer(words.buffers()[2] or b"", np.uint8)
+    data, ends = _bytes_of(words)
     last, before = data[ends[1:] - 1], data[np.maximum(ends[1:] - 2, ends[:-1])]
     return OWN_SYMBOLS + (31 * last.astype(np.int64) + before) % SHARED_SYMBOLS
 
@@ -75,12 +89,7 @@ class _Frequent:
     bits: np.ndarray
 
     def find(self, texts: pa.Array) -> _Words:
-        lists = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null(b"").view(pa.string())))
-        words = lists.flatten()
-        text = np.repeat(np.arange(len(texts)), np.diff(lists.offsets.to_numpy()))
-        # White space at an end of a text leaves an empty word there.
-        filled = pc.greater(pc.binary_length(words), 0)
-        words, text = words.filter(filled), text[filled.to_numpy(zero_copy_only=False)]
+        words, text = split_words(texts)
         places = pc.index_in(words, value_set=self.names).fill_null(-1).to_numpy().astype(np.int64)
         return _Words(words.view(pa.binary()), text, places, len(texts))
 
@@ -150,8 +159,15 @@ def bits_within(table: _Frequent, found: _Words, sequences: Sequences) -> np.nda
 def _spellings(batch: pa.RecordBatch) -> Sequences:
     """The bytes of each word from the last to the first, where its shared symbol is known."""
     words = batch.column(0).cast(pa.binary())
-    symbols = [part for w in words.to_pylist() for part in (np.frombuffer(w, np.uint8)[::-1], [_SPELLING_END])]
-    return np.concatenate([*symbols, np.zeros(0)]).astype(np.int64), pc.binary_length(words).to_numpy().astype(np.int64) + 1, shared_symbols(words)
+    if not len(words):
+        return (np.zeros(0, np.int64),) * 3
+    data, ends = _bytes_of(words)
+    sizes = np.diff(ends).astype(np.int64)
+    symbols = np.full(ends[-1] - ends[0] + len(words), _SPELLING_END, np.int64)
+    # The last byte of a word comes after all earlier words, their ends and its own other bytes.
+    last = 2 * (ends[:-1] - ends[0]).astype(np.int64) + np.arange(len(words)) + sizes - 1
+    symbols[np.repeat(last, sizes) - np.arange(ends[-1] - ends[0])] = data[ends[0] : ends[-1]]
+    return symbols, sizes + 1, shared_symbols(words)
 
 
 def fit_language_model(train: DataFrame, text: str = "text") -> LanguageModel:
@@ -160,16 +176,13 @@ def fit_language_model(train: DataFrame, text: str = "text") -> LanguageModel:
     texts = train.select(F.col(text).cast("binary").alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: Counter[bytes] = Counter()
         n = 0
-        for batch in batches:
-            for value in batch.column(0).to_pylist():
-                total.update(words_of(value))
-                n += 1
-            if len(total) > 500_000:
-                yield _word_counts(total)
-                total = Counter()
-        yield _word_counts(total)
+        for part in _slices(batches):
+            found = split_words(part.column(0))[0].value_counts()
+            words = found.field("values")
+            symbols = pa.array(shared_symbols(words), pa.int32())
+            yield pa.RecordBatch.from_arrays([words, symbols, found.field("counts")], names=["word", "symbol", "count"])
+            n += part.num_rows
         # No word is empty, so the empty string counts the ends.
         yield pa.RecordBatch.from_arrays([pa.array([""]), pa.array([END], pa.int32()), pa.array([n])], names=["word", "symbol", "count"])
 
@@ -211,10 +224,15 @@ def fit_language_model(train: DataFrame, text: str = "text") -> LanguageModel:
     )
 
 
-def _word_counts(counts: dict[bytes, int]) -> pa.RecordBatch:
-    words = pa.array(list(counts), pa.binary())
-    columns = [words.cast(pa.string()), pa.array(shared_symbols(words), pa.int32()), pa.array(list(counts.values()), pa.int64())]
-    return pa.RecordBatch.from_arrays(columns, names=["word", "symbol", "count"])
+def rare_words(found: _Words) -> tuple[pa.Array, pa.Array]:
+    """Per text a list of its different words that are not frequent, and one of how often it has each."""
+    rare = np.flatnonzero(found.places < 0)
+    words = found.words.take(pa.array(rare)).dictionary_encode()
+    size = max(1, len(words.dictionary))
+    pairs, times = np.unique(found.text[rare] * size + words.indices.to_numpy(), return_counts=True)
+    ends = pa.array(np.searchsorted(pairs, np.arange(found.texts + 1) * size), pa.int32())
+    names = words.dictionary.take(pa.array(pairs % size)).view(pa.string())
+    return pa.ListArray.from_arrays(ends, names), pa.ListArray.from_arrays(ends, pa.array(times, pa.int64()))
 
 
 def score_texts(df: DataFrame, model: LanguageModel, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -240,13 +258,8 @@ def score_texts(df: DataFrame, model: LanguageModel, id_column: str = "doc_id",
             bits = np.concatenate([mixed.value.bits(few) for few in in_parts(sequences)]) + bits_within(table, found, sequences)
             known = np.bincount(found.text, found.places >= 0, found.texts).astype(np.int64) + (end_count > 0)
             base = np.bincount(found.text, simple[found.places], found.texts) + np.log10((end_count + 1) / classes)
-            rare: list[Counter[bytes]] = [Counter() for _ in range(found.texts)]
-            others = np.flatnonzero(found.places < 0)
-            for text, word in zip(found.text[others].tolist(), found.words.take(pa.array(others)).to_pylist()):
-                rare[text][word] += 1
             columns = [sequences[1], known, base, bits, pc.add(pc.binary_length(part.column(2).fill_null(b"")), 1).cast(pa.int64())]
-            lists = pa.array([list(r) for r in rare], pa.list_(pa.binary())).cast(pa.list_(pa.string())), pa.array([list(r.values()) for r in rare], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([*part.columns[:2], *map(pa.array, columns), *lists], names=["row", "id", "n_tokens", "n_known", "base_score", "bits", "bytes", "words", "times"])
+            yield pa.RecordBatch.from_arrays([*part.columns[:2], *map(pa.array, columns), *rare_words(found)], names=["row", "id", "n_tokens", "n_known", "base_score", "bits", "bytes", "words", "times"])
 
     schema = f"row long, id {id_type}, n_tokens long, n_known long, base_score double, bits double, bytes long, words array<string>, times array<long>"
     folder = work_dir(spark, "language_model")

@@ -127,3 +127,37 @@ def test_words_are_found_between_any_white_space():
     expected = [(k, w) for k, t in enumerate(texts) for w in lm.words_of(t)]
     assert list(zip(found.text.tolist(), found.words.to_pylist())) == expected
     assert found.places.tolist() == [{b"the": 0, b"cat": 1}.get(w, -1) for _, w in expected]
+
+
+def test_words_are_spelled_from_their_last_byte():
+    words = pa.array(["skipped", "the", "é", "a"]).slice(1)
+    symbols, sizes, known = lm._spellings(pa.RecordBatch.from_arrays([words], names=["word"]))
+    end = lm._SPELLING_END
+    assert symbols.tolist() == [*b"eht", end, *reversed("é".encode()), end, *b"a", end]
+    assert sizes.tolist() == [4, 3, 2] and known.tolist() == lm.shared_symbols(words.cast(pa.binary())).tolist()
+
+
+def test_rare_words_are_counted_per_text():
+    texts = pa.array([b"the dog dog", None, b"the", b"Cat dog cat"], pa.binary())
+    found = lm._Frequent(pa.array(["the"]), np.arange(2), np.ones(2), np.zeros(2)).find(texts)
+    words, times = lm.rare_words(found)
+    counts = [dict(zip(w, n)) for w, n in zip(words.to_pylist(), times.to_pylist())]
+    assert counts == [{"dog": 2}, {}, {}, {"cat": 2, "dog": 1}]
+
+
+def test_one_hash_places_a_group_of_decisions():
+    model = ContextModel(np.array([900, 300, 100, 40, 12, 4, 1, 1]))
+    assert model.group_numbers.tolist() == [-(-n // context_mixing.LEVELS) for n in model.lengths]
+    assert model.group_sizes.sum() == model.lengths.sum() and model.group_sizes.max() == context_mixing.LEVELS
+
+
+def test_own_counts_are_put_back(monkeypatch):
+    rng = np.random.default_rng(6)
+    model = ContextModel(np.array([50, 20, 5, 1, 1]))
+    texts = rng.integers(0, 5, 400), np.full(8, 50), np.zeros(8, int)
+    model.learn(model.count(texts, np.zeros(2 << PLACE_BITS, int)))
+    shared = model.all_counts()
+    for part in (0, 1 << 30):
+        monkeypatch.setattr(context_mixing, "COPIED_FROM", part)
+        model.fit_weights(texts, others=shared)
+        assert np.array_equal(shared, model.all_counts())
