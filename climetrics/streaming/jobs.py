streaming_monthly_totals_with_lateness: write each month as one file

Symptom: over 1.65 million rows the job took 231 CPU seconds per input GB, most of it after the totals were known.
Evidence: streams with state run without adaptive execution, so the rebalance hint is dropped and every task of the aggregation writes a file for every month; the job then read these files back in 520 tasks to find closed months, and the report read them in 520 more.
Fix: bring the changed months' totals together by month before they are kept and written, and find closed months among the totals at hand instead of reading the table again; later batches still read recent years.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1552 -> 387 s, shuffle 0.09 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.22 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 135 -> 101 MB; at 6 GB of input CPU 2174 -> 628 s, shuffle 0.67 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.28 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 136 -> 102 MB; with hot keys, at 1 GB of input CPU 1823 -> 354 s, shuffle 0.09 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.22 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 135 -> 101 MB.

@@ -151,36 +151,43 @@ def start_monthly_totals_with_lateness(
     table) passes the month's close time; rows that arrive later only raise
     ``late_rows`` in ``table_dir``.  Each batch looks for newly closed months
     only in recent years and among the months it changed, not in the whole
-    table.
+    table.  A month's rows (one per site) are kept together, so each month is
+    written as one file and not as one per task of the aggregation.
     """
 
     clock_log = f"{table_dir}/{ARRIVAL_CLOCK}"
 
     def handle(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
-        updates = updates.persist()
+        updates = updates.repartition("year", "month").persist()
         try:
             log = read_table(spark, clock_log)
             previous = log.agg(F.max("clock_micros")).first()[0] if log is not None else None
+            new_table = read_table(spark, table_dir) is None
             upsert_rows(spark, table_dir, updates, MONTH_KEY)
             latest = updates.agg(F.max("last_arrival_micros")).first()[0]
             clock = max(c for c in (latest, previous) if c is not None) if (latest or previous) else None
             if clock is None:
                 return
-            table = read_table(spark, table_dir)
             closed_by_clock = F.col("close_micros") <= clock
-            if previous is None:
-                candidates = table.where(closed_by_clock)
+            # The updates are the complete rows of the months that this batch changed.
+            changed = updates.where(closed_by_clock)
+            if new_table:
+                candidates = changed
+            elif previous is None:
+                candidates = read_table(spark, table_dir).where(closed_by_clock)
             else:
                 # A month not yet emitted either closed since the previous
                 # batch (a recent year) or received rows in this batch.
                 first_year = _utc_year(previous) - allowance_days // 365 - 1
-                recent = table.where(
+                recent = read_table(spark, table_dir).where(
                     F.col("year").between(first_year, _utc_year(clock))
                     & (F.col("close_micros") > previous)
                     & closed_by_clock
                 )
-                changed = table.join(updates.select(*MONTH_KEY), MONTH_KEY, "left_semi").where(closed_by_clock)
+                # The emitted months are matched by key, which a row without a site never is:
+                # it is emitted when its month closes and not again when it changes.
+                changed = changed.where(F.col("location_id").isNotNull())
                 candidates = recent.unionByName(changed).dropDuplicates(MONTH_KEY)
             closed = candidates.select(*MONTH_KEY, "on_time_rows", "total_precipitation_mm", "late_rows")
             append_new(spark, emitted_dir, closed, MONTH_KEY)

@@ -192,6 +192,60 @@ def test_lateness_job_emits_a_month_once_after_its_allowance(spark, tmp_path):
     assert final == {1: (2, 5.0, 1), 2: (1, 1.0, 0)}
 
 
+def _drop(spark, tmp_path, name, rows):
+    """Puts one more file of made-up rows into the folder that ``_stream`` watches."""
+    from helpers import observations
+
+    staging = str(tmp_path / "landing")
+    os.makedirs(staging, exist_ok=True)
+    observations(spark, rows).coalesce(1).write.parquet(str(tmp_path / name))
+    (part,) = [p for p in os.listdir(tmp_path / name) if p.endswith(".parquet")]
+    shutil.copy(tmp_path / name / part, os.path.join(staging, f"{name}.parquet"))
+    return staging
+
+
+def _files_by_month(table):
+    return {str(d.relative_to(table)): len(list(d.glob("*.parquet"))) for d in table.glob("year=*/month=*")}
+
+
+def test_lateness_job_writes_each_month_as_one_file(spark, tmp_path):
+    from helpers import obs_row, ts
+
+    rows = [obs_row(site, f"10/{month}/2020", ts("2020-06-01"), precipitation_sum=1.0) for site in range(40) for month in (1, 2, 3)]
+    jobs_dirs = {"table_dir": str(tmp_path / "table"), "emitted_dir": str(tmp_path / "emitted")}
+    stream = _stream(spark, _drop(spark, tmp_path, "drop0", rows))
+    sources.run_available(
+        jobs.start_monthly_totals_with_lateness(stream, 7, checkpoint_dir=str(tmp_path / "checkpoint"), **jobs_dirs)
+    )
+    assert _files_by_month(tmp_path / "table") == {f"year=2020/month={m}": 1 for m in (1, 2, 3)}
+    assert len(list((tmp_path / "emitted").glob("year=*/*.parquet"))) <= 3
+    assert spark.read.parquet(jobs_dirs["emitted_dir"]).count() == 120
+
+
+def test_lateness_job_emits_months_without_a_site_once_and_counts_repeated_rows(spark, tmp_path):
+    from helpers import obs_row, ts
+
+    january = obs_row(None, "10/1/2020", ts("2020-01-11"), precipitation_sum=2.0)
+    drops = [
+        [january, january, obs_row(1, "10/1/2020", ts("2020-01-11"), precipitation_sum=float("nan"))],
+        [obs_row(1, "1/3/2020", ts("2020-03-02"), precipitation_sum=1.0), obs_row(1, None, ts("2020-03-02"))],
+        [obs_row(None, "11/1/2020", ts("2020-03-03"), precipitation_sum=9.0), obs_row(1, "5/1/2020", ts("2020-03-03"))],
+    ]
+    emitted = str(tmp_path / "emitted")
+    seen = []
+    for i, rows in enumerate(drops):
+        stream = _stream(spark, _drop(spark, tmp_path, f"drop{i}", rows))
+        sources.run_available(
+            jobs.start_monthly_totals_with_lateness(
+                stream, 7, table_dir=str(tmp_path / "table"), emitted_dir=emitted, checkpoint_dir=str(tmp_path / "checkpoint")
+            )
+        )
+        out = read_table(spark, emitted)
+        seen.append([] if out is None else _sorted_rows(out.select("location_id", "month", "on_time_rows", "total_precipitation_mm", "late_rows")))
+    closed = [(1, 1, 1, None, 0), (None, 1, 2, 4.0, 0)]
+    assert seen == [[], closed, closed]
+
+
 def test_repeating_a_merge_after_a_lost_log_changes_nothing(spark, feed, tmp_path):
     parts = feed.randomSplit([0.5, 0.5], seed=3)
     table = str(tmp_path / "table")
