streaming_monthly_climate_summary: few files per month, one state update per batch

Symptom: over 1.65 million rows the job took 188 CPU seconds per input GB, mostly for writing and reading thousands of small files; each later batch also updated its state three times.
Evidence: streams with state run without adaptive execution, so the rebalance hint is dropped and every task writes a file for every month, which took 520 tasks to read; in a second batch of 120 changed months the state counted 360 updates.
Fix: upserted tables are repartitioned by their partition columns where the hint is dropped (with adaptive execution the plan is the same as before), and a batch's months are checkpointed before the upsert uses them.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1228 -> 324 s, shuffle 0.06 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.08 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 135 -> 101 MB; at 6 GB of input CPU 1577 -> 572 s, shuffle 0.44 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.47 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 136 -> 102 MB; with hot keys, at 1 GB of input CPU 1313 -> 311 s, shuffle 0.06 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.08 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 135 -> 101 MB.

@@ -89,7 +89,10 @@ def start_monthly_climate_summary(stream: DataFrame, table_dir: str, checkpoint_
     """
 
     def upsert(updates: DataFrame, batch_id: int) -> None:
-        upsert_rows(updates.sparkSession, table_dir, updates, MONTH_KEY)
+        checkpoint_root(updates.sparkSession)
+        # The upsert uses these rows several times, and each time would update the state again.
+        # Spark finds persisted rows of a stream only for the first use in a plan.
+        upsert_rows(updates.sparkSession, table_dir, updates.checkpoint(), MONTH_KEY)
 
     return _start(monthly_summary_state(stream), upsert, checkpoint_dir, output_mode="update", trigger=trigger)
 

@@ -33,8 +33,10 @@ def _columns(partition_by) -> list[str]:
 def _write(df: DataFrame, path: str, partition_by) -> None:
     parts = _columns(partition_by)
     (
-        # Few files per partition; adaptive execution splits a large one.
-        df.hint("rebalance", *map(F.col, parts))
+        # Few files per partition; adaptive execution splits a large one.  Streams that keep
+        # state run without it: Spark then drops the hint, and the plain repartitioning stays.
+        df.repartition(*parts)
+        .hint("rebalance", *map(F.col, parts))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*parts)

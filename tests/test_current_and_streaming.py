@@ -222,6 +222,33 @@ def test_lateness_job_writes_each_month_as_one_file(spark, tmp_path):
     assert spark.read.parquet(jobs_dirs["emitted_dir"]).count() == 120
 
 
+def test_monthly_summary_aggregates_a_later_batch_once_and_keeps_one_file_per_month(spark, tmp_path):
+    from helpers import obs_row, ts
+
+    def rows(day, sites):
+        return [
+            obs_row(site, f"{day}/{month}/2020", ts("2020-06-01"), temperature_2m_mean=20.0, precipitation_hours=float(day))
+            for site in sites
+            for month in (1, 2, 3)
+        ]
+
+    table = str(tmp_path / "table")
+    unusable = [
+        obs_row(1, None, temperature_2m_mean=1.0, precipitation_hours=1.0),
+        obs_row(1, "9/1/2020", temperature_2m_mean=float("nan"), precipitation_hours=1.0),
+    ]
+    for i, drop in enumerate([rows(1, range(40)), rows(2, range(20, 60)) + rows(2, [59]) + unusable]):
+        stream = _stream(spark, _drop(spark, tmp_path, f"drop{i}", drop))
+        query = jobs.start_monthly_climate_summary(stream, table, str(tmp_path / "checkpoint"))
+        sources.run_available(query)
+        # 40 sites with three months each; aggregating the batch again would update them again.
+        assert sum(p.stateOperators[0].numRowsUpdated for p in query.recentProgress) == 120
+        assert _files_by_month(tmp_path / "table") == {f"year=2020/month={m}": 1 for m in (1, 2, 3)}
+    got = {(r.location_id, r.month): (r.row_count, r.total_precipitation_hours) for r in jobs.read_monthly_climate_summary(spark, table).collect()}
+    expected = {site: (1, 1.0) if site < 20 else (2, 3.0) if site < 40 else (1, 2.0) for site in range(59)} | {59: (2, 4.0)}
+    assert got == {(site, month): v for site, v in expected.items() for month in (1, 2, 3)}
+
+
 def test_lateness_job_emits_months_without_a_site_once_and_counts_repeated_rows(spark, tmp_path):
     from helpers import obs_row, ts
 
