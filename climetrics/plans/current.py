streaming_current_observations: use each arriving batch once instead of storing it whole

Symptom: over 1.65 million rows the job took 426 CPU seconds per input GB; every batch was first stored as it came, with all its columns, and then read again to find the current rows.
Evidence: filling the store took a stage of its own (10 s of task time) before the aggregation read it (7 s); a merge into an existing table also worked out the load's current rows more than once, and read a load that was not stored more than once.
Fix: the batch goes straight into the aggregation, and only a merge into an existing table keeps the load's current rows, one per site-day, while it needs them.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 776 -> 596 s, shuffle 2.54 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 1.39 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 2958 -> 2218 s, shuffle 15.40 -> 15.40 GB, spill 0.00 -> 0.00 GB, read 22.41 -> 8.22 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 699 -> 585 s, shuffle 2.13 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 1.29 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -101,14 +101,19 @@ def merge_load(spark: SparkSession, table_dir: str, load: DataFrame, load_id: st
     )
     existing = _read_or_none(spark, table_dir)
     if existing is not None:
-        touched = updates.select(*PARTITIONS).distinct()
-        existing = existing.join(touched, PARTITIONS, "left_semi").select(*updates.columns)
-        merged = (
-            combine_current(updates.unionByName(existing))
-            .withColumn("year", F.year("record_date"))
-            .withColumn("month", F.month("record_date"))
-        )
-        merged = merged.checkpoint(eager=True)
+        # The load's current rows are needed twice: for the months they touch and for the merge.
+        updates = updates.persist()
+        try:
+            touched = updates.select(*PARTITIONS).distinct()
+            existing = existing.join(touched, PARTITIONS, "left_semi").select(*updates.columns)
+            merged = (
+                combine_current(updates.unionByName(existing))
+                .withColumn("year", F.year("record_date"))
+                .withColumn("month", F.month("record_date"))
+            )
+            merged = merged.checkpoint(eager=True)
+        finally:
+            updates.unpersist()
     else:
         merged = updates
     (

@@ -68,6 +68,32 @@ def test_merging_loads_in_any_order_or_twice_gives_the_same_table(spark, feed, t
     _same(current.read_current_table(spark, backward), expected)
 
 
+def test_merging_a_load_reads_it_once(spark, tmp_path):
+    from helpers import obs_row, observations, ts
+
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for rows in batches:
+            read.add(len(rows))
+            yield rows
+
+    def row(site, day, arrived, **measures):
+        return obs_row(site, day, ts(arrived), **measures)
+
+    first = [row(1, "1/1/2020", "2020-01-02", rain_sum=1.0), row(None, "1/1/2020", "2020-01-02"), row(2, "1/2/2020", "2020-02-02")]
+    correction = row(1, "1/1/2020", "2020-01-05", rain_sum=float("nan"))
+    second = [correction, correction, row(None, "1/1/2020", "2020-01-04", rain_sum=3.0), row(1, None, "2020-01-06")]
+    table = str(tmp_path / "table")
+    for i, rows in enumerate([first, second]):
+        load = observations(spark, rows)
+        before = read.value
+        assert current.merge_load(spark, table, load.mapInPandas(counted, load.schema), f"load-{i}")
+        assert read.value - before == len(rows)
+    got = current.read_current_table(spark, table).select("location_id", F.month("record_date"), "rain_sum", "versions")
+    assert _sorted_rows(got) == [(1, 1, None, 3), (2, 2, None, 1), (None, 1, 3.0, 2)]
+
+
 def _run_in_two_starts(start, spark, files, tmp, **kwargs):
     """Streams the first half of the files, stops, then resumes when the rest arrive."""
     staging = os.path.join(tmp, "landing")
