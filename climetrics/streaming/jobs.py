streaming_monthly_totals_with_lateness: update the state once per batch

Symptom: each batch after the first aggregated its months again for every use, and updated the stream's state each time.
Evidence: in a second batch of 120 changed months the state counted 480 updates; Spark finds persisted rows of a stream only for their first use in a plan.
Fix: the changed months are checkpointed before the job uses them, as the monthly summary does.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1552 -> 387 s, shuffle 0.09 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.22 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 135 -> 101 MB; at 6 GB of input CPU 2174 -> 628 s, shuffle 0.67 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.28 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 136 -> 102 MB; with hot keys, at 1 GB of input CPU 1823 -> 354 s, shuffle 0.09 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.22 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 135 -> 101 MB.

@@ -158,43 +158,42 @@ def start_monthly_totals_with_lateness(
 
     def handle(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
-        updates = updates.repartition("year", "month").persist()
-        try:
-            log = read_table(spark, clock_log)
-            previous = log.agg(F.max("clock_micros")).first()[0] if log is not None else None
-            new_table = read_table(spark, table_dir) is None
-            upsert_rows(spark, table_dir, updates, MONTH_KEY)
-            latest = updates.agg(F.max("last_arrival_micros")).first()[0]
-            clock = max(c for c in (latest, previous) if c is not None) if (latest or previous) else None
-            if clock is None:
-                return
-            closed_by_clock = F.col("close_micros") <= clock
-            # The updates are the complete rows of the months that this batch changed.
-            changed = updates.where(closed_by_clock)
-            if new_table:
-                candidates = changed
-            elif previous is None:
-                candidates = read_table(spark, table_dir).where(closed_by_clock)
-            else:
-                # A month not yet emitted either closed since the previous
-                # batch (a recent year) or received rows in this batch.
-                first_year = _utc_year(previous) - allowance_days // 365 - 1
-                recent = read_table(spark, table_dir).where(
-                    F.col("year").between(first_year, _utc_year(clock))
-                    & (F.col("close_micros") > previous)
-                    & closed_by_clock
-                )
-                # The emitted months are matched by key, which a row without a site never is:
-                # it is emitted when its month closes and not again when it changes.
-                changed = changed.where(F.col("location_id").isNotNull())
-                candidates = recent.unionByName(changed).dropDuplicates(MONTH_KEY)
-            closed = candidates.select(*MONTH_KEY, "on_time_rows", "total_precipitation_mm", "late_rows")
-            append_new(spark, emitted_dir, closed, MONTH_KEY)
-            spark.createDataFrame([(batch_id, clock)], "batch_id long, clock_micros long").write.mode(
-                "append"
-            ).parquet(clock_log)
-        finally:
-            updates.unpersist()
+        checkpoint_root(spark)
+        # As in the monthly summary, each use of rows that are not checkpointed would update the state again.
+        updates = updates.repartition("year", "month").checkpoint()
+        log = read_table(spark, clock_log)
+        previous = log.agg(F.max("clock_micros")).first()[0] if log is not None else None
+        new_table = read_table(spark, table_dir) is None
+        upsert_rows(spark, table_dir, updates, MONTH_KEY)
+        latest = updates.agg(F.max("last_arrival_micros")).first()[0]
+        clock = max(c for c in (latest, previous) if c is not None) if (latest or previous) else None
+        if clock is None:
+            return
+        closed_by_clock = F.col("close_micros") <= clock
+        # The updates are the complete rows of the months that this batch changed.
+        changed = updates.where(closed_by_clock)
+        if new_table:
+            candidates = changed
+        elif previous is None:
+            candidates = read_table(spark, table_dir).where(closed_by_clock)
+        else:
+            # A month not yet emitted either closed since the previous
+            # batch (a recent year) or received rows in this batch.
+            first_year = _utc_year(previous) - allowance_days // 365 - 1
+            recent = read_table(spark, table_dir).where(
+                F.col("year").between(first_year, _utc_year(clock))
+                & (F.col("close_micros") > previous)
+                & closed_by_clock
+            )
+            # The emitted months are matched by key, which a row without a site never is:
+            # it is emitted when its month closes and not again when it changes.
+            changed = changed.where(F.col("location_id").isNotNull())
+            candidates = recent.unionByName(changed).dropDuplicates(MONTH_KEY)
+        closed = candidates.select(*MONTH_KEY, "on_time_rows", "total_precipitation_mm", "late_rows")
+        append_new(spark, emitted_dir, closed, MONTH_KEY)
+        spark.createDataFrame([(batch_id, clock)], "batch_id long, clock_micros long").write.mode(
+            "append"
+        ).parquet(clock_log)
 
     return _start(lateness_state(stream, allowance_days), handle, checkpoint_dir, output_mode="update", trigger=trigger)
 

@@ -288,11 +288,12 @@ def test_lateness_job_emits_months_without_a_site_once_and_counts_repeated_rows(
     seen = []
     for i, rows in enumerate(drops):
         stream = _stream(spark, _drop(spark, tmp_path, f"drop{i}", rows))
-        sources.run_available(
-            jobs.start_monthly_totals_with_lateness(
-                stream, 7, table_dir=str(tmp_path / "table"), emitted_dir=emitted, checkpoint_dir=str(tmp_path / "checkpoint")
-            )
+        query = jobs.start_monthly_totals_with_lateness(
+            stream, 7, table_dir=str(tmp_path / "table"), emitted_dir=emitted, checkpoint_dir=str(tmp_path / "checkpoint")
         )
+        sources.run_available(query)
+        # Each changed month of a site is updated once, however often the job uses the batch.
+        assert sum(p.stateOperators[0].numRowsUpdated for p in query.recentProgress) == (2, 1, 2)[i]
         out = read_table(spark, emitted)
         seen.append([] if out is None else _sorted_rows(out.select("location_id", "month", "on_time_rows", "total_precipitation_mm", "late_rows")))
     closed = [(1, 1, 1, None, 0), (None, 1, 2, 4.0, 0)]
